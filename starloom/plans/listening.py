@@ -94,14 +94,14 @@ def songs_with_artist_names(catalogue: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- artists ---
 
 def _artist_records(catalogue: DataFrame) -> DataFrame:
+    lineage = [c for c in ("song_id", *FILE_ORDER) if c in catalogue.columns]
     return catalogue.select(
         "artist_id",
         F.col("artist_name").alias("name"),
         F.col("artist_location").alias("location"),
         F.col("artist_latitude").alias("latitude"),
         F.col("artist_longitude").alias("longitude"),
-        "song_id",
-        *FILE_ORDER,
+        *lineage,
     )
 
 
@@ -214,16 +214,15 @@ def _join_candidates(plays: DataFrame, candidates: DataFrame, duration_key) -> D
     return joined.select(*[p[c] for c in plays.columns], *[candidates[c] for c in extra])
 
 
-def match_first(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
+def match_first_against(plays: DataFrame, songs: DataFrame, artist_names: DataFrame) -> DataFrame:
     """Each play with at most one song: duration rounded to whole seconds, smallest song id.
 
-    Candidate songs take their artist's name from the artist's last written
-    record.  The catalogue side is reduced to one row per match key before
-    the join, so the join keeps the play count.
+    ``songs`` holds ``song_id, title, artist_id, duration`` and
+    ``artist_names`` one ``name`` per ``artist_id``.  The candidate side is
+    reduced to one row per match key before the join, so the join keeps the
+    play count.
     """
-    names = artists_latest(catalogue).select("artist_id", "name")
-    songs = catalogue.select("song_id", "title", "artist_id", "duration").distinct()
-    cands = songs.join(names, "artist_id").select(
+    cands = songs.join(artist_names, "artist_id").select(
         F.col("title").alias("_m_title"),
         F.col("name").alias("_m_name"),
         round_half_away("duration", 0).alias("_m_len"),
@@ -236,22 +235,42 @@ def match_first(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
     return _join_candidates(plays, best, lambda c: round_half_away(c, 0))
 
 
-def match_rounded(plays: DataFrame, candidates: DataFrame, scale: int = 2, keep: list[str] | None = None) -> DataFrame:
-    """Each play joined to every candidate whose duration rounded to ``scale`` places matches.
+def match_first(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """``match_first_against`` the catalogue's distinct songs and each artist's last written name."""
+    names = artists_latest(catalogue).select("artist_id", "name")
+    songs = catalogue.select("song_id", "title", "artist_id", "duration").distinct()
+    return match_first_against(plays, songs, names)
 
-    ``candidates`` has ``song_id, title, artist_id, artist_name, duration``
-    (and the ``keep`` columns); its distinctness decides the fan-out.
-    """
-    keep = keep or []
+
+def _fan_out(plays: DataFrame, candidates: DataFrame, duration_key, name_col: str, keep, one_row_per_ids: bool) -> DataFrame:
     cands = candidates.select(
         F.col("title").alias("_m_title"),
-        F.col("artist_name").alias("_m_name"),
-        round_half_away("duration", scale).alias("_m_len"),
+        F.col(name_col).alias("_m_name"),
+        duration_key(F.col("duration")).alias("_m_len"),
         "song_id",
         "artist_id",
-        *keep,
+        *(keep or []),
     )
-    return _join_candidates(plays, cands, lambda c: round_half_away(c, scale))
+    if one_row_per_ids:
+        cands = cands.distinct()
+    return _join_candidates(plays, cands, duration_key)
+
+
+def match_rounded(plays: DataFrame, candidates: DataFrame, scale: int = 2, keep=None, one_row_per_ids: bool = True) -> DataFrame:
+    """Each play joined to every candidate whose duration rounded to ``scale`` places matches.
+
+    ``candidates`` has ``song_id, title, artist_id, artist_name, duration``.
+    With ``one_row_per_ids`` a play gets one row per distinct matching
+    ``(song_id, artist_id)``; otherwise one per candidate row (``keep`` names
+    candidate columns carried along).  Reducing the small candidate side
+    before the join avoids a distinct over the joined rows.
+    """
+    return _fan_out(plays, candidates, lambda c: round_half_away(c, scale), "artist_name", keep, one_row_per_ids)
+
+
+def match_whole_seconds(plays: DataFrame, candidates: DataFrame, keep=None, one_row_per_ids: bool = True) -> DataFrame:
+    """Each play joined to every candidate whose duration truncated to whole seconds matches."""
+    return _fan_out(plays, candidates, truncate_to_long, "artist_name", keep, one_row_per_ids)
 
 
 def match_exact(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -260,30 +279,9 @@ def match_exact(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
     The artist name comes from the artist's record with the greatest song id.
     Durations compare as doubles, exactly.
     """
-    names = artists_one_per_key(catalogue).select("artist_id", "name")
+    names = artists_one_per_key(catalogue).select("artist_id", F.col("name").alias("artist_name"))
     songs = catalogue.select("song_id", "title", "artist_id", "duration").distinct()
-    cands = songs.join(names, "artist_id").select(
-        F.col("title").alias("_m_title"),
-        F.col("name").alias("_m_name"),
-        F.col("duration").alias("_m_len"),
-        "song_id",
-        "artist_id",
-    )
-    return _join_candidates(plays, cands, lambda c: c)
-
-
-def match_whole_seconds(plays: DataFrame, candidates: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Each play joined to every candidate whose duration truncated to whole seconds matches."""
-    keep = keep or []
-    cands = candidates.select(
-        F.col("title").alias("_m_title"),
-        F.col("artist_name").alias("_m_name"),
-        truncate_to_long("duration").alias("_m_len"),
-        "song_id",
-        "artist_id",
-        *keep,
-    )
-    return _join_candidates(plays, cands, truncate_to_long)
+    return _fan_out(plays, songs.join(names, "artist_id"), lambda c: c, "artist_name", None, True)
 
 
 def staged_song_candidates(catalogue: DataFrame) -> DataFrame:
@@ -301,11 +299,6 @@ def match_result(matched: DataFrame) -> DataFrame:
     )
 
 
-def match_result_distinct(matched: DataFrame) -> DataFrame:
-    """Matched plays as one row per play key and distinct matched ids."""
-    return match_result(matched).distinct()
-
-
 # ------------------------------------------------------------- songplays ---
 
 def songplay_rows(matched: DataFrame, precision: str) -> DataFrame:

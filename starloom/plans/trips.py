@@ -28,7 +28,16 @@ from starloom.functions.columns import (
     parse_month_first,
     weekday,
 )
-from starloom.operators.quality import exact_distinct, no_missing_number, table_report
+from starloom.operators.quality import (
+    check_key_type,
+    exact_distinct,
+    existence_and_rows,
+    literal_report,
+    no_missing_number,
+    raise_on_failure,
+    table_report,
+    union_reports,
+)
 from starloom.operators.relational import sequence_id, union_roles, unpivot_metrics
 from starloom.schemas import TRIP_TEXT_COLUMNS
 from starloom.session import read_table
@@ -102,16 +111,16 @@ def trip_rows(clean: DataFrame) -> DataFrame:
     return clean.withColumn("start_dt", F.to_date("start_ts")).withColumn("stop_dt", F.to_date("stop_ts"))
 
 
-def trip_fact(raw: DataFrame, loaded_at: dt.datetime, start: int = 1, extra: list[str] | None = None) -> DataFrame:
+def trip_fact(clean: DataFrame, loaded_at: dt.datetime, start: int = 1) -> DataFrame:
     """The trip fact: every cleaned row with a gap-free ``trip_id`` in start-time order.
 
     Ids run ``start .. start+N-1``, non-decreasing in ``start_ts`` with
-    unparsed times last.  Rows come straight from the scan, so tie groups
-    (including exact repeats) are spread by input split.
+    unparsed times last.  ``clean`` must be a narrow projection of a file scan
+    (``clean_trips`` of a read, or a staged copy): tie groups, exact repeats
+    included, are then spread by input split.
     """
-    rows = trip_rows(clean_trips(raw))
-    numbered = sequence_id(rows, ["start_ts"], "trip_id", start=start, spread="split")
-    return numbered.select(*FACT_COLUMNS, *(extra or []), F.lit(loaded_at).alias("insert_ts"))
+    numbered = sequence_id(trip_rows(clean), ["start_ts"], "trip_id", start=start, spread="split")
+    return numbered.select(*FACT_COLUMNS, F.lit(loaded_at).alias("insert_ts"))
 
 
 def trip_cleaning_counts(raw: DataFrame) -> DataFrame:
@@ -195,7 +204,7 @@ def approx_trip_duration_quartiles(clean: DataFrame, accuracy: int = 10_000) ->
 
 # ------------------------------------------------------------- dimensions ---
 
-def station_dimension(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+def station_dimension(clean: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """Stations from both trip ends, one row per id, keeping the greatest name.
 
     Both ends are stacked in one scan; coordinates become 32-bit floats
@@ -203,18 +212,18 @@ def station_dimension(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     longitude.  The choice is a ``max`` over a struct, aggregated partially,
     so a station that starts a tenth of all trips costs no more than others.
     """
-    ends = union_roles(raw, [
-        {"sid": "start_station_id", "name": "start_station_name",
+    ends = union_roles(clean, [
+        {"station_id": "start_station_id", "name": "start_station_name",
          "lat": "start_station_latitude", "lon": "start_station_longitude"},
-        {"sid": "end_station_id", "name": "end_station_name",
+        {"station_id": "end_station_id", "name": "end_station_name",
          "lat": "end_station_latitude", "lon": "end_station_longitude"},
     ])
-    typed = ends.select(
-        int_text("sid").alias("station_id"),
+    typed = ends.where(F.col("station_id").isNotNull()).select(
+        "station_id",
         F.col("name").alias("station_name"),
-        F.round(number_text("lat").cast("float"), 6).alias("station_lat"),
-        F.round(number_text("lon").cast("float"), 6).alias("station_long"),
-    ).where(F.col("station_id").isNotNull())
+        F.round(F.col("lat").cast("float"), 6).alias("station_lat"),
+        F.round(F.col("lon").cast("float"), 6).alias("station_long"),
+    )
     best = typed.groupBy("station_id").agg(
         F.max(F.struct("station_name", "station_lat", "station_long")).alias("b")
     )
@@ -223,17 +232,17 @@ def station_dimension(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     )
 
 
-def bike_dimension(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+def bike_dimension(clean: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """Per bike id (null forms one row): last parsed stop time and trip count."""
-    return raw.groupBy(int_text("bikeid").alias("bike_id")).agg(
-        F.max(parse_month_first("stoptime")).alias("bike_trip_last_ts"),
+    return clean.groupBy("bike_id").agg(
+        F.max("stop_ts").alias("bike_trip_last_ts"),
         F.count(F.lit(1)).cast("int").alias("bike_trip_cnt"),
     ).select("bike_id", "bike_trip_last_ts", "bike_trip_cnt", F.lit(loaded_at).alias("insert_ts"))
 
 
-def gender_dimension(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+def gender_dimension(clean: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """Gender codes present in the trips with short and long labels."""
-    codes = raw.select(int_text("gender").alias("gender_id")).distinct()
+    codes = clean.select("gender_id").distinct()
     return codes.select(
         "gender_id",
         decode_codes("gender_id", GENDER_SHORT).alias("gender_name_short"),
@@ -253,15 +262,13 @@ def weather_dimension(responses: DataFrame, loaded_at: dt.datetime) -> DataFrame
     ).distinct().withColumn("insert_ts", F.lit(loaded_at))
 
 
-def calendar_dimension(raw: DataFrame, responses: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+def calendar_dimension(clean: DataFrame, responses: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """Dates seen in weather, trip starts or trip stops, with their calendar parts.
 
     Start and stop dates come from one scan of the two time columns; gaps
     between dates are not filled.
     """
-    trip_dates = raw.select(
-        F.explode(F.array(F.to_date(parse_month_first("starttime")), F.to_date(parse_month_first("stoptime")))).alias("cal_dt")
-    )
+    trip_dates = clean.select(F.explode(F.array(F.to_date("start_ts"), F.to_date("stop_ts"))).alias("cal_dt"))
     weather_dates = weather_days(responses).select("cal_dt")
     dates = trip_dates.unionByName(weather_dates).where(F.col("cal_dt").isNotNull()).distinct()
     return dates.select(
@@ -288,17 +295,17 @@ def weather_input_gate(responses: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- analyses ---
 
-def daily_trip_counts(raw: DataFrame) -> DataFrame:
+def daily_trip_counts(clean: DataFrame) -> DataFrame:
     """Trips per start date (the null date forms one row).
 
     Counted from the cleaned rows directly: the trip key does not change the
     counts, so no numbering is needed here.
     """
-    starts = raw.select(F.to_date(parse_month_first("starttime")).alias("start_dt"))
+    starts = clean.select(F.to_date("start_ts").alias("start_dt"))
     return starts.groupBy("start_dt").agg(F.count(F.lit(1)).alias("cnt_trips"))
 
 
-def trips_by_weekday(raw: DataFrame) -> DataFrame:
+def trips_by_weekday(clean: DataFrame) -> DataFrame:
     """Rounded average, minimum and maximum daily trips per weekday, busiest first.
 
     The calendar holds every non-null start date with its weekday (Sunday = 1),
@@ -306,7 +313,7 @@ def trips_by_weekday(raw: DataFrame) -> DataFrame:
     itself; the null date keeps a null weekday.  Doing that directly avoids
     building the calendar.  Days without trips are not counted.
     """
-    daily = daily_trip_counts(raw)
+    daily = daily_trip_counts(clean)
     by_day = daily.select(weekday("start_dt", "sunday1").alias("cal_day_of_week"), "cnt_trips")
     return by_day.groupBy("cal_day_of_week").agg(
         F.round(F.avg("cnt_trips"), 0).alias("avg_trips"),
@@ -315,7 +322,7 @@ def trips_by_weekday(raw: DataFrame) -> DataFrame:
     ).orderBy(F.col("avg_trips").desc(), F.col("cal_day_of_week").asc_nulls_last())
 
 
-def trips_by_freezing(raw: DataFrame, responses: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+def trips_by_freezing(clean: DataFrame, responses: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Rounded average daily trips on freezing days and on other days, higher first.
 
     Daily counts are left-joined to the weather dimension: a day with two
@@ -323,7 +330,7 @@ def trips_by_freezing(raw: DataFrame, responses: DataFrame, loaded_at: dt.dateti
     freezing.  Both sides hold one row per day, so the join is small and the
     planner broadcasts one side.
     """
-    daily = daily_trip_counts(raw)
+    daily = daily_trip_counts(clean)
     weather = weather_dimension(responses, loaded_at or load_time()).select("cal_dt", "temperature_max_in_celsius")
     joined = daily.join(weather, daily["start_dt"] == weather["cal_dt"], "left")
     flagged = joined.select(flag_below("temperature_max_in_celsius", FREEZING_BELOW).alias("is_freezing"), "cnt_trips")
@@ -332,13 +339,13 @@ def trips_by_freezing(raw: DataFrame, responses: DataFrame, loaded_at: dt.dateti
     )
 
 
-def popular_routes(raw: DataFrame, top: int = 10) -> DataFrame:
+def popular_routes(clean: DataFrame, top: int = 10) -> DataFrame:
     """The most travelled start-to-end station routes, ranked (a round trip counts).
 
     Routes are counted with a partial aggregate; the ranking is a top-k over
     the route counts, not a global sort.
     """
-    ends = raw.select(int_text("start_station_id").alias("start_station_id"), int_text("end_station_id").alias("end_station_id"))
+    ends = clean.select("start_station_id", "end_station_id")
     routes = ends.where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()).groupBy(
         "start_station_id", "end_station_id"
     ).agg(F.count(F.lit(1)).alias("trips"))
@@ -351,3 +358,100 @@ def popular_routes(raw: DataFrame, top: int = 10) -> DataFrame:
         ).cast("int")
     )
     return ranked.select("rank", "start_station_id", "end_station_id", "trips")
+
+
+# ------------------------------------------------------------------- jobs ---
+
+TRIP_TABLES = {
+    # name: (key column, minimum rows)
+    "trip_f": ("trip_id", 1000),
+    "bike_d": ("bike_id", 10),
+    "station_d": ("station_id", 10),
+    "calendar_d": ("cal_dt", 366),
+    "weather_d": ("cal_dt", 366),
+    "gender_d": ("gender_id", 3),
+}
+# Expected key types of the stored tables.
+TRIP_KEY_TYPES = {
+    "trip_f": "bigint", "bike_d": "int", "station_d": "int",
+    "calendar_d": "date", "weather_d": "date", "gender_d": "int",
+}
+
+
+def run_trip_warehouse(
+    spark: SparkSession,
+    raw: DataFrame,
+    responses: DataFrame,
+    out_root: str,
+    loaded_at: dt.datetime | None = None,
+    raise_on_fail: bool = True,
+) -> DataFrame:
+    """Clean trips and weather, build the fact and five dimensions, overwrite and check them.
+
+    Trips are typed once and staged as Parquet, so every table reads the
+    typed copy instead of re-parsing text.  The weather input gate is
+    evaluated and written (``weather_input_gate``) but does not stop the
+    load.  All six tables carry one load time.  The output report (exists,
+    minimum rows, unique key per table) and the key-type checks are written
+    below ``out_root``; the report is returned, and with ``raise_on_fail`` a
+    failed check raises ``QualityCheckFailed`` after it has been written.
+    """
+    root = out_root.rstrip("/")
+    loaded_at = loaded_at or load_time()
+    weather_input_gate(responses).write.mode("overwrite").parquet(f"{root}/weather_input_gate")
+    clean_trips(raw).write.mode("overwrite").parquet(f"{root}/clean_trips")
+    clean = spark.read.parquet(f"{root}/clean_trips")
+    tables = {
+        "trip_f": trip_fact(clean, loaded_at),
+        "bike_d": bike_dimension(clean, loaded_at),
+        "station_d": station_dimension(clean, loaded_at),
+        "calendar_d": calendar_dimension(clean, responses, loaded_at),
+        "weather_d": weather_dimension(responses, loaded_at),
+        "gender_d": gender_dimension(clean, loaded_at),
+    }
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+    report = union_reports([
+        existence_and_rows(spark, name, f"{root}/{name}", min_rows, [key])
+        for name, (key, min_rows) in TRIP_TABLES.items()
+    ])
+    report.write.mode("overwrite").parquet(f"{root}/quality_report")
+    key_types = literal_report(spark, [
+        check_key_type(spark.read.parquet(f"{root}/{name}"), name, TRIP_TABLES[name][0], dtype)
+        for name, dtype in TRIP_KEY_TYPES.items()
+    ])
+    key_types.write.mode("overwrite").parquet(f"{root}/key_type_report")
+    report = spark.read.parquet(f"{root}/quality_report")
+    if raise_on_fail:
+        raise_on_failure(union_reports([report, spark.read.parquet(f"{root}/key_type_report")]))
+    return report
+
+
+def archive_names(raw: DataFrame) -> list[str]:
+    """Distinct archive names in ``raw``, ascending (one per monthly archive, a short list)."""
+    return [r[0] for r in raw.select("source_file").distinct().orderBy("source_file").collect()]
+
+
+def append_trip_archives(spark: SparkSession, raw: DataFrame, fact_path: str, loaded_at: dt.datetime | None = None) -> list[str]:
+    """Append archives not loaded before to a stored trip fact; returns the archives loaded.
+
+    New trips are numbered after the stored maximum ``trip_id``, gap-free,
+    ordered by archive name and then start time (unparsed times last).
+    Loading several new archives in one call therefore equals loading them
+    one at a time in name order.  Archives already in the fact are skipped.
+    """
+    loaded_at = loaded_at or load_time()
+    try:
+        stored = spark.read.parquet(fact_path)
+        seen = {r[0] for r in stored.select("source_file").distinct().collect()}
+        top = stored.agg(F.max("trip_id")).first()[0]
+    except Exception:
+        seen, top = set(), None
+    new = [a for a in archive_names(raw) if a not in seen]
+    if not new:
+        return []
+    clean = clean_trips(raw.where(F.col("source_file").isin(new)))
+    numbered = sequence_id(trip_rows(clean), ["source_file", "start_ts"], "trip_id", start=(top or 0) + 1, spread="split")
+    out = numbered.select(*FACT_COLUMNS[:1], "source_file", *FACT_COLUMNS[1:], F.lit(loaded_at).alias("insert_ts"))
+    out.write.mode("append").parquet(fact_path)
+    return new

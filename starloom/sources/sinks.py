@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # Options that make a CSV round trip lossless for text with commas, quotes,
-# leading or trailing blanks and non-ASCII letters.
-CSV_ROUND_TRIP = {
+# leading or trailing blanks and non-ASCII letters: quotes are escaped by
+# doubling, blanks are kept, null is an empty field and the empty string is "".
+CSV_COMMON = {
     "header": True,
     "escape": '"',
     "quote": '"',
@@ -17,18 +18,19 @@ CSV_ROUND_TRIP = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "nullValue": "",
-    "emptyValue": '""',
 }
+CSV_WRITE = {**CSV_COMMON, "emptyValue": '""'}
+CSV_READ = {**CSV_COMMON, "emptyValue": ""}
 
 
 def sink_csv(df: DataFrame, path: str, quote_all: bool = False, mode: str = "errorifexists") -> None:
     """Write CSV files with a header; fields that need it (or all) are quoted."""
-    df.write.mode(mode).options(**CSV_ROUND_TRIP, quoteAll=quote_all).csv(path)
+    df.write.mode(mode).options(**CSV_WRITE, quoteAll=quote_all).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by ``sink_csv`` back with its schema."""
-    return spark.read.schema(schema).options(**CSV_ROUND_TRIP, mode="FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**CSV_READ, mode="FAILFAST").csv(path)
 
 
 def sink_parquet_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
