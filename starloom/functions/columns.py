@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# Zone-free epoch used for every epoch conversion.
-EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def epoch_ntz() -> Column:
+    """Zone-free epoch used for every epoch conversion."""
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
 
 # Month-first trip time text: M/d/yyyy H:mm with optional :ss.
 MONTH_FIRST_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))?$"
@@ -31,13 +35,13 @@ def col(c: ColumnOrName) -> Column:
 
 def epoch_millis_to_timestamp(c: ColumnOrName) -> Column:
     """Epoch milliseconds (UTC) to a zone-free timestamp, keeping the milliseconds."""
-    return F.timestamp_add("MILLISECOND", col(c), EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", col(c), epoch_ntz())
 
 
 def epoch_millis_to_second(c: ColumnOrName) -> Column:
     """Epoch milliseconds (UTC) to a zone-free timestamp floored to the whole second."""
     c = col(c)
-    return F.timestamp_add("MILLISECOND", c - F.pmod(c, F.lit(1000)), EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", c - F.pmod(c, F.lit(1000)), epoch_ntz())
 
 
 def epoch_to_text(c: ColumnOrName) -> Column:

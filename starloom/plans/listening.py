@@ -339,3 +339,142 @@ def songplays_numbered(matched: DataFrame, precision: str, order: list[str], sta
         "location",
         F.col("userAgent").alias("user_agent"),
     )
+
+
+# ------------------------------------------------------- reference SQL ---
+# DuckDB SQL stating what the builders above return, over the raw tables
+# registered as views under their own names.  Tests compare each builder
+# with its statement.  Rounding goes through DECIMAL so that halves round
+# away from zero on the decimal value, as Spark's round does.
+
+_PLAYS = "SELECT DISTINCT * FROM listen_log WHERE page = 'NextSong'"
+_PLAY_ROWS = "SELECT * FROM listen_log WHERE page = 'NextSong'"
+
+SONGS_LATEST_SQL = """
+SELECT song_id, title, artist_id, year, duration FROM song_catalogue
+QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY file_name DESC, line_no DESC) = 1
+"""
+
+SONGS_DISTINCT_SQL = """
+SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalogue WHERE song_id IS NOT NULL
+"""
+
+ARTISTS_LATEST_SQL = """
+SELECT artist_id, artist_name AS name, artist_location AS location,
+       artist_latitude AS latitude, artist_longitude AS longitude
+FROM song_catalogue
+QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY file_name DESC, line_no DESC) = 1
+"""
+
+ARTISTS_ONE_PER_KEY_SQL = """
+SELECT artist_id, artist_name AS name, artist_location AS location,
+       artist_latitude AS latitude, artist_longitude AS longitude
+FROM song_catalogue
+QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY song_id DESC, file_name DESC, line_no DESC) = 1
+"""
+
+ARTISTS_DISTINCT_SQL = """
+SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location,
+       artist_latitude AS latitude, artist_longitude AS longitude
+FROM song_catalogue WHERE artist_id IS NOT NULL
+"""
+
+SONGS_WITH_ARTIST_NAMES_SQL = """
+WITH names AS (
+  SELECT artist_id, artist_name FROM song_catalogue
+  QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY song_id DESC, file_name DESC, line_no DESC) = 1)
+SELECT s.song_id, s.title, s.artist_id, s.year, s.duration, n.artist_name
+FROM (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalogue) s
+LEFT JOIN names n ON s.artist_id = n.artist_id
+"""
+
+USERS_LATEST_SQL = f"""
+SELECT TRY_CAST(userId AS BIGINT) AS user_id, firstName AS first_name, lastName AS last_name, gender, level
+FROM ({_PLAY_ROWS}) WHERE TRY_CAST(userId AS BIGINT) IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY TRY_CAST(userId AS BIGINT) ORDER BY ts DESC, sessionId DESC, itemInSession DESC) = 1
+"""
+
+USERS_ONE_PER_KEY_SQL = f"""
+SELECT userId AS user_id, firstName AS first_name, lastName AS last_name, gender, level
+FROM ({_PLAY_ROWS}) WHERE userId <> ''
+QUALIFY row_number() OVER (PARTITION BY userId ORDER BY ts DESC, sessionId DESC, itemInSession DESC) = 1
+"""
+
+USERS_DISTINCT_LEVELS_SQL = f"""
+SELECT DISTINCT TRY_CAST(userId AS BIGINT) AS user_id, firstName AS first_name, lastName AS last_name, gender, level
+FROM ({_PLAY_ROWS}) WHERE TRY_CAST(userId AS BIGINT) IS NOT NULL
+"""
+
+_SECONDS = "epoch_ms(ts - ((ts % 1000) + 1000) % 1000)"
+
+
+def _time_sql(start: str, weekday_sql: str, where: str = "") -> str:
+    return f"""
+SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
+       CAST(weekofyear(start_time) AS INTEGER) AS week, CAST(month(start_time) AS INTEGER) AS month,
+       CAST(year(start_time) AS INTEGER) AS year, {weekday_sql} AS weekday
+FROM (SELECT DISTINCT {start} AS start_time FROM listen_log WHERE page = 'NextSong' {where})
+"""
+
+
+PLAY_TIME_MILLIS_SQL = _time_sql("epoch_ms(ts)", "CAST(isodow(start_time) - 1 AS INTEGER)")
+PLAY_TIME_SECONDS_SQL = _time_sql(_SECONDS, "CAST(dayofweek(start_time) AS INTEGER)", "AND ts IS NOT NULL")
+LAKE_TIME_DIMENSION_SQL = _time_sql(_SECONDS, "strftime(start_time, '%a')")
+
+_LATEST_NAMES = """
+  SELECT artist_id, artist_name AS name FROM song_catalogue
+  QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY file_name DESC, line_no DESC) = 1"""
+
+
+def _round_sql(c: str, scale: int) -> str:
+    return f"round(CAST({c} AS DECIMAL(38,10)), {scale})"
+
+
+MATCH_FIRST_ROUNDED_SQL = f"""
+WITH plays AS ({_PLAYS}),
+names AS ({_LATEST_NAMES}),
+cands AS (
+  SELECT s.title, n.name, {_round_sql('s.duration', 0)} AS d, s.song_id, s.artist_id
+  FROM (SELECT DISTINCT song_id, title, artist_id, duration FROM song_catalogue) s
+  JOIN names n ON s.artist_id = n.artist_id),
+best AS (
+  SELECT * FROM cands QUALIFY row_number() OVER (PARTITION BY title, name, d ORDER BY song_id, artist_id) = 1)
+SELECT p.sessionId AS session_id, p.itemInSession AS item_in_session, b.song_id, b.artist_id
+FROM plays p LEFT JOIN best b
+  ON p.song = b.title AND p.artist = b.name AND {_round_sql('p.length', 0)} = b.d
+"""
+
+MATCH_ROUNDED_CENTS_SQL = f"""
+WITH plays AS ({_PLAYS}),
+cands AS (
+  SELECT DISTINCT title, artist_name, {_round_sql('duration', 2)} AS d, song_id, artist_id
+  FROM (SELECT DISTINCT song_id, title, artist_id, artist_name, duration FROM song_catalogue))
+SELECT p.sessionId AS session_id, p.itemInSession AS item_in_session, c.song_id, c.artist_id
+FROM plays p LEFT JOIN cands c
+  ON p.song = c.title AND p.artist = c.artist_name AND {_round_sql('p.length', 2)} = c.d
+"""
+
+MATCH_EXACT_DURATION_SQL = """
+WITH plays AS (SELECT DISTINCT * FROM listen_log WHERE page = 'NextSong'),
+names AS (
+  SELECT artist_id, artist_name AS name FROM song_catalogue
+  QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY song_id DESC, file_name DESC, line_no DESC) = 1),
+cands AS (
+  SELECT DISTINCT s.title, n.name, s.duration, s.song_id, s.artist_id
+  FROM (SELECT DISTINCT song_id, title, artist_id, duration FROM song_catalogue) s
+  JOIN names n ON s.artist_id = n.artist_id)
+SELECT p.sessionId AS session_id, p.itemInSession AS item_in_session, c.song_id, c.artist_id
+FROM plays p LEFT JOIN cands c ON p.song = c.title AND p.artist = c.name AND p.length = c.duration
+"""
+
+MATCH_WHOLE_SECONDS_SQL = f"""
+WITH plays AS ({_PLAYS}),
+cands AS (
+  SELECT DISTINCT title, artist_name, CAST(trunc(duration) AS BIGINT) AS d, song_id, artist_id
+  FROM (SELECT DISTINCT song_id, title, artist_id, artist_name, duration FROM song_catalogue))
+SELECT p.sessionId AS session_id, p.itemInSession AS item_in_session, c.song_id, c.artist_id
+FROM plays p LEFT JOIN cands c
+  ON p.song = c.title AND p.artist = c.artist_name AND CAST(trunc(p.length) AS BIGINT) = c.d
+"""
+
+PLAY_EVENTS_SQL = _PLAY_ROWS

@@ -140,3 +140,83 @@ def export_extract_csv(spark: SparkSession, lines: DataFrame, path: str) -> Data
     events, _ = scan_event_lines(lines)
     sink_csv(event_extract(events), path)
     return read_csv(spark, path, EXTRACT_SCHEMA)
+
+
+# ------------------------------------------------------- reference SQL ---
+# DuckDB statements for the CSV scan, the extract and the keyed tables.  The
+# line is validated with the same well-formedness pattern and split into
+# fields with a field-matching regex, then unquoted and cast.
+
+_FIELD = '"(?:[^"]|"")*"|[^,"]*'
+_LINE_OK = f"^(?:{_FIELD})(?:,(?:{_FIELD})){{16}}$"
+_CSV_COLUMNS = [
+    ("artist", "VARCHAR"), ("auth", "VARCHAR"), ("firstName", "VARCHAR"), ("gender", "VARCHAR"),
+    ("itemInSession", "INTEGER"), ("lastName", "VARCHAR"), ("length", "DOUBLE"), ("level", "VARCHAR"),
+    ("location", "VARCHAR"), ("method", "VARCHAR"), ("page", "VARCHAR"), ("registration", "DOUBLE"),
+    ("sessionId", "BIGINT"), ("song", "VARCHAR"), ("status", "INTEGER"), ("ts", "BIGINT"), ("userId", "BIGINT"),
+]
+
+EVENT_CSV_SCAN_SQL = f"""
+WITH f AS (
+  SELECT file_name, line_no,
+         list_transform(regexp_extract_all(',' || line, ',({_FIELD})', 1),
+           lambda x: CASE WHEN x = '' THEN NULL
+                     WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"') THEN replace(x[2:-2], '""', '"')
+                     ELSE x END) AS v
+  FROM event_csv_lines
+  WHERE line_no <> 1 AND regexp_full_match(line, '{_LINE_OK}'))
+SELECT file_name, line_no,
+  {", ".join(f"v[{i + 1}] AS {n}" if t == "VARCHAR" else f"TRY_CAST(v[{i + 1}] AS {t}) AS {n}" for i, (n, t) in enumerate(_CSV_COLUMNS))}
+FROM f
+"""
+
+EVENT_EXTRACT_SQL = f"""
+SELECT artist, firstName, gender, itemInSession, lastName, length, level, location, sessionId, song, userId
+FROM ({EVENT_CSV_SCAN_SQL}) WHERE artist <> ''
+"""
+
+_EXTRACT_ROWS = f"""
+SELECT TRY_CAST(sessionId AS INTEGER) AS session_id, TRY_CAST(itemInSession AS INTEGER) AS item_in_session,
+       TRY_CAST(userId AS INTEGER) AS user_id, firstName AS user_first_name, lastName AS user_last_name,
+       artist AS artist_name, song AS song_name, CAST(length AS FLOAT) AS song_length, file_name, line_no
+FROM ({EVENT_CSV_SCAN_SQL}) WHERE artist <> ''
+"""
+
+PLAYS_BY_SESSION_SQL = f"""
+SELECT session_id, item_in_session, artist_name, song_name, song_length FROM ({_EXTRACT_ROWS})
+QUALIFY row_number() OVER (PARTITION BY session_id, item_in_session ORDER BY file_name DESC, line_no DESC) = 1
+"""
+
+PLAYS_BY_USER_SQL = f"""
+SELECT session_id, user_id, item_in_session, user_first_name, user_last_name, artist_name, song_name
+FROM ({_EXTRACT_ROWS}) WHERE user_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY session_id, user_id, item_in_session ORDER BY file_name DESC, line_no DESC) = 1
+"""
+
+USERS_BY_SONG_SQL = f"""
+SELECT song_name, user_id, user_first_name, user_last_name
+FROM ({_EXTRACT_ROWS}) WHERE user_id IS NOT NULL AND song_name IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY song_name, user_id ORDER BY file_name DESC, line_no DESC) = 1
+"""
+
+SONG_AT_POSITION_SQL = f"""
+SELECT artist_name, song_name, song_length FROM ({PLAYS_BY_SESSION_SQL})
+WHERE session_id = 500003 AND item_in_session = 0
+"""
+
+SESSION_PLAYLIST_SQL = f"""
+SELECT item_in_session, artist_name, song_name, user_first_name, user_last_name FROM ({PLAYS_BY_USER_SQL})
+WHERE session_id = 500003 AND user_id = 42 ORDER BY item_in_session
+"""
+
+SONG_LISTENERS_SQL = f"""
+SELECT user_id, user_first_name, user_last_name FROM ({USERS_BY_SONG_SQL}) WHERE song_name = 'Wild Drift Ocean'
+"""
+
+KEYED_PLAY_LOOKUPS_SQL = f"""
+SELECT 'event_rows' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM event_csv_lines WHERE line_no <> 1
+UNION ALL SELECT 'extract', CAST(count(*) AS BIGINT) FROM ({EVENT_EXTRACT_SQL})
+UNION ALL SELECT 'song_plays_by_session', CAST(count(*) AS BIGINT) FROM ({PLAYS_BY_SESSION_SQL})
+UNION ALL SELECT 'song_plays_by_user', CAST(count(*) AS BIGINT) FROM ({PLAYS_BY_USER_SQL})
+UNION ALL SELECT 'users_by_song', CAST(count(*) AS BIGINT) FROM ({USERS_BY_SONG_SQL})
+"""

@@ -419,3 +419,113 @@ def monthly_trip_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(
         "trip_id", "source_file", *[c for c in T.FACT_COLUMNS if c != "trip_id"]
     )
+
+
+# ------------------------------------------------------- reference SQL ---
+# DuckDB statements for the composed questions above, over the raw tables
+# registered as views under their own names.
+
+CATALOGUE_FIRST_RECORD_PER_FILE_SQL = """
+SELECT DISTINCT file_name, song_id, title, artist_id, artist_name, artist_location,
+       artist_latitude, artist_longitude, duration, year
+FROM song_catalogue WHERE line_no = 1
+"""
+
+EVENT_LOG_STAGING_SQL = """
+SELECT artist, auth, firstName AS firstname, gender, itemInSession AS iteminsession, lastName AS lastname,
+       length, level, location, method, page, registration, sessionId AS sessionid, song, status, ts,
+       userAgent AS useragent, TRY_CAST(userId AS BIGINT) AS userid
+FROM listen_log
+"""
+
+SONG_PLAY_COUNTS_SQL = f"""
+WITH m AS ({L.MATCH_FIRST_ROUNDED_SQL.replace(
+    "SELECT p.sessionId AS session_id, p.itemInSession AS item_in_session, b.song_id, b.artist_id",
+    "SELECT p.userId, b.song_id")}),
+songs AS ({L.SONGS_LATEST_SQL}),
+artists AS ({L.ARTISTS_LATEST_SQL}),
+counts AS (
+  SELECT song_id, count(*) AS plays, count(DISTINCT TRY_CAST(userId AS BIGINT)) AS listeners
+  FROM m WHERE song_id IS NOT NULL GROUP BY song_id)
+SELECT c.song_id, s.title, a.name AS artist_name, c.plays, c.listeners
+FROM counts c LEFT JOIN songs s ON c.song_id = s.song_id LEFT JOIN artists a ON s.artist_id = a.artist_id
+"""
+
+_FILE_DATE = r"TRY_CAST(regexp_extract(file_name, '(\d{4}-\d{2}-\d{2})', 1) AS DATE)"
+
+USERS_UPSERT_LAST_WINS_SQL = f"""
+WITH plays AS (
+  SELECT *, TRY_CAST(userId AS BIGINT) AS uid, {_FILE_DATE} AS fdate
+  FROM listen_log WHERE page = 'NextSong'),
+stored AS (
+  SELECT uid AS user_id, firstName AS first_name, lastName AS last_name, gender, level FROM plays
+  WHERE uid IS NOT NULL AND fdate BETWEEN DATE '{FIRST_LOAD_START}' AND DATE '{FIRST_LOAD_END}'
+  QUALIFY row_number() OVER (PARTITION BY uid ORDER BY ts DESC, sessionId DESC, itemInSession DESC) = 1),
+batch AS (
+  SELECT uid AS user_id, firstName AS first_name, lastName AS last_name, gender, level FROM plays
+  WHERE uid IS NOT NULL AND fdate > DATE '{FIRST_LOAD_END}'
+  QUALIFY row_number() OVER (PARTITION BY uid ORDER BY ts DESC, sessionId DESC, itemInSession DESC) = 1)
+SELECT * FROM batch
+UNION ALL
+SELECT * FROM stored WHERE user_id NOT IN (SELECT user_id FROM batch)
+"""
+
+PLAYS_INSERT_IGNORE_SQL = f"""
+WITH plays AS (
+  SELECT DISTINCT sessionId AS session_id, itemInSession AS item_in_session, epoch_ms(ts) AS start_time,
+         TRY_CAST(userId AS BIGINT) AS user_id, level, file_name,
+         CASE WHEN {_FILE_DATE} BETWEEN DATE '{FIRST_LOAD_START}' AND DATE '{FIRST_LOAD_END}' THEN 1
+              WHEN {_FILE_DATE} > DATE '{FIRST_LOAD_END}' THEN 2 END AS load_no
+  FROM listen_log WHERE page = 'NextSong')
+SELECT session_id, item_in_session, start_time, user_id, level, file_name FROM plays
+WHERE load_no IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY session_id, item_in_session
+                           ORDER BY load_no, file_name, start_time, user_id, level) = 1
+"""
+
+STAGING_TEXT_LIMITS_SQL = """
+WITH m AS (
+  SELECT
+    count(*) FILTER (WHERE strlen(song_id) > 256) AS song_id_len,
+    count(*) FILTER (WHERE song_id IS NULL) AS song_id_null,
+    count(*) FILTER (WHERE strlen(title) > 256) AS title_len,
+    count(*) FILTER (WHERE strlen(artist_id) > 256) AS artist_id_len,
+    count(*) FILTER (WHERE artist_id IS NULL) AS artist_id_null,
+    count(*) FILTER (WHERE strlen(artist_name) > 256) AS artist_name_len,
+    count(*) FILTER (WHERE strlen(artist_location) > 256) AS artist_location_len
+  FROM song_catalogue),
+r AS (
+  SELECT 'song_id.max_length' AS check_name, song_id_len AS observed FROM m
+  UNION ALL SELECT 'song_id.not_null', song_id_null FROM m
+  UNION ALL SELECT 'title.max_length', title_len FROM m
+  UNION ALL SELECT 'artist_id.max_length', artist_id_len FROM m
+  UNION ALL SELECT 'artist_id.not_null', artist_id_null FROM m
+  UNION ALL SELECT 'artist_name.max_length', artist_name_len FROM m
+  UNION ALL SELECT 'artist_location.max_length', artist_location_len FROM m)
+SELECT 'staging_songs' AS table_name, check_name, CAST(observed AS BIGINT) AS observed,
+       CAST(0 AS BIGINT) AS expected, observed = 0 AS passed
+FROM r
+"""
+
+STAR_FOREIGN_KEY_CHECK_SQL = f"""
+WITH plays AS ({L._PLAYS}),
+m AS ({L.MATCH_FIRST_ROUNDED_SQL.replace(
+    "SELECT p.sessionId AS session_id, p.itemInSession AS item_in_session, b.song_id, b.artist_id",
+    "SELECT TRY_CAST(p.userId AS BIGINT) AS user_id, b.song_id, b.artist_id, epoch_ms(p.ts) AS start_time")}),
+users AS ({L.USERS_LATEST_SQL}),
+songs AS ({L.SONGS_LATEST_SQL}),
+artists AS ({L.ARTISTS_LATEST_SQL}),
+times AS ({L.PLAY_TIME_MILLIS_SQL}),
+r AS (
+  SELECT 'user_id' AS check_name, count(*) FILTER (
+    WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM users)) AS observed FROM m
+  UNION ALL SELECT 'song_id', count(*) FILTER (
+    WHERE song_id IS NOT NULL AND song_id NOT IN (SELECT song_id FROM songs)) FROM m
+  UNION ALL SELECT 'artist_id', count(*) FILTER (
+    WHERE artist_id IS NOT NULL AND artist_id NOT IN (SELECT artist_id FROM artists)) FROM m
+  UNION ALL SELECT 'start_time', count(*) FILTER (
+    WHERE start_time IS NOT NULL AND start_time NOT IN (SELECT start_time FROM times)) FROM m)
+SELECT 'songplays' AS table_name, check_name, CAST(observed AS BIGINT) AS observed,
+       CAST(0 AS BIGINT) AS expected, observed = 0 AS passed
+FROM r
+"""

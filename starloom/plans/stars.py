@@ -262,3 +262,48 @@ def run_checked_star(
     if raise_on_fail:
         raise_on_failure(report)
     return report
+
+
+# ------------------------------------------------------- reference SQL ---
+# DuckDB statements for the hashed songplays and the checked load's report,
+# over the raw tables registered as views under their own names.
+
+SONGPLAYS_HASHED_SQL = """
+WITH plays AS (
+  SELECT *, epoch_ms(ts - ((ts % 1000) + 1000) % 1000) AS start_time
+  FROM (SELECT DISTINCT * FROM listen_log WHERE page = 'NextSong')),
+cands AS (SELECT DISTINCT song_id, title, artist_id, artist_name, duration FROM song_catalogue)
+SELECT md5(CAST(p.sessionId AS VARCHAR) || strftime(p.start_time, '%Y-%m-%d %H:%M:%S')) AS songplay_id,
+       p.start_time, TRY_CAST(p.userId AS BIGINT) AS user_id, p.level, c.song_id, c.artist_id,
+       p.sessionId AS session_id, p.location, p.userAgent AS user_agent
+FROM plays p LEFT JOIN cands c
+  ON p.song = c.title AND p.artist = c.artist_name
+ AND CAST(trunc(p.length) AS BIGINT) = CAST(trunc(c.duration) AS BIGINT)
+"""
+
+SONGPLAY_KEY_UNIQUENESS_SQL = f"""
+WITH s AS ({SONGPLAYS_HASHED_SQL}),
+m AS (SELECT count(DISTINCT songplay_id) + CAST(count(*) FILTER (WHERE songplay_id IS NULL) > 0 AS BIGINT) AS observed,
+             count(*) AS expected FROM s)
+SELECT 'songplays' AS table_name, 'unique_key' AS check_name, CAST(observed AS BIGINT) AS observed,
+       CAST(expected AS BIGINT) AS expected, observed = expected AS passed FROM m
+"""
+
+CHECKED_LISTENING_STAR_SQL = f"""
+WITH plays AS (SELECT DISTINCT * FROM listen_log WHERE page = 'NextSong'),
+counts AS (
+  SELECT 'songplays' AS table_name, (SELECT count(*) FROM ({SONGPLAYS_HASHED_SQL})) AS n
+  UNION ALL SELECT 'users', (SELECT count(*) FROM (
+    SELECT DISTINCT TRY_CAST(userId AS BIGINT), firstName, lastName, gender, level FROM plays
+    WHERE TRY_CAST(userId AS BIGINT) IS NOT NULL))
+  UNION ALL SELECT 'songs', (SELECT count(*) FROM (
+    SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalogue WHERE song_id IS NOT NULL))
+  UNION ALL SELECT 'artists', (SELECT count(*) FROM (
+    SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude
+    FROM song_catalogue WHERE artist_id IS NOT NULL))
+  UNION ALL SELECT 'time', (SELECT count(DISTINCT start_time) FROM ({SONGPLAYS_HASHED_SQL})))
+SELECT table_name, 'exists' AS check_name, CAST(1 AS BIGINT) AS observed, CAST(1 AS BIGINT) AS expected, true AS passed
+FROM counts
+UNION ALL
+SELECT table_name, 'min_rows', CAST(n AS BIGINT), CAST(1 AS BIGINT), n >= 1 FROM counts
+"""

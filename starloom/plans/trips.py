@@ -455,3 +455,151 @@ def append_trip_archives(spark: SparkSession, raw: DataFrame, fact_path: str, lo
     out = numbered.select(*FACT_COLUMNS[:1], "source_file", *FACT_COLUMNS[1:], F.lit(loaded_at).alias("insert_ts"))
     out.write.mode("append").parquet(fact_path)
     return new
+
+
+# ------------------------------------------------------- reference SQL ---
+# DuckDB statements for the trip results whose content is fully determined
+# (tables stamped with a load time, or numbered among ties, have none), over
+# the raw tables registered as views under their own names.
+
+
+def _month_first_sql(c: str) -> str:
+    rx = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))?$"
+
+    def part(i: int) -> str:
+        return f"regexp_extract({c}, '{rx}', {i})"
+
+    text = (
+        f"{part(3)} || '-' || lpad({part(1)}, 2, '0') || '-' || lpad({part(2)}, 2, '0') || ' ' || "
+        f"lpad({part(4)}, 2, '0') || ':' || {part(5)} || ':' || coalesce(nullif({part(6)}, ''), '00')"
+    )
+    return f"CASE WHEN regexp_full_match({c}, '{rx}') THEN TRY_CAST({text} AS TIMESTAMP) END"
+
+
+def _number_sql(c: str) -> str:
+    d = f"TRY_CAST({c} AS DOUBLE)"
+    return f"CASE WHEN isnan({d}) OR isinf({d}) THEN NULL ELSE {d} END"
+
+
+CLEAN_TRIPS_SQL = f"""
+SELECT TRY_CAST(tripduration AS BIGINT) AS trip_duration_in_seconds,
+       {_month_first_sql('starttime')} AS start_ts,
+       {_month_first_sql('stoptime')} AS stop_ts,
+       TRY_CAST(start_station_id AS INTEGER) AS start_station_id, start_station_name,
+       {_number_sql('start_station_latitude')} AS start_station_latitude,
+       {_number_sql('start_station_longitude')} AS start_station_longitude,
+       TRY_CAST(end_station_id AS INTEGER) AS end_station_id, end_station_name,
+       {_number_sql('end_station_latitude')} AS end_station_latitude,
+       {_number_sql('end_station_longitude')} AS end_station_longitude,
+       TRY_CAST(bikeid AS INTEGER) AS bike_id, usertype AS user_type,
+       CASE WHEN TRY_CAST(trunc({_number_sql('birth_year')}) AS INTEGER) >= {LOWEST_BIRTH_YEAR}
+            THEN TRY_CAST(trunc({_number_sql('birth_year')}) AS INTEGER) END AS user_birth_year,
+       TRY_CAST(gender AS INTEGER) AS gender_id, source_file
+FROM trip_raw
+"""
+
+DAILY_TRIP_COUNTS_SQL = f"""
+SELECT CAST(start_ts AS DATE) AS start_dt, count(*) AS cnt_trips FROM ({CLEAN_TRIPS_SQL}) GROUP BY 1
+"""
+
+TRIPS_BY_WEEKDAY_SQL = f"""
+SELECT CAST(dayofweek(start_dt) + 1 AS INTEGER) AS cal_day_of_week, round(avg(cnt_trips), 0) AS avg_trips,
+       min(cnt_trips) AS min_trips, max(cnt_trips) AS max_trips
+FROM ({DAILY_TRIP_COUNTS_SQL}) GROUP BY 1 ORDER BY avg_trips DESC, cal_day_of_week NULLS LAST
+"""
+
+WEATHER_SERIES_UNNEST_SQL = """
+SELECT TRY_CAST(unnest(daily.time) AS DATE) AS cal_dt, unnest(daily.temperature_2m_max) AS temperature_2m_max,
+       unnest(daily.precipitation_sum) AS precipitation_sum, unnest(daily.precipitation_hours) AS precipitation_hours
+FROM weather_response
+"""
+
+TRIPS_BY_FREEZING_SQL = f"""
+WITH w AS (
+  SELECT DISTINCT cal_dt, CAST(precipitation_hours AS FLOAT) AS h, CAST(precipitation_sum AS FLOAT) AS s,
+         CAST(temperature_2m_max AS FLOAT) AS t
+  FROM ({WEATHER_SERIES_UNNEST_SQL}))
+SELECT coalesce(w.t < {FREEZING_BELOW}, false) AS is_freezing, round(avg(d.cnt_trips), 0) AS avg_trips
+FROM ({DAILY_TRIP_COUNTS_SQL}) d LEFT JOIN w ON d.start_dt = w.cal_dt
+GROUP BY 1 ORDER BY avg_trips DESC, is_freezing
+"""
+
+POPULAR_ROUTES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY trips DESC, start_station_id, end_station_id) AS INTEGER) AS rank,
+       start_station_id, end_station_id, trips
+FROM (SELECT start_station_id, end_station_id, count(*) AS trips FROM ({CLEAN_TRIPS_SQL})
+      WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL GROUP BY 1, 2)
+QUALIFY rank <= 10
+"""
+
+TRIP_CLEANING_COUNTS_SQL = f"""
+SELECT count(*) AS total_rows,
+       count(*) FILTER (WHERE {_number_sql('birth_year')} < {LOWEST_BIRTH_YEAR}) AS birth_year_below_1916,
+       count(*) FILTER (WHERE birth_year IS NULL OR birth_year = '' OR birth_year = 'NaN') AS birth_year_missing,
+       count(*) AS rows_after_cleaning
+FROM trip_raw
+"""
+
+_RAW_TRIP_COLUMNS = ["archive_row", *TRIP_TEXT_COLUMNS, "source_file"]
+
+TRIP_MISSING_VALUES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL OR {c} = '' OR {c} = 'NaN') AS missing FROM trip_raw"
+    for c in _RAW_TRIP_COLUMNS
+)
+
+TRIP_DURATION_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count({c}) AS count, avg(CAST({c} AS DOUBLE)) AS mean,
+       stddev_samp(CAST({c} AS DOUBLE)) AS stddev, CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max
+FROM ({CLEAN_TRIPS_SQL})"""
+    for c in PROFILED
+)
+
+TRIP_DURATION_QUARTILES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, q[1] AS q25, q[2] AS q50, q[3] AS q75
+FROM (SELECT quantile_cont(CAST({c} AS DOUBLE), [0.25, 0.5, 0.75]) AS q FROM ({CLEAN_TRIPS_SQL}))"""
+    for c in PROFILED
+)
+
+WEATHER_INPUT_GATE_SQL = f"""
+WITH d AS ({WEATHER_SERIES_UNNEST_SQL}),
+r AS (
+  SELECT 'missing.temperature_2m_max' AS check_name,
+         count(*) FILTER (WHERE temperature_2m_max IS NULL OR isnan(temperature_2m_max)) AS observed, 0 AS expected FROM d
+  UNION ALL SELECT 'missing.precipitation_sum',
+         count(*) FILTER (WHERE precipitation_sum IS NULL OR isnan(precipitation_sum)), 0 FROM d
+  UNION ALL SELECT 'missing.precipitation_hours',
+         count(*) FILTER (WHERE precipitation_hours IS NULL OR isnan(precipitation_hours)), 0 FROM d
+  UNION ALL SELECT 'day_count', count(DISTINCT cal_dt), 366 FROM d)
+SELECT 'weather' AS table_name, check_name, CAST(observed AS BIGINT) AS observed, CAST(expected AS BIGINT) AS expected,
+       observed = expected AS passed
+FROM r
+"""
+
+TRIP_WEATHER_WAREHOUSE_SQL = f"""
+WITH c AS ({CLEAN_TRIPS_SQL}),
+w AS ({WEATHER_SERIES_UNNEST_SQL}),
+stations AS (
+  SELECT station_id FROM (
+    SELECT start_station_id AS station_id FROM c UNION ALL SELECT end_station_id FROM c)
+  WHERE station_id IS NOT NULL),
+calendar AS (
+  SELECT CAST(start_ts AS DATE) AS d FROM c UNION SELECT CAST(stop_ts AS DATE) FROM c UNION SELECT cal_dt FROM w),
+weather AS (
+  SELECT DISTINCT cal_dt, CAST(precipitation_hours AS FLOAT), CAST(precipitation_sum AS FLOAT),
+         CAST(temperature_2m_max AS FLOAT) FROM w),
+m AS (
+  SELECT 'trip_f' AS table_name, 1000 AS min_rows, (SELECT count(*) FROM c) AS n, (SELECT count(*) FROM c) AS k
+  UNION ALL SELECT 'bike_d', 10, (SELECT count(DISTINCT bike_id) + max(CASE WHEN bike_id IS NULL THEN 1 ELSE 0 END) FROM c),
+                   (SELECT count(DISTINCT bike_id) + max(CASE WHEN bike_id IS NULL THEN 1 ELSE 0 END) FROM c)
+  UNION ALL SELECT 'station_d', 10, (SELECT count(DISTINCT station_id) FROM stations),
+                   (SELECT count(DISTINCT station_id) FROM stations)
+  UNION ALL SELECT 'calendar_d', 366, (SELECT count(*) FROM calendar WHERE d IS NOT NULL),
+                   (SELECT count(*) FROM calendar WHERE d IS NOT NULL)
+  UNION ALL SELECT 'weather_d', 366, (SELECT count(*) FROM weather),
+                   (SELECT count(DISTINCT cal_dt) + max(CASE WHEN cal_dt IS NULL THEN 1 ELSE 0 END) FROM weather)
+  UNION ALL SELECT 'gender_d', 3, (SELECT count(DISTINCT gender_id) + max(CASE WHEN gender_id IS NULL THEN 1 ELSE 0 END) FROM c),
+                   (SELECT count(DISTINCT gender_id) + max(CASE WHEN gender_id IS NULL THEN 1 ELSE 0 END) FROM c))
+SELECT table_name, 'exists' AS check_name, CAST(1 AS BIGINT) AS observed, CAST(1 AS BIGINT) AS expected, true AS passed FROM m
+UNION ALL SELECT table_name, 'min_rows', CAST(n AS BIGINT), CAST(min_rows AS BIGINT), n >= min_rows FROM m
+UNION ALL SELECT table_name, 'unique_key', CAST(k AS BIGINT), CAST(n AS BIGINT), k = n FROM m
+"""
