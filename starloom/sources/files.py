@@ -210,7 +210,7 @@ def first_record_per_file(spark: SparkSession, root: str, schema: T.StructType)
     Each file is read whole (files are small song records), cut at its first
     newline and parsed; the file path is kept as ``file_name``.
     """
-    files = spark.read.options(wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json").text(root)
+    files = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json").text(root, wholetext=True)
     first = F.substring_index(F.col("value"), "\n", 1)
     return files.select(
         F.col("_metadata.file_path").alias("file_name"), F.from_json(first, schema).alias("r")

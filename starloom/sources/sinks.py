@@ -20,7 +20,11 @@ CSV_COMMON = {
     "nullValue": "",
 }
 CSV_WRITE = {**CSV_COMMON, "emptyValue": '""'}
-CSV_READ = {**CSV_COMMON, "emptyValue": ""}
+# On read, an unquoted empty field is null and a quoted empty field is the
+# empty string.  Spark compares each value with ``nullValue`` after parsing,
+# so an empty ``nullValue`` would turn "" into null as well; a character that
+# never occurs in the data keeps the two apart.
+CSV_READ = {**CSV_COMMON, "nullValue": "\u0000", "emptyValue": ""}
 
 
 def sink_csv(df: DataFrame, path: str, quote_all: bool = False, mode: str = "errorifexists") -> None:
