@@ -55,21 +55,17 @@ def parse_month_first(c: ColumnOrName) -> Column:
     One- or two-digit month, day and hour are accepted, seconds are optional.
     Any other form (ISO text included) and impossible dates such as 2/30 give
     null.  The wall clock is kept as written, independent of the session zone.
+    The text is validated with one regex and cut into parts with one split,
+    which code generation evaluates once per value.
     """
     c = col(c)
+    parts = F.split(c, "[/ :]")
 
     def part(i: int) -> Column:
-        return F.regexp_extract(c, MONTH_FIRST_TIME, i)
-
-    seconds = F.when(part(6) == "", F.lit("0")).otherwise(part(6))
-    ts = F.try_make_timestamp_ntz(
-        part(3).try_cast("int"),
-        part(1).try_cast("int"),
-        part(2).try_cast("int"),
-        part(4).try_cast("int"),
-        part(5).try_cast("int"),
-        seconds.try_cast("decimal(8,6)"),
-    )
+        return F.get(parts, i).try_cast("int")
+
+    seconds = F.coalesce(F.get(parts, 5), F.lit("0")).try_cast("decimal(8,6)")
+    ts = F.try_make_timestamp_ntz(part(2), part(0), part(1), part(3), part(4), seconds)
     return F.when(c.rlike(MONTH_FIRST_TIME), ts)
 
 

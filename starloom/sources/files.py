@@ -84,8 +84,8 @@ def scan_csv_dir(spark: SparkSession, root: str, schema: T.StructType, header: b
 
 # A CSV field: quoted (inner quotes doubled) or unquoted without commas or quotes.
 CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-# Commas that sit outside double quotes (an even number of quotes follows them).
-CSV_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field together with the comma before it (the line gets a leading comma).
+CSV_FIELD_AFTER_COMMA = r',("(?:[^"]|"")*"|[^,"]*)'
 
 
 def csv_line_pattern(n_fields: int) -> str:
@@ -93,32 +93,36 @@ def csv_line_pattern(n_fields: int) -> str:
     return rf"^{CSV_FIELD}(?:,{CSV_FIELD}){{{n_fields - 1}}}$"
 
 
+def _unquote(raw: Column) -> Column:
+    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
+    inner = F.regexp_replace(raw.substr(F.lit(2), F.length(raw) - 2), '""', '"')
+    return F.when(raw == "", F.lit(None)).when(quoted, inner).otherwise(raw)
+
+
 def parse_csv_lines(lines: DataFrame, schema: T.StructType, line_col: str = "line", keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Split CSV text lines into typed rows and a quarantine of malformed lines.
 
     A line is well formed when it holds exactly ``len(schema)`` fields and no
     quote is left open.  Commas inside quotes do not split; a quoted field
-    loses its quotes and doubled quotes become one; an empty field is null.
-    Numbers parse leniently (``1685514838294.0`` reads as a double; a bad
-    number is null).  Everything runs as built-in regex and cast
-    expressions, so parsing stays in the JVM and scales with the scan.
+    loses its quotes and doubled quotes become one; an empty field is null;
+    numbers that do not parse in their type are null.  Each line is matched
+    once against the line pattern and split once into an array of fields (a
+    linear regex scan); all parsing runs as built-in expressions in the JVM.
 
     Returns ``(rows, malformed)``; both keep the ``keep`` columns (such as the
     file name and line number) for lineage.
     """
-    n = len(schema.fields)
     line = F.col(line_col)
-    ok = line.rlike(csv_line_pattern(n))
-    fields = F.split(line, CSV_SEPARATOR, -1)
+    ok = line.rlike(csv_line_pattern(len(schema.fields)))
+    split = lines.where(ok).select(
+        *[F.col(k) for k in keep],
+        F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_AFTER_COMMA), 1).alias("_fields"),
+    )
     cols = []
     for i, field in enumerate(schema.fields):
-        raw = F.get(fields, i)
-        quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-        text = F.when(raw == "", F.lit(None)).when(
-            quoted, F.regexp_replace(raw.substr(F.lit(2), F.length(raw) - 2), '""', '"')
-        ).otherwise(raw)
-        cols.append(_lenient(text, field.dataType).alias(field.name))
-    rows = lines.where(ok).select(*[F.col(k) for k in keep], *cols)
+        text = _unquote(F.get(F.col("_fields"), i))
+        cols.append((text if isinstance(field.dataType, T.StringType) else text.try_cast(field.dataType)).alias(field.name))
+    rows = split.select(*[F.col(k) for k in keep], *cols)
     malformed = lines.where(~ok | line.isNull()).select(*[F.col(k) for k in keep], line.alias(line_col))
     return rows, malformed
 
