@@ -44,9 +44,23 @@ def epoch_millis_to_second(c: ColumnOrName) -> Column:
     return F.timestamp_add("MILLISECOND", c - F.pmod(c, F.lit(1000)), epoch_ntz())
 
 
+def wall_clock_text(c: ColumnOrName) -> Column:
+    """A zone-free timestamp as ``yyyy-MM-dd HH:mm:ss`` text.
+
+    Built from the wall-clock parts, which involve no zone; formatting with
+    ``date_format`` would pass through the session zone and shift times that
+    fall into a daylight-saving gap there.
+    """
+    c = col(c)
+    text = F.format_string(
+        "%04d-%02d-%02d %02d:%02d:%02d", F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c)
+    )
+    return F.when(c.isNotNull(), text)
+
+
 def epoch_to_text(c: ColumnOrName) -> Column:
     """Epoch milliseconds as ``yyyy-MM-dd HH:mm:ss`` text (UTC, second precision)."""
-    return F.date_format(epoch_millis_to_second(c), "yyyy-MM-dd HH:mm:ss")
+    return wall_clock_text(epoch_millis_to_second(c))
 
 
 def parse_month_first(c: ColumnOrName) -> Column:
@@ -133,7 +147,7 @@ def weekday(c: ColumnOrName, convention: str) -> Column:
     if convention == "sunday0":
         return F.dayofweek(c) - 1
     if convention == "name":
-        return F.date_format(c, "EEE")
+        return F.date_format(F.to_date(c), "EEE")
     if convention == "sunday1":
         return F.dayofweek(c)
     raise ValueError(f"unknown weekday convention {convention!r}; use one of {WEEKDAY_CONVENTIONS}")
@@ -155,9 +169,7 @@ def hash_key(session_id: ColumnOrName, start_time: ColumnOrName) -> Column:
     Plain concatenation is used on purpose: a null part gives a null key
     instead of silently hashing a shorter text.
     """
-    return F.md5(
-        F.concat(col(session_id).cast("string"), F.date_format(col(start_time), "yyyy-MM-dd HH:mm:ss"))
-    )
+    return F.md5(F.concat(col(session_id).cast("string"), wall_clock_text(start_time)))
 
 
 def decode_codes(c: ColumnOrName, mapping: Mapping) -> Column:

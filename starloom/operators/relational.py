@@ -105,6 +105,7 @@ def sequence_id(
     id_col: str,
     start: int = 1,
     spread: str = "content",
+    checkpoint_input: bool = False,
 ) -> DataFrame:
     """Add a gap-free ``id_col`` numbering rows ``start .. start+N-1`` by ``order``.
 
@@ -130,8 +131,15 @@ def sequence_id(
        window and the offset join share one hash partitioning, so the full
        rows are shuffled once.
 
-    ``start`` is the first number, such as a stored maximum plus one.
+    ``start`` is the first number, such as a stored maximum plus one.  With
+    ``checkpoint_input`` the input is first checkpointed to the session's
+    shared checkpoint folder: the two passes then read it instead of
+    recomputing an expensive upstream (a distinct and a join, say), its
+    partitions are fixed, and ``spread="split"`` is valid whatever came
+    before.
     """
+    if checkpoint_input:
+        df = df.checkpoint(eager=True)
     order = list(order)
     fields = {f.name: f.dataType for f in df.schema.fields}
     tagged_cols = []
@@ -144,8 +152,14 @@ def sequence_id(
         group_keys += [flag, value]
         order_exprs += [F.col(flag).asc(), F.col(value).asc()]
     first_type = fields[order[0]]
-    if isinstance(first_type, (T.TimestampNTZType, T.TimestampType)):
-        bucket = F.date_trunc("minute", F.col("_seqv0"))
+    if isinstance(first_type, T.TimestampNTZType):
+        # Whole minutes since the epoch from the wall clock's date, hour and
+        # minute, which involve no zone (timestampdiff would use the session zone).
+        v = F.col("_seqv0")
+        days = F.datediff(F.to_date(v), F.expr("DATE'1970-01-01'")).cast("bigint")
+        bucket = days * 1440 + F.hour(v) * 60 + F.minute(v)
+    elif isinstance(first_type, T.TimestampType):
+        bucket = F.floor(F.unix_micros(F.col("_seqv0")) / F.lit(60_000_000)).cast("bigint")
     else:
         bucket = F.col("_seqv0")
     if spread == "content":

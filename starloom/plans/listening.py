@@ -318,8 +318,9 @@ def songplay_rows(matched: DataFrame, precision: str) -> DataFrame:
 def songplays_numbered(matched: DataFrame, precision: str, order: list[str], start: int = 1) -> DataFrame:
     """Songplays with a gap-free ``songplay_id`` non-decreasing in ``order``.
 
-    Numbering runs on the full matched rows (every play column plus the
-    match), so the content hash that spreads tie groups is deterministic.
+    The matched rows are checkpointed once, so numbering reads them twice
+    instead of repeating the distinct and the join, and tie groups are
+    spread by checkpoint partition.
     """
     rows = matched.select(
         *[F.col(c) for c in matched.columns],
@@ -327,7 +328,9 @@ def songplays_numbered(matched: DataFrame, precision: str, order: list[str], sta
         F.col("sessionId").alias("_sp_session_id"),
     )
     mapping = {"start_time": "_sp_start_time", "session_id": "_sp_session_id"}
-    numbered = sequence_id(rows, [mapping[o] for o in order], "songplay_id", start=start)
+    numbered = sequence_id(
+        rows, [mapping[o] for o in order], "songplay_id", start=start, spread="split", checkpoint_input=True
+    )
     return numbered.select(
         "songplay_id",
         start_time(precision).alias("start_time"),

@@ -135,7 +135,7 @@ def run_upsert_star(spark: SparkSession, catalogue: DataFrame, log: DataFrame, o
     natural_key = ["start_time", "session_id", "item_in_session"]
     new_plays = insert_ignore(stored_fact.drop("songplay_id") if stored_fact is not None else None, rows, natural_key, [])
     first = _next_id(spark, fact_path, "songplay_id")
-    numbered = sequence_id(new_plays, natural_key, "songplay_id", start=first)
+    numbered = sequence_id(new_plays, natural_key, "songplay_id", start=first, spread="split", checkpoint_input=True)
     load_append(numbered.select("songplay_id", *[c for c in rows.columns]), fact_path)
     return {
         "songplays": fact_path,

@@ -105,3 +105,17 @@ def test_decode_codes(spark):
 def test_user_id_text(spark):
     df = one_col(spark, ["7", "", "abc", "42"])
     assert [r[0] for r in df.select(C.user_id_from_text("v")).collect()] == [7, None, None, 42]
+
+
+def test_epoch_text_and_hash_key_ignore_the_session_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 2024-03-10 02:30 UTC falls into New York's spring-forward gap.
+        df = spark.createDataFrame([(1710037800000, 5)], "ts bigint, s bigint")
+        text, key = df.select(C.epoch_to_text("ts"), C.hash_key("s", C.epoch_millis_to_second("ts"))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    import hashlib
+    assert text == "2024-03-10 02:30:00"
+    assert key == hashlib.md5(b"52024-03-10 02:30:00").hexdigest()

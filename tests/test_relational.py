@@ -112,3 +112,22 @@ def test_cluster_rows_sorts_each_partition_and_preview_is_top_k(spark):
         keys = [(r["p"], r["c"]) for r in part]
         assert keys == sorted(keys)
     assert [r["c"] for r in preview_rows(df, 3, ["c"]).collect()] == [1, 2, 3]
+
+
+def test_sequence_id_ignores_the_session_zone(spark):
+    # Wall-clock times around a spring-forward gap in New York, some inside it.
+    rows = [(at(2024, 3, 10, 1, 59),), (at(2024, 3, 10, 2, 30),), (at(2024, 3, 10, 2, 45),),
+            (at(2024, 3, 10, 3, 15),), (at(2024, 3, 10, 3, 40),)]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame(rows, "ts timestamp_ntz")
+        got = sorted((r["seq"], r["ts"]) for r in sequence_id(df, ["ts"], "seq").collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert [t for _, t in got] == [r[0] for r in rows]
+
+
+def test_sequence_id_after_a_shuffle_with_checkpoint(spark):
+    df = spark.createDataFrame(_tie_heavy_rows(800, seed=11), "ts timestamp_ntz, s int, tag string").distinct()
+    _check_numbering(sequence_id(df, ["ts"], "seq", spread="split", checkpoint_input=True), ["ts"])
