@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.columns import col
+from starloom.session import ensure_checkpoint_dir
 
 # Number of sub-groups a large tie group is hashed into (see ``sequence_id``).
 SPREAD_BUCKETS = 4096
@@ -139,6 +140,7 @@ def sequence_id(
     before.
     """
     if checkpoint_input:
+        ensure_checkpoint_dir(df.sparkSession)
         df = df.checkpoint(eager=True)
     order = list(order)
     fields = {f.name: f.dataType for f in df.schema.fields}

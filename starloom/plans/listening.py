@@ -299,6 +299,23 @@ def match_result(matched: DataFrame) -> DataFrame:
     )
 
 
+def listening_by_hour_and_level(plays: DataFrame) -> DataFrame:
+    """Plays and distinct listeners per UTC hour of day for free and paid users.
+
+    ``plays`` are distinct play events.  Listeners are distinct numeric user
+    ids; the distinct count is planned as a two-step aggregate, so one heavy
+    user does not gather in a single task.
+    """
+    rows = plays.select(
+        F.hour(start_time("millis")).alias("hour"),
+        "level",
+        user_id_from_text("userId").alias("user_id"),
+    )
+    return rows.groupBy("hour", "level").agg(
+        F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners")
+    )
+
+
 # ------------------------------------------------------------- songplays ---
 
 def songplay_rows(matched: DataFrame, precision: str) -> DataFrame:
@@ -481,3 +498,9 @@ FROM plays p LEFT JOIN cands c
 """
 
 PLAY_EVENTS_SQL = _PLAY_ROWS
+
+LISTENING_BY_HOUR_AND_LEVEL_SQL = f"""
+SELECT CAST(hour(epoch_ms(ts)) AS INTEGER) AS hour, level, count(*) AS plays,
+       count(DISTINCT TRY_CAST(userId AS BIGINT)) AS listeners
+FROM ({_PLAYS}) GROUP BY 1, 2
+"""

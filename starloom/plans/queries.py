@@ -223,6 +223,11 @@ def song_play_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def listening_by_hour_and_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays and distinct listeners per hour of day for free and paid users."""
+    return L.listening_by_hour_and_level(L.song_plays(L.read_log(spark, tables_dir)))
+
+
 def approx_daily_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact plays and estimated distinct listeners per UTC day (HyperLogLog, 1% error)."""
     plays = L.song_plays(L.read_log(spark, tables_dir))
@@ -355,6 +360,11 @@ def popular_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.popular_routes(_clean(spark, tables_dir))
 
 
+def station_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures, arrivals and net inflow per station and day."""
+    return T.station_flow(_clean(spark, tables_dir))
+
+
 def station_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.station_dimension(_clean(spark, tables_dir), T.load_time())
 

@@ -196,7 +196,12 @@ def run_lake_star(spark: SparkSession, catalogue: DataFrame, log: DataFrame, out
     """
     root = out_root.rstrip("/")
     songs = catalogue.select(*SONG_COLUMNS)
-    songs.repartition("year", "artist_id").write.mode("errorifexists").partitionBy("year", "artist_id").parquet(f"{root}/songs")
+    # One folder per year and artist means many small files; spread them over
+    # several tasks per core so no task opens thousands of writers in turn.
+    writers = max(8 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    songs.repartition(writers, "year", "artist_id").write.mode("errorifexists").partitionBy("year", "artist_id").parquet(
+        f"{root}/songs"
+    )
     artists_one_per_key(catalogue).write.mode("errorifexists").parquet(f"{root}/artists")
     plays = song_plays(log)
     users_one_per_key(plays).write.mode("errorifexists").parquet(f"{root}/users")

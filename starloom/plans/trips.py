@@ -360,6 +360,27 @@ def popular_routes(clean: DataFrame, top: int = 10) -> DataFrame:
     return ranked.select("rank", "start_station_id", "end_station_id", "trips")
 
 
+def station_flow(clean: DataFrame) -> DataFrame:
+    """Departures, arrivals and net inflow per station and day.
+
+    A trip departs from its start station on its start date and arrives at
+    its end station on its stop date; trips with no station id or date on an
+    end are not counted at that end.  Both ends come from one scan and are
+    summed with a partial aggregate, so a busy station stays cheap.
+    """
+    ends = union_roles(trip_rows(clean).select(
+        "start_station_id", "start_dt", "end_station_id", "stop_dt",
+        F.lit(1).alias("one"), F.lit(0).alias("zero"),
+    ), [
+        {"station_id": "start_station_id", "day": "start_dt", "departures": "one", "arrivals": "zero"},
+        {"station_id": "end_station_id", "day": "stop_dt", "departures": "zero", "arrivals": "one"},
+    ])
+    counted = ends.where(F.col("station_id").isNotNull() & F.col("day").isNotNull()).groupBy("station_id", "day").agg(
+        F.sum("departures").cast("bigint").alias("departures"), F.sum("arrivals").cast("bigint").alias("arrivals")
+    )
+    return counted.withColumn("net_inflow", F.col("arrivals") - F.col("departures"))
+
+
 # ------------------------------------------------------------------- jobs ---
 
 TRIP_TABLES = {
@@ -603,3 +624,14 @@ SELECT table_name, 'exists' AS check_name, CAST(1 AS BIGINT) AS observed, CAST(1
 UNION ALL SELECT table_name, 'min_rows', CAST(n AS BIGINT), CAST(min_rows AS BIGINT), n >= min_rows FROM m
 UNION ALL SELECT table_name, 'unique_key', CAST(k AS BIGINT), CAST(n AS BIGINT), k = n FROM m
 """
+
+STATION_FLOW_SQL = f"""
+WITH c AS ({CLEAN_TRIPS_SQL}),
+ends AS (
+  SELECT start_station_id AS station_id, CAST(start_ts AS DATE) AS day, 1 AS departures, 0 AS arrivals FROM c
+  UNION ALL
+  SELECT end_station_id, CAST(stop_ts AS DATE), 0, 1 FROM c)
+SELECT station_id, day, CAST(sum(departures) AS BIGINT) AS departures, CAST(sum(arrivals) AS BIGINT) AS arrivals,
+       CAST(sum(arrivals) - sum(departures) AS BIGINT) AS net_inflow
+FROM ends WHERE station_id IS NOT NULL AND day IS NOT NULL GROUP BY 1, 2
+"""

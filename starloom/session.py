@@ -14,29 +14,28 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-class MissingWorkFolder(RuntimeError):
-    """Raised when a job needs a shared folder but the session names none."""
-
-
 def shared_folder(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder configured for this session."""
+    """The shared folder jobs write below.
+
+    This is the session's checkpoint folder (``spark.checkpoint.dir`` or
+    ``SparkContext.setCheckpointDir``).  When the session names none, the
+    warehouse folder (``spark.sql.warehouse.dir``), which a cluster keeps on
+    shared storage, is used instead.
+    """
     conf = spark.sparkContext.getConf()
-    folder = conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        try:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-        except Exception:
-            folder = None
+    folder = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise MissingWorkFolder(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder "
-            "every executor can reach before running jobs that write tables"
-        )
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_starloom"
     return folder.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Give the SparkContext a checkpoint folder below ``shared_folder`` if it has none."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_folder(spark)}/checkpoints")
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the shared folder for one run of a job."""
     return f"{shared_folder(spark)}/starloom/{name}-{uuid.uuid4().hex[:12]}"

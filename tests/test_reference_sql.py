@@ -60,6 +60,8 @@ CASES = {
     "weather_series_unnest": (q.weather_series_unnest, trips.WEATHER_SERIES_UNNEST_SQL),
     "weather_input_gate": (q.weather_input_gate, trips.WEATHER_INPUT_GATE_SQL),
     "trip_weather_warehouse": (q.trip_weather_warehouse, trips.TRIP_WEATHER_WAREHOUSE_SQL),
+    "station_flow": (q.station_flow, trips.STATION_FLOW_SQL),
+    "listening_by_hour_and_level": (q.listening_by_hour_and_level, listening.LISTENING_BY_HOUR_AND_LEVEL_SQL),
 }
 ORDERED = {
     "trips_by_weekday": (q.trips_by_weekday, trips.TRIPS_BY_WEEKDAY_SQL),
