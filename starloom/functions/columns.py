@@ -186,6 +186,11 @@ def flag_below(c: ColumnOrName, bound) -> Column:
     return F.coalesce(col(c) < bound, F.lit(False))
 
 
+def audit_timestamp(df, at=None, name: str = "insert_ts"):
+    """Stamp every row with one load time: ``at`` if given, else the query start time."""
+    return df.withColumn(name, F.lit(at).cast("timestamp") if at is not None else F.current_timestamp())
+
+
 def user_id_from_text(c: ColumnOrName = "userId") -> Column:
     """User id text to bigint; empty or non-numeric text gives null."""
     return long_text(c)

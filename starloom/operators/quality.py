@@ -12,11 +12,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from starloom.functions.columns import is_missing_number, octet_length_over
+from starloom.functions.columns import is_missing_number, is_missing_text, octet_length_over
 
 REPORT_SCHEMA = "table_name string, check_name string, observed bigint, expected bigint, passed boolean"
 
@@ -108,6 +108,101 @@ def exact_distinct(c: str, n: int, name: str = "day_count") -> Metric:
     return Metric(name, F.count_distinct(F.col(c)), n, "=")
 
 
+def no_missing_cells(df: DataFrame) -> list[Metric]:
+    """One 'missing.<column>' metric per column: null everywhere, plus NaN for
+    floating-point columns and empty or 'NaN' text for strings."""
+    metrics = []
+    for field in df.schema.fields:
+        name = field.dataType.simpleString()
+        if name == "string":
+            missing = is_missing_text(F.col(f"`{field.name}`"))
+        elif name in ("double", "float"):
+            missing = is_missing_number(F.col(f"`{field.name}`"))
+        else:
+            missing = F.col(f"`{field.name}`").isNull()
+        metrics.append(Metric(f"missing.{field.name}", F.count_if(missing), 0, "="))
+    return metrics
+
+
+def profile_basic(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Count, mean, sample deviation, minimum and maximum per numeric column, one row each.
+
+    All columns are profiled in one aggregate pass on typed values (doubles),
+    so minimum and maximum compare as numbers, not text.
+    """
+    aggs = []
+    for c in cols:
+        v = F.col(c).cast("double")
+        aggs += [
+            F.count(v).alias(f"{c}__count"), F.avg(v).alias(f"{c}__mean"), F.stddev_samp(v).alias(f"{c}__stddev"),
+            F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max"),
+        ]
+    row = df.agg(*aggs)
+    structs = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            *[F.col(f"{c}__{m}").alias(m) for m in ("count", "mean", "stddev", "min", "max")],
+        )
+        for c in cols
+    ]
+    return row.select(F.inline(F.array(*structs)))
+
+
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def profile_quartiles(df: DataFrame, cols: Sequence[str], exact: bool = True, accuracy: int = 10_000) -> DataFrame:
+    """Quartiles per numeric column, one row each (``q25``, ``q50``, ``q75``).
+
+    ``exact`` interpolates between the two nearest ranks at position (n-1)p;
+    it keeps one counter per distinct value, so memory follows the number of
+    distinct values.  Otherwise a one-pass sketch gives ranks within about
+    ``1/accuracy`` of the count.
+    """
+    if exact:
+        aggs = [F.percentile(F.col(c).cast("double"), list(QUARTILES)).alias(c) for c in cols]
+    else:
+        aggs = [F.percentile_approx(F.col(c).cast("double"), list(QUARTILES), accuracy).alias(c) for c in cols]
+    row = df.agg(*aggs)
+    structs = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            *[F.get(F.col(c), i).cast("double").alias(name) for i, name in enumerate(("q25", "q50", "q75"))],
+        )
+        for c in cols
+    ]
+    return row.select(F.inline(F.array(*structs)))
+
+
+def rank_quartiles(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Quartile values whose rank is closest to p * n, from one scan of ``df``.
+
+    All columns are stacked in one scan and counted per distinct value with a
+    partial aggregate; a running sum over each column's value histogram gives
+    the number of values at or below each value, and for every p the value
+    whose count is nearest p * n wins (the smaller on a tie).  Unlike a
+    sketch, this stays within a rank tolerance when many values tie, as
+    whole years do.  Work after the scan grows with the number of distinct
+    values, not with the rows.
+    """
+    stacked = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols
+    ]))).where(F.col("v").isNotNull())
+    hist = stacked.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n_v"))
+    running = Window.partitionBy("column_name").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("column_name")
+    cum = hist.select(
+        "column_name", "v",
+        F.sum("n_v").over(running).alias("at_or_below"),
+        F.sum("n_v").over(whole).alias("n"),
+    )
+    picks = [
+        F.min_by("v", F.struct(F.abs(F.col("at_or_below") - F.lit(p) * F.col("n")), F.col("v"))).alias(name)
+        for p, name in zip(QUARTILES, ("q25", "q50", "q75"))
+    ]
+    return cum.groupBy("column_name").agg(*picks)
+
+
 def check_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
     """Return the table at ``path`` if it is readable, else None (a catalog name also works)."""
     try:

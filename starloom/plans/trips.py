@@ -34,7 +34,10 @@ from starloom.operators.quality import (
     existence_and_rows,
     literal_report,
     no_missing_number,
+    profile_basic,
+    profile_quartiles,
     raise_on_failure,
+    rank_quartiles,
     table_report,
     union_reports,
 )
@@ -146,60 +149,22 @@ PROFILED = ["trip_duration_in_seconds", "user_birth_year"]
 
 def trip_duration_profile(clean: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, minimum and maximum of duration and birth year."""
-    aggs = []
-    for c in PROFILED:
-        v = F.col(c).cast("double")
-        aggs += [
-            F.count(v).alias(f"{c}__count"), F.avg(v).alias(f"{c}__mean"), F.stddev_samp(v).alias(f"{c}__stddev"),
-            F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max"),
-        ]
-    row = clean.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"{c}__count").alias("count"),
-            F.col(f"{c}__mean").alias("mean"),
-            F.col(f"{c}__stddev").alias("stddev"),
-            F.col(f"{c}__min").alias("min"),
-            F.col(f"{c}__max").alias("max"),
-        )
-        for c in PROFILED
-    ]
-    return row.select(F.inline(F.array(*structs)))
-
-
-QUARTILES = [0.25, 0.5, 0.75]
-
-
-def _quartile_rows(row: DataFrame) -> DataFrame:
-    structs = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.get(F.col(c), 0).cast("double").alias("q25"),
-            F.get(F.col(c), 1).cast("double").alias("q50"),
-            F.get(F.col(c), 2).cast("double").alias("q75"),
-        )
-        for c in PROFILED
-    ]
-    return row.select(F.inline(F.array(*structs)))
+    return profile_basic(clean, PROFILED)
 
 
 def trip_duration_quartiles(clean: DataFrame) -> DataFrame:
-    """Exact interpolated quartiles (position (n-1)p) of duration and birth year.
+    """Exact interpolated quartiles (position (n-1)p) of duration and birth year."""
+    return profile_quartiles(clean, PROFILED, exact=True)
 
-    The exact percentile keeps one counter per distinct value, so memory grows
-    with the number of distinct durations, not with the row count.
-    """
-    row = clean.agg(*[F.percentile(F.col(c).cast("double"), QUARTILES).alias(c) for c in PROFILED])
-    return _quartile_rows(row)
 
+def approx_trip_duration_quartiles(clean: DataFrame) -> DataFrame:
+    """Quartile estimates of duration and birth year from one scan of the trips.
 
-def approx_trip_duration_quartiles(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """One-pass quartile estimates (rank error about 1/accuracy of the count)."""
-    row = clean.agg(
-        *[F.percentile_approx(F.col(c).cast("double"), QUARTILES, accuracy).alias(c) for c in PROFILED]
-    )
-    return _quartile_rows(row)
+    Each estimate is an observed value whose rank is as close to p * n as
+    the data allows, which holds even where thousands of trips share one
+    birth year (a rank sketch can land a whole tie block away).
+    """
+    return rank_quartiles(clean, PROFILED)
 
 
 # ------------------------------------------------------------- dimensions ---
@@ -305,6 +270,16 @@ def daily_trip_counts(clean: DataFrame) -> DataFrame:
     return starts.groupBy("start_dt").agg(F.count(F.lit(1)).alias("cnt_trips"))
 
 
+def join_on_date(daily: DataFrame, dim: DataFrame, day_col: str = "start_dt", dim_col: str = "cal_dt") -> DataFrame:
+    """Attach date-keyed dimension columns (calendar or weather) to per-day rows.
+
+    A left join: days without a dimension row keep nulls, and a day with two
+    dimension rows joins both.  Both sides hold at most one row per day (or a
+    few), so the planner broadcasts whichever side it measures small.
+    """
+    return daily.join(dim, daily[day_col] == dim[dim_col], "left")
+
+
 def trips_by_weekday(clean: DataFrame) -> DataFrame:
     """Rounded average, minimum and maximum daily trips per weekday, busiest first.
 
@@ -332,7 +307,7 @@ def trips_by_freezing(clean: DataFrame, responses: DataFrame, loaded_at: dt.date
     """
     daily = daily_trip_counts(clean)
     weather = weather_dimension(responses, loaded_at or load_time()).select("cal_dt", "temperature_max_in_celsius")
-    joined = daily.join(weather, daily["start_dt"] == weather["cal_dt"], "left")
+    joined = join_on_date(daily, weather)
     flagged = joined.select(flag_below("temperature_max_in_celsius", FREEZING_BELOW).alias("is_freezing"), "cnt_trips")
     return flagged.groupBy("is_freezing").agg(F.round(F.avg("cnt_trips"), 0).alias("avg_trips")).orderBy(
         F.col("avg_trips").desc(), "is_freezing"
