@@ -105,18 +105,28 @@ def insert_ignore(target: DataFrame | None, batch: DataFrame, keys: Sequence[str
     """Rows of ``batch`` whose key is not yet in ``target``; one per key, the first by ``order``.
 
     The result is what an insert-ignore load appends.  Null keys compare equal,
-    so a replayed batch adds nothing.
+    so a replayed batch adds nothing.  The stored keys that the batch also
+    holds are found first with a semi join, whose build side is the batch's
+    keys (broadcast when the planner measures them small, as for an
+    incremental load), so the stored table is scanned but not shuffled; the
+    batch is then anti-joined against those few hits.
     """
     keys = list(keys)
     ranked = _first_by(batch, keys, order)
     if target is None:
         return ranked
-    stored = target.select(*keys).distinct()
+    batch_keys = ranked.select(*[F.col(k).alias(f"_b_{k}") for k in keys])
+    stored = target.select(*keys)
+    hits = stored.join(batch_keys, _null_safe(stored, keys, batch_keys, [f"_b_{k}" for k in keys]), "left_semi").distinct()
+    return ranked.join(hits, _null_safe(ranked, keys, hits, keys), "left_anti")
+
+
+def _null_safe(left: DataFrame, left_keys: Sequence[str], right: DataFrame, right_keys: Sequence[str]):
     cond = None
-    for k in keys:
-        term = ranked[k].eqNullSafe(stored[k])
+    for a, b in zip(left_keys, right_keys):
+        term = left[a].eqNullSafe(right[b])
         cond = term if cond is None else cond & term
-    return ranked.join(stored, cond, "left_anti")
+    return cond
 
 
 def _first_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

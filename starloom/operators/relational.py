@@ -245,13 +245,16 @@ def preview_rows(df: DataFrame, n: int, order: Sequence[ColumnOrStr]) -> DataFra
 
 
 def cluster_rows(df: DataFrame, partition_keys: Sequence[str], clustering_keys: Sequence[str]) -> DataFrame:
-    """Range-partition by the partition key and sort each partition by all keys.
+    """Range-partition and sort rows by the full key (partition key, then clustering key).
 
-    Stored this way, Parquet row-group statistics let a key lookup skip almost
-    every row group.  Readers still need ``orderBy`` for a guaranteed order.
+    Stored this way, Parquet row-group statistics let a lookup on the
+    partition key, or on the whole key, skip almost every row group.  Range
+    bounds are drawn over the full key, so a partition key that holds a third
+    of the rows is still split over several tasks and files.  Readers still
+    need ``orderBy`` for a guaranteed order.
     """
     keys = [*partition_keys, *clustering_keys]
-    return df.repartitionByRange(*partition_keys).sortWithinPartitions(*keys)
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
 def unpivot_metrics(row: DataFrame, names: Sequence[str], label: str, value: str) -> DataFrame:

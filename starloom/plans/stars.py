@@ -110,10 +110,11 @@ def run_upsert_star(spark: SparkSession, catalogue: DataFrame, log: DataFrame, o
     artists.commit(upsert_last_wins(artists.read(), artist_rows, ["artist_id"], FILE_ORDER))
     users.commit(upsert_last_wins(users.read(), _user_rows(song_plays(log, dedupe=False)), ["user_id"], PLAY_ORDER))
 
+    play_rows = song_plays(log, dedupe=False)
     plays = song_plays(log)
     time_path = f"{root}/time"
     stored_time = _read_or_none(spark, time_path)
-    new_times = insert_ignore(stored_time, time_dimension(plays, "millis", "monday0"), ["start_time"], [])
+    new_times = insert_ignore(stored_time, time_dimension(play_rows, "millis", "monday0"), ["start_time"], [])
     load_append(new_times, time_path)
 
     matched = match_first_against(
@@ -170,6 +171,7 @@ def run_warehouse_star(spark: SparkSession, catalogue: DataFrame, log: DataFrame
     staged = spark.read.parquet(f"{root}/staging_songs")
 
     plays = song_plays(events)
+    play_rows = song_plays(events, dedupe=False)
     extra = [c for c in STAGED_SONG_COLUMNS if c not in ("song_id", "artist_id")]
     cands = staged.distinct().select(
         "song_id", "title", "artist_id", "artist_name", "duration",
@@ -178,10 +180,10 @@ def run_warehouse_star(spark: SparkSession, catalogue: DataFrame, log: DataFrame
     matched = match_rounded(plays, cands, 2, keep=[f"_st_{c}" for c in extra], one_row_per_ids=False)
     fact = songplays_numbered(matched, "seconds", ["start_time", "session_id"], start=_next_id(spark, f"{root}/songplays", "songplay_id"))
     load_append(fact, f"{root}/songplays")
-    load_append(users_distinct_levels(plays), f"{root}/users")
+    load_append(users_distinct_levels(play_rows), f"{root}/users")
     load_append(songs_distinct(staged), f"{root}/songs")
     load_append(artists_distinct(staged), f"{root}/artists")
-    load_append(time_dimension(plays, "seconds", "sunday0", drop_null=True), f"{root}/time")
+    load_append(time_dimension(play_rows, "seconds", "sunday0", drop_null=True), f"{root}/time")
     return {t: f"{root}/{t}" for t in STAR_TABLES}
 
 
@@ -203,11 +205,11 @@ def run_lake_star(spark: SparkSession, catalogue: DataFrame, log: DataFrame, out
         f"{root}/songs"
     )
     artists_one_per_key(catalogue).write.mode("errorifexists").parquet(f"{root}/artists")
-    plays = song_plays(log)
-    users_one_per_key(plays).write.mode("errorifexists").parquet(f"{root}/users")
-    time = time_dimension(plays, "seconds", "name")
+    play_rows = song_plays(log, dedupe=False)
+    users_one_per_key(play_rows).write.mode("errorifexists").parquet(f"{root}/users")
+    time = time_dimension(play_rows, "seconds", "name")
     time.repartition("year", "month").write.mode("errorifexists").partitionBy("year", "month").parquet(f"{root}/time")
-    fact = songplays_numbered(match_exact(plays, catalogue), "seconds", ["start_time"])
+    fact = songplays_numbered(match_exact(song_plays(log), catalogue), "seconds", ["start_time"])
     fact = fact.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
     fact.repartition("year", "month").write.mode("errorifexists").partitionBy("year", "month").parquet(f"{root}/songplays")
     return {t: f"{root}/{t}" for t in STAR_TABLES}
@@ -251,10 +253,8 @@ def run_checked_star(
     stage_refresh(stage_songs(catalogue), f"{root}/staging_songs")
     events = unstage_events(spark.read.parquet(f"{root}/staging_events"))
     staged = spark.read.parquet(f"{root}/staging_songs")
-    plays = song_plays(events)
-
-    load_append(songplays_hashed(plays, staged), f"{root}/songplays")
-    load_dimension(users_distinct_levels(plays), f"{root}/users", mode)
+    load_append(songplays_hashed(song_plays(events), staged), f"{root}/songplays")
+    load_dimension(users_distinct_levels(song_plays(events, dedupe=False)), f"{root}/users", mode)
     load_dimension(songs_distinct(staged), f"{root}/songs", mode)
     load_dimension(artists_distinct(staged), f"{root}/artists", mode)
     fact = spark.read.parquet(f"{root}/songplays")
