@@ -93,7 +93,8 @@ def songs_with_artist_names(catalogue: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- artists ---
 
-def _artist_records(catalogue: DataFrame) -> DataFrame:
+def artist_records(catalogue: DataFrame) -> DataFrame:
+    """Artist columns of each catalogue record, renamed, with the record's lineage."""
     lineage = [c for c in ("song_id", *FILE_ORDER) if c in catalogue.columns]
     return catalogue.select(
         "artist_id",
@@ -107,22 +108,23 @@ def _artist_records(catalogue: DataFrame) -> DataFrame:
 
 def artists_latest(catalogue: DataFrame) -> DataFrame:
     """One row per artist from its last written record (greatest file, line)."""
-    return dedupe_by_key(_artist_records(catalogue), ["artist_id"], FILE_ORDER).select(*ARTIST_COLUMNS)
+    return dedupe_by_key(artist_records(catalogue), ["artist_id"], FILE_ORDER).select(*ARTIST_COLUMNS)
 
 
 def artists_one_per_key(catalogue: DataFrame) -> DataFrame:
     """One row per artist from its record with the greatest song id (then file, line)."""
-    return dedupe_by_key(_artist_records(catalogue), ["artist_id"], ["song_id", *FILE_ORDER]).select(*ARTIST_COLUMNS)
+    return dedupe_by_key(artist_records(catalogue), ["artist_id"], ["song_id", *FILE_ORDER]).select(*ARTIST_COLUMNS)
 
 
 def artists_distinct(catalogue: DataFrame) -> DataFrame:
     """Distinct artist rows with a non-null id; an artist spelled two ways keeps both."""
-    return _artist_records(catalogue).where(F.col("artist_id").isNotNull()).select(*ARTIST_COLUMNS).distinct()
+    return artist_records(catalogue).where(F.col("artist_id").isNotNull()).select(*ARTIST_COLUMNS).distinct()
 
 
 # ----------------------------------------------------------------- users ---
 
-def _user_rows(plays: DataFrame) -> DataFrame:
+def user_rows(plays: DataFrame) -> DataFrame:
+    """Numeric user id, name, gender and level of each play, with its play order; null ids dropped."""
     return plays.select(
         user_id_from_text("userId").alias("user_id"),
         F.col("firstName").alias("first_name"),
@@ -135,7 +137,7 @@ def _user_rows(plays: DataFrame) -> DataFrame:
 
 def users_latest(plays: DataFrame) -> DataFrame:
     """One row per numeric user id with every attribute from the user's latest play."""
-    return dedupe_by_key(_user_rows(plays), ["user_id"], PLAY_ORDER).select(*USER_COLUMNS)
+    return dedupe_by_key(user_rows(plays), ["user_id"], PLAY_ORDER).select(*USER_COLUMNS)
 
 
 def users_one_per_key(plays: DataFrame) -> DataFrame:
@@ -153,7 +155,7 @@ def users_one_per_key(plays: DataFrame) -> DataFrame:
 
 def users_distinct_levels(plays: DataFrame) -> DataFrame:
     """Distinct user rows; a user who changed level keeps one row per level."""
-    return _user_rows(plays).select(*USER_COLUMNS).distinct()
+    return user_rows(plays).select(*USER_COLUMNS).distinct()
 
 
 # ------------------------------------------------------------------ time ---
@@ -367,8 +369,8 @@ def songplays_numbered(matched: DataFrame, precision: str, order: list[str], sta
 # with its statement.  Rounding goes through DECIMAL so that halves round
 # away from zero on the decimal value, as Spark's round does.
 
-_PLAYS = "SELECT DISTINCT * FROM listen_log WHERE page = 'NextSong'"
-_PLAY_ROWS = "SELECT * FROM listen_log WHERE page = 'NextSong'"
+DISTINCT_PLAYS_SQL = "SELECT DISTINCT * FROM listen_log WHERE page = 'NextSong'"
+PLAY_ROWS_SQL = "SELECT * FROM listen_log WHERE page = 'NextSong'"
 
 SONGS_LATEST_SQL = """
 SELECT song_id, title, artist_id, year, duration FROM song_catalogue
@@ -410,19 +412,19 @@ LEFT JOIN names n ON s.artist_id = n.artist_id
 
 USERS_LATEST_SQL = f"""
 SELECT TRY_CAST(userId AS BIGINT) AS user_id, firstName AS first_name, lastName AS last_name, gender, level
-FROM ({_PLAY_ROWS}) WHERE TRY_CAST(userId AS BIGINT) IS NOT NULL
+FROM ({PLAY_ROWS_SQL}) WHERE TRY_CAST(userId AS BIGINT) IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY TRY_CAST(userId AS BIGINT) ORDER BY ts DESC, sessionId DESC, itemInSession DESC) = 1
 """
 
 USERS_ONE_PER_KEY_SQL = f"""
 SELECT userId AS user_id, firstName AS first_name, lastName AS last_name, gender, level
-FROM ({_PLAY_ROWS}) WHERE userId <> ''
+FROM ({PLAY_ROWS_SQL}) WHERE userId <> ''
 QUALIFY row_number() OVER (PARTITION BY userId ORDER BY ts DESC, sessionId DESC, itemInSession DESC) = 1
 """
 
 USERS_DISTINCT_LEVELS_SQL = f"""
 SELECT DISTINCT TRY_CAST(userId AS BIGINT) AS user_id, firstName AS first_name, lastName AS last_name, gender, level
-FROM ({_PLAY_ROWS}) WHERE TRY_CAST(userId AS BIGINT) IS NOT NULL
+FROM ({PLAY_ROWS_SQL}) WHERE TRY_CAST(userId AS BIGINT) IS NOT NULL
 """
 
 _SECONDS = "epoch_ms(ts - ((ts % 1000) + 1000) % 1000)"
@@ -451,7 +453,7 @@ def _round_sql(c: str, scale: int) -> str:
 
 
 MATCH_FIRST_ROUNDED_SQL = f"""
-WITH plays AS ({_PLAYS}),
+WITH plays AS ({DISTINCT_PLAYS_SQL}),
 names AS ({_LATEST_NAMES}),
 cands AS (
   SELECT s.title, n.name, {_round_sql('s.duration', 0)} AS d, s.song_id, s.artist_id
@@ -465,7 +467,7 @@ FROM plays p LEFT JOIN best b
 """
 
 MATCH_ROUNDED_CENTS_SQL = f"""
-WITH plays AS ({_PLAYS}),
+WITH plays AS ({DISTINCT_PLAYS_SQL}),
 cands AS (
   SELECT DISTINCT title, artist_name, {_round_sql('duration', 2)} AS d, song_id, artist_id
   FROM (SELECT DISTINCT song_id, title, artist_id, artist_name, duration FROM song_catalogue))
@@ -488,7 +490,7 @@ FROM plays p LEFT JOIN cands c ON p.song = c.title AND p.artist = c.name AND p.l
 """
 
 MATCH_WHOLE_SECONDS_SQL = f"""
-WITH plays AS ({_PLAYS}),
+WITH plays AS ({DISTINCT_PLAYS_SQL}),
 cands AS (
   SELECT DISTINCT title, artist_name, CAST(trunc(duration) AS BIGINT) AS d, song_id, artist_id
   FROM (SELECT DISTINCT song_id, title, artist_id, artist_name, duration FROM song_catalogue))
@@ -497,10 +499,10 @@ FROM plays p LEFT JOIN cands c
   ON p.song = c.title AND p.artist = c.artist_name AND CAST(trunc(p.length) AS BIGINT) = c.d
 """
 
-PLAY_EVENTS_SQL = _PLAY_ROWS
+PLAY_EVENTS_SQL = PLAY_ROWS_SQL
 
 LISTENING_BY_HOUR_AND_LEVEL_SQL = f"""
 SELECT CAST(hour(epoch_ms(ts)) AS INTEGER) AS hour, level, count(*) AS plays,
        count(DISTINCT TRY_CAST(userId AS BIGINT)) AS listeners
-FROM ({_PLAYS}) GROUP BY 1, 2
+FROM ({DISTINCT_PLAYS_SQL}) GROUP BY 1, 2
 """

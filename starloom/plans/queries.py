@@ -55,11 +55,13 @@ def file_date(c: str = "file_name"):
     return F.try_to_date(F.regexp_extract(F.col(c), r"(\d{4}-\d{2}-\d{2})", 1))
 
 
-def _first_load(log: DataFrame) -> DataFrame:
+def first_load_files(log: DataFrame) -> DataFrame:
+    """Log rows from files dated in the first load's month (June 2024)."""
     return log.where(file_date().between(F.lit(FIRST_LOAD_START).cast("date"), F.lit(FIRST_LOAD_END).cast("date")))
 
 
-def _later_loads(log: DataFrame) -> DataFrame:
+def later_load_files(log: DataFrame) -> DataFrame:
+    """Log rows from files dated after the first load's month."""
     return log.where(file_date() > F.lit(FIRST_LOAD_END).cast("date"))
 
 
@@ -241,8 +243,8 @@ def users_upsert_last_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users stored from June's files, then merged with a batch from all later files."""
     log = L.read_log(spark, tables_dir)
     table = VersionedTable(spark, f"{work_folder(spark, 'users_upsert')}/users")
-    table.commit(L.users_latest(L.song_plays(_first_load(log), dedupe=False)))
-    batch = L._user_rows(L.song_plays(_later_loads(log), dedupe=False))
+    table.commit(L.users_latest(L.song_plays(first_load_files(log), dedupe=False)))
+    batch = L.user_rows(L.song_plays(later_load_files(log), dedupe=False))
     table.commit(upsert_last_wins(table.read(), batch, ["user_id"], L.PLAY_ORDER))
     return table.read()
 
@@ -264,7 +266,7 @@ def plays_insert_ignore(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
 
     stored = None
-    for load in (_first_load(log), _later_loads(log), _later_loads(log)):
+    for load in (first_load_files(log), later_load_files(log), later_load_files(log)):
         load_append(insert_ignore(stored, rows(load), keys, ["file_name", "start_time"]), path)
         stored = spark.read.parquet(path)
     return stored
@@ -518,7 +520,7 @@ FROM r
 """
 
 STAR_FOREIGN_KEY_CHECK_SQL = f"""
-WITH plays AS ({L._PLAYS}),
+WITH plays AS ({L.DISTINCT_PLAYS_SQL}),
 m AS ({L.MATCH_FIRST_ROUNDED_SQL.replace(
     "SELECT p.sessionId AS session_id, p.itemInSession AS item_in_session, b.song_id, b.artist_id",
     "SELECT TRY_CAST(p.userId AS BIGINT) AS user_id, b.song_id, b.artist_id, epoch_ms(p.ts) AS start_time")}),

@@ -26,10 +26,9 @@ from starloom.plans.listening import (
     FILE_ORDER,
     PLAY_ORDER,
     SONG_COLUMNS,
-    SONGPLAY_COLUMNS,
     STAGED_SONG_COLUMNS,
-    _artist_records,
-    _user_rows,
+    artist_records,
+    user_rows,
     artists_distinct,
     artists_one_per_key,
     match_exact,
@@ -106,9 +105,9 @@ def run_upsert_star(spark: SparkSession, catalogue: DataFrame, log: DataFrame, o
     artists = VersionedTable(spark, f"{root}/artists")
     users = VersionedTable(spark, f"{root}/users")
     songs.commit(upsert_last_wins(songs.read(), catalogue.select(*SONG_COLUMNS, *FILE_ORDER), ["song_id"], FILE_ORDER))
-    artist_rows = _artist_records(catalogue).drop("song_id")
+    artist_rows = artist_records(catalogue).drop("song_id")
     artists.commit(upsert_last_wins(artists.read(), artist_rows, ["artist_id"], FILE_ORDER))
-    users.commit(upsert_last_wins(users.read(), _user_rows(song_plays(log, dedupe=False)), ["user_id"], PLAY_ORDER))
+    users.commit(upsert_last_wins(users.read(), user_rows(song_plays(log, dedupe=False)), ["user_id"], PLAY_ORDER))
 
     play_rows = song_plays(log, dedupe=False)
     plays = song_plays(log)

@@ -38,8 +38,8 @@ def test_upsert_star_rerun_changes_no_table(spark, tables):
 def test_upsert_star_second_load_continues_keys(spark, tables):
     cat, log = L.read_catalogue(spark, tables), L.read_log(spark, tables)
     root = work_folder(spark, "upsert_two_loads")
-    S.run_upsert_star(spark, cat, Qy._first_load(log), root)
-    S.run_upsert_star(spark, cat, Qy._later_loads(log), root)
+    S.run_upsert_star(spark, cat, Qy.first_load_files(log), root)
+    S.run_upsert_star(spark, cat, Qy.later_load_files(log), root)
     fact = spark.read.parquet(f"{root}/songplays")
     n = fact.count()
     assert n == L.song_plays(log).select("ts", "sessionId", "itemInSession").distinct().count()
