@@ -46,6 +46,8 @@ from starloom.plans.listening import (
     users_one_per_key,
 )
 from starloom.schemas import LOG_FIELDS
+from starloom.session import path_exists
+from starloom.sources.sinks import run_concurrently
 
 STAR_TABLES = ["songplays", "users", "songs", "artists", "time"]
 
@@ -104,10 +106,16 @@ def run_upsert_star(spark: SparkSession, catalogue: DataFrame, log: DataFrame, o
     songs = VersionedTable(spark, f"{root}/songs")
     artists = VersionedTable(spark, f"{root}/artists")
     users = VersionedTable(spark, f"{root}/users")
-    songs.commit(upsert_last_wins(songs.read(), catalogue.select(*SONG_COLUMNS, *FILE_ORDER), ["song_id"], FILE_ORDER))
     artist_rows = artist_records(catalogue).drop("song_id")
-    artists.commit(upsert_last_wins(artists.read(), artist_rows, ["artist_id"], FILE_ORDER))
-    users.commit(upsert_last_wins(users.read(), user_rows(song_plays(log, dedupe=False)), ["user_id"], PLAY_ORDER))
+    run_concurrently({
+        "songs": lambda: songs.commit(
+            upsert_last_wins(songs.read(), catalogue.select(*SONG_COLUMNS, *FILE_ORDER), ["song_id"], FILE_ORDER)
+        ),
+        "artists": lambda: artists.commit(upsert_last_wins(artists.read(), artist_rows, ["artist_id"], FILE_ORDER)),
+        "users": lambda: users.commit(
+            upsert_last_wins(users.read(), user_rows(song_plays(log, dedupe=False)), ["user_id"], PLAY_ORDER)
+        ),
+    })
 
     play_rows = song_plays(log, dedupe=False)
     plays = song_plays(log)
@@ -164,8 +172,10 @@ def run_warehouse_star(spark: SparkSession, catalogue: DataFrame, log: DataFrame
     rows with non-null keys.  A second run appends again.
     """
     root = out_root.rstrip("/")
-    stage_refresh(stage_events(log), f"{root}/staging_events")
-    stage_refresh(stage_songs(catalogue), f"{root}/staging_songs")
+    run_concurrently({
+        "events": lambda: stage_refresh(stage_events(log), f"{root}/staging_events"),
+        "songs": lambda: stage_refresh(stage_songs(catalogue), f"{root}/staging_songs"),
+    })
     events = unstage_events(spark.read.parquet(f"{root}/staging_events"))
     staged = spark.read.parquet(f"{root}/staging_songs")
 
@@ -179,10 +189,12 @@ def run_warehouse_star(spark: SparkSession, catalogue: DataFrame, log: DataFrame
     matched = match_rounded(plays, cands, 2, keep=[f"_st_{c}" for c in extra], one_row_per_ids=False)
     fact = songplays_numbered(matched, "seconds", ["start_time", "session_id"], start=_next_id(spark, f"{root}/songplays", "songplay_id"))
     load_append(fact, f"{root}/songplays")
-    load_append(users_distinct_levels(play_rows), f"{root}/users")
-    load_append(songs_distinct(staged), f"{root}/songs")
-    load_append(artists_distinct(staged), f"{root}/artists")
-    load_append(time_dimension(play_rows, "seconds", "sunday0", drop_null=True), f"{root}/time")
+    run_concurrently({
+        "users": lambda: load_append(users_distinct_levels(play_rows), f"{root}/users"),
+        "songs": lambda: load_append(songs_distinct(staged), f"{root}/songs"),
+        "artists": lambda: load_append(artists_distinct(staged), f"{root}/artists"),
+        "time": lambda: load_append(time_dimension(play_rows, "seconds", "sunday0", drop_null=True), f"{root}/time"),
+    })
     return {t: f"{root}/{t}" for t in STAR_TABLES}
 
 
@@ -196,21 +208,30 @@ def run_lake_star(spark: SparkSession, catalogue: DataFrame, log: DataFrame, out
     and duration, fanning out; play ids are gap-free in start-time order.
     """
     root = out_root.rstrip("/")
+    for t in STAR_TABLES:
+        if path_exists(spark, f"{root}/{t}"):
+            raise FileExistsError(f"{root}/{t} already exists; the lake load writes new tables only")
     songs = catalogue.select(*SONG_COLUMNS)
     # One folder per year and artist means many small files; spread them over
     # several tasks per core so no task opens thousands of writers in turn.
     writers = max(8 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    songs.repartition(writers, "year", "artist_id").write.mode("errorifexists").partitionBy("year", "artist_id").parquet(
-        f"{root}/songs"
-    )
-    artists_one_per_key(catalogue).write.mode("errorifexists").parquet(f"{root}/artists")
     play_rows = song_plays(log, dedupe=False)
-    users_one_per_key(play_rows).write.mode("errorifexists").parquet(f"{root}/users")
     time = time_dimension(play_rows, "seconds", "name")
-    time.repartition("year", "month").write.mode("errorifexists").partitionBy("year", "month").parquet(f"{root}/time")
     fact = songplays_numbered(match_exact(song_plays(log), catalogue), "seconds", ["start_time"])
     fact = fact.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
-    fact.repartition("year", "month").write.mode("errorifexists").partitionBy("year", "month").parquet(f"{root}/songplays")
+
+    def write(df: DataFrame, name: str, by: tuple = (), parts: int | None = None) -> None:
+        out = (df.repartition(parts, *by) if parts else df.repartition(*by)) if by else df
+        writer = out.write.mode("errorifexists")
+        (writer.partitionBy(*by) if by else writer).parquet(f"{root}/{name}")
+
+    run_concurrently({
+        "songs": lambda: write(songs, "songs", ("year", "artist_id"), writers),
+        "artists": lambda: write(artists_one_per_key(catalogue), "artists"),
+        "users": lambda: write(users_one_per_key(play_rows), "users"),
+        "time": lambda: write(time, "time", ("year", "month")),
+        "songplays": lambda: write(fact, "songplays", ("year", "month")),
+    })
     return {t: f"{root}/{t}" for t in STAR_TABLES}
 
 
@@ -248,17 +269,21 @@ def run_checked_star(
     if mode not in LOAD_MODES:
         raise ValueError(f"unknown load mode {mode!r}; use one of {LOAD_MODES}")
     root = out_root.rstrip("/")
-    stage_refresh(stage_events(log), f"{root}/staging_events")
-    stage_refresh(stage_songs(catalogue), f"{root}/staging_songs")
+    run_concurrently({
+        "events": lambda: stage_refresh(stage_events(log), f"{root}/staging_events"),
+        "songs": lambda: stage_refresh(stage_songs(catalogue), f"{root}/staging_songs"),
+    })
     events = unstage_events(spark.read.parquet(f"{root}/staging_events"))
     staged = spark.read.parquet(f"{root}/staging_songs")
     load_append(songplays_hashed(song_plays(events), staged), f"{root}/songplays")
-    load_dimension(users_distinct_levels(song_plays(events, dedupe=False)), f"{root}/users", mode)
-    load_dimension(songs_distinct(staged), f"{root}/songs", mode)
-    load_dimension(artists_distinct(staged), f"{root}/artists", mode)
     fact = spark.read.parquet(f"{root}/songplays")
     starts = fact.select("start_time").where(F.col("start_time").isNotNull()).distinct()
-    load_dimension(time_rows(starts, "sunday0"), f"{root}/time", mode)
+    run_concurrently({
+        "users": lambda: load_dimension(users_distinct_levels(song_plays(events, dedupe=False)), f"{root}/users", mode),
+        "songs": lambda: load_dimension(songs_distinct(staged), f"{root}/songs", mode),
+        "artists": lambda: load_dimension(artists_distinct(staged), f"{root}/artists", mode),
+        "time": lambda: load_dimension(time_rows(starts, "sunday0"), f"{root}/time", mode),
+    })
 
     report = union_reports([existence_and_rows(spark, t, f"{root}/{t}") for t in STAR_TABLES])
     report.write.mode("overwrite").parquet(f"{root}/quality_report")

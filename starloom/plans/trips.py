@@ -45,6 +45,7 @@ from starloom.operators.relational import sequence_id, union_roles, unpivot_metr
 from starloom.schemas import TRIP_TEXT_COLUMNS
 from starloom.session import read_table
 from starloom.sources.files import weather_days
+from starloom.sources.sinks import run_concurrently
 
 # Gender codes to short and long labels; 0 (unknown) and other codes have none.
 GENDER_SHORT = {1: "m", 2: "f"}
@@ -394,8 +395,10 @@ def run_trip_warehouse(
     """
     root = out_root.rstrip("/")
     loaded_at = loaded_at or load_time()
-    weather_input_gate(responses).write.mode("overwrite").parquet(f"{root}/weather_input_gate")
-    clean_trips(raw).write.mode("overwrite").parquet(f"{root}/clean_trips")
+    run_concurrently({
+        "gate": lambda: weather_input_gate(responses).write.mode("overwrite").parquet(f"{root}/weather_input_gate"),
+        "clean": lambda: clean_trips(raw).write.mode("overwrite").parquet(f"{root}/clean_trips"),
+    })
     clean = spark.read.parquet(f"{root}/clean_trips")
     tables = {
         "trip_f": trip_fact(clean, loaded_at),
@@ -405,8 +408,10 @@ def run_trip_warehouse(
         "weather_d": weather_dimension(responses, loaded_at),
         "gender_d": gender_dimension(clean, loaded_at),
     }
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
+    run_concurrently({
+        name: (lambda df=df, name=name: df.write.mode("overwrite").parquet(f"{root}/{name}"))
+        for name, df in tables.items()
+    })
     report = union_reports([
         existence_and_rows(spark, name, f"{root}/{name}", min_rows, [key])
         for name, (key, min_rows) in TRIP_TABLES.items()

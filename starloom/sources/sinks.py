@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -66,3 +67,20 @@ def reset_tables(spark: SparkSession, database: str, specs: Mapping[str, T.Struc
     for name, schema in specs.items():
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
         spark.createDataFrame([], schema).write.format("parquet").saveAsTable(f"`{database}`.`{name}`")
+
+
+def run_concurrently(actions: Mapping[str, Callable[[], object]], max_workers: int | None = None) -> dict[str, object]:
+    """Run independent Spark actions (such as table writes) as concurrent jobs.
+
+    Each action is submitted from its own driver thread, so small tables do
+    not wait behind large ones and the cluster stays busy.  All actions run to
+    completion; the first error, in the given order, is raised afterwards.
+    """
+    if not actions:
+        return {}
+    with ThreadPoolExecutor(max_workers=max_workers or len(actions)) as pool:
+        futures = {name: pool.submit(action) for name, action in actions.items()}
+    errors = [f.exception() for f in futures.values() if f.exception() is not None]
+    if errors:
+        raise errors[0]
+    return {name: f.result() for name, f in futures.items()}

@@ -6,7 +6,6 @@ import json
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from starloom.operators.quality import QualityCheckFailed
 from starloom.plans import listening as L
@@ -60,7 +59,7 @@ def test_lake_refuses_an_existing_output(spark, tables):
     cat, log = L.read_catalogue(spark, tables), L.read_log(spark, tables)
     root = work_folder(spark, "lake_twice")
     S.run_lake_star(spark, cat, log, root)
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         S.run_lake_star(spark, cat, log, root)
     parts = spark.read.parquet(f"{root}/songplays").select("year", "month").distinct().collect()
     assert {(r[0], r[1]) for r in parts} <= {(2024, 6), (2024, 7), (2024, 8)}
