@@ -1,11 +1,11 @@
 """Load modes for Parquet tables: append, replace, upsert, insert-ignore, keyed.
 
 Parquet folders have no transactions, and Spark refuses to overwrite a path
-it is reading.  Tables that are rewritten (upsert, replace of a table that is
-also an input) are therefore *versioned*: each load writes a complete new
-version folder ``v=<n>`` and readers take the highest committed one, so a
-failed load leaves the previous version in place.  One writer per table is
-assumed.  Appends and insert-ignore only add files and need no versions.
+it is reading.  Tables that are rewritten (upsert, replace, staging refresh)
+are therefore *versioned*: each load writes a complete new version folder
+``v=<n>`` and readers take the highest committed one, so a failed load leaves
+the previous version in place and no load deletes files.  One writer per
+table is assumed.  Appends and insert-ignore only add files.
 """
 
 from __future__ import annotations
@@ -22,19 +22,24 @@ LOAD_MODES = ("append", "replace")
 
 
 class VersionedTable:
-    """A Parquet table stored as immutable version folders below ``root``."""
+    """A Parquet table stored as version folders ``v=<n>`` below ``root``.
+
+    A version is current once its write has committed (its ``_SUCCESS``
+    marker exists); readers take the highest current version.  Replacing
+    the table writes a new version and leaves earlier ones in place, so a
+    failed load never damages the table and nothing is ever deleted.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _numbers(self) -> list[int]:
+        return sorted(int(n[2:]) for n in list_children(self.spark, self.root) if n.startswith("v=") and n[2:].isdigit())
+
     def versions(self) -> list[int]:
-        out = []
-        for name in list_children(self.spark, self.root):
-            if name.startswith("v=") and name[2:].isdigit():
-                if path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                    out.append(int(name[2:]))
-        return sorted(out)
+        """Committed version numbers, oldest first."""
+        return [v for v in self._numbers() if path_exists(self.spark, f"{self.root}/v={v:06d}/_SUCCESS")]
 
     def current_path(self) -> str | None:
         v = self.versions()
@@ -45,18 +50,31 @@ class VersionedTable:
         return self.spark.read.parquet(path) if path else None
 
     def commit(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Write ``df`` as the next version; it becomes current only once complete."""
-        v = self.versions()
-        path = f"{self.root}/v={(v[-1] + 1 if v else 1):06d}"
+        """Write ``df`` as a new version; it becomes current only once complete."""
+        taken = self._numbers()
+        path = f"{self.root}/v={(taken[-1] + 1 if taken else 1):06d}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return path
 
+    def append(self, df: DataFrame) -> str:
+        """Add rows to the current version (creating the first version if none exists)."""
+        path = self.current_path()
+        if path is None:
+            return self.commit(df)
+        df.write.mode("append").parquet(path)
+        return path
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current version of a versioned table, or None before its first load."""
+    return VersionedTable(spark, root).read()
+
 
 def load_append(df: DataFrame, path: str, columns: Sequence[str] | None = None, partition_by: Sequence[str] = ()) -> None:
-    """Append rows to a Parquet table, renaming by position to ``columns`` if given."""
+    """Append rows to a plain Parquet table, renaming by position to ``columns`` if given."""
     out = df.toDF(*columns) if columns else df
     writer = out.write.mode("append")
     if partition_by:
@@ -64,25 +82,23 @@ def load_append(df: DataFrame, path: str, columns: Sequence[str] | None = None,
     writer.parquet(path)
 
 
-def load_replace(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Empty a Parquet table and insert ``df`` (static overwrite of the whole folder).
+def load_replace(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
+    """Replace a versioned table's content with ``df``; returns the new version's path.
 
-    ``df`` must not read from ``path`` itself; use ``VersionedTable`` for that.
+    ``df`` may read the table's current version: the new rows go to a new
+    version folder, never over the files being read.
     """
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    return VersionedTable(df.sparkSession, root).commit(df, partition_by)
 
 
-def load_dimension(df: DataFrame, path: str, mode: str) -> None:
-    """Load a dimension in ``append`` or ``replace`` mode; any other mode is an error."""
+def load_dimension(df: DataFrame, root: str, mode: str) -> str:
+    """Load a versioned dimension in ``append`` or ``replace`` mode; any other mode is an error."""
+    table = VersionedTable(df.sparkSession, root)
     if mode == "append":
-        load_append(df, path)
-    elif mode == "replace":
-        load_replace(df, path)
-    else:
-        raise ValueError(f"unknown load mode {mode!r}; use one of {LOAD_MODES}")
+        return table.append(df)
+    if mode == "replace":
+        return table.commit(df)
+    raise ValueError(f"unknown load mode {mode!r}; use one of {LOAD_MODES}")
 
 
 def upsert_last_wins(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -119,9 +119,8 @@ def catalogue_first_record_per_file(spark: SparkSession, tables_dir: str) -> Dat
 
 def event_log_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log staged into an eighteen-column typed table (cleared before the load)."""
-    path = f"{work_folder(spark, 'event_log_staging')}/staging_events"
-    S.stage_refresh(S.stage_events(L.read_log(spark, tables_dir)), path)
-    return spark.read.parquet(path)
+    root = f"{work_folder(spark, 'event_log_staging')}/staging_events"
+    return S.stage_refresh(S.stage_events(L.read_log(spark, tables_dir)), root)
 
 
 def play_events(spark: SparkSession, tables_dir: str) -> DataFrame:

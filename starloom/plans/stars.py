@@ -19,7 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import hash_key, user_id_from_text
-from starloom.operators.loads import LOAD_MODES, VersionedTable, insert_ignore, load_append, load_dimension, load_replace, upsert_last_wins
+from starloom.operators.loads import (
+    LOAD_MODES,
+    VersionedTable,
+    insert_ignore,
+    load_append,
+    load_dimension,
+    load_replace,
+    read_current,
+    upsert_last_wins,
+)
 from starloom.operators.quality import existence_and_rows, raise_on_failure, union_reports
 from starloom.operators.relational import sequence_id
 from starloom.plans.listening import (
@@ -77,9 +86,14 @@ def stage_songs(catalogue: DataFrame) -> DataFrame:
     return catalogue.select(*STAGED_SONG_COLUMNS)
 
 
-def stage_refresh(df: DataFrame, path: str) -> None:
-    """Clear a staging table and load it again (the input must not read ``path``)."""
-    load_replace(df, path)
+def stage_refresh(df: DataFrame, root: str) -> DataFrame:
+    """Clear a staging table and load it again; returns the freshly staged rows.
+
+    The staging table is versioned: each refresh commits a complete new
+    version, which readers then take as the whole table.
+    """
+    load_replace(df, root)
+    return read_current(df.sparkSession, root)
 
 
 # ------------------------------------------------------------------ merge ---
@@ -172,12 +186,12 @@ def run_warehouse_star(spark: SparkSession, catalogue: DataFrame, log: DataFrame
     rows with non-null keys.  A second run appends again.
     """
     root = out_root.rstrip("/")
-    run_concurrently({
+    staged_tables = run_concurrently({
         "events": lambda: stage_refresh(stage_events(log), f"{root}/staging_events"),
         "songs": lambda: stage_refresh(stage_songs(catalogue), f"{root}/staging_songs"),
     })
-    events = unstage_events(spark.read.parquet(f"{root}/staging_events"))
-    staged = spark.read.parquet(f"{root}/staging_songs")
+    events = unstage_events(staged_tables["events"])
+    staged = staged_tables["songs"]
 
     plays = song_plays(events)
     play_rows = song_plays(events, dedupe=False)
@@ -264,17 +278,19 @@ def run_checked_star(
     ``mode`` is ``append`` or ``replace`` for the dimensions (anything else
     is an error, raised before any work).  Each table must exist and hold at
     least one row.  The report is written to ``<out_root>/quality_report``
-    and returned; with ``raise_on_fail`` a failed check raises afterwards.
+    (a versioned table) and returned; with ``raise_on_fail`` a failed check
+    raises afterwards.  Dimensions are versioned tables: ``replace`` commits
+    a new version, ``append`` adds to the current one.
     """
     if mode not in LOAD_MODES:
         raise ValueError(f"unknown load mode {mode!r}; use one of {LOAD_MODES}")
     root = out_root.rstrip("/")
-    run_concurrently({
+    staged_tables = run_concurrently({
         "events": lambda: stage_refresh(stage_events(log), f"{root}/staging_events"),
         "songs": lambda: stage_refresh(stage_songs(catalogue), f"{root}/staging_songs"),
     })
-    events = unstage_events(spark.read.parquet(f"{root}/staging_events"))
-    staged = spark.read.parquet(f"{root}/staging_songs")
+    events = unstage_events(staged_tables["events"])
+    staged = staged_tables["songs"]
     load_append(songplays_hashed(song_plays(events), staged), f"{root}/songplays")
     fact = spark.read.parquet(f"{root}/songplays")
     starts = fact.select("start_time").where(F.col("start_time").isNotNull()).distinct()
@@ -285,9 +301,11 @@ def run_checked_star(
         "time": lambda: load_dimension(time_rows(starts, "sunday0"), f"{root}/time", mode),
     })
 
-    report = union_reports([existence_and_rows(spark, t, f"{root}/{t}") for t in STAR_TABLES])
-    report.write.mode("overwrite").parquet(f"{root}/quality_report")
-    report = spark.read.parquet(f"{root}/quality_report")
+    paths = {t: f"{root}/{t}" if t == "songplays" else (VersionedTable(spark, f"{root}/{t}").current_path() or f"{root}/{t}")
+             for t in STAR_TABLES}
+    report = union_reports([existence_and_rows(spark, t, paths[t]) for t in STAR_TABLES])
+    load_replace(report, f"{root}/quality_report")
+    report = read_current(spark, f"{root}/quality_report")
     if raise_on_fail:
         raise_on_failure(report)
     return report

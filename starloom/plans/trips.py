@@ -45,6 +45,7 @@ from starloom.operators.relational import sequence_id, union_roles, unpivot_metr
 from starloom.schemas import TRIP_TEXT_COLUMNS
 from starloom.session import read_table
 from starloom.sources.files import weather_days
+from starloom.operators.loads import load_replace, read_current
 from starloom.sources.sinks import run_concurrently
 
 # Gender codes to short and long labels; 0 (unknown) and other codes have none.
@@ -383,8 +384,10 @@ def run_trip_warehouse(
     loaded_at: dt.datetime | None = None,
     raise_on_fail: bool = True,
 ) -> DataFrame:
-    """Clean trips and weather, build the fact and five dimensions, overwrite and check them.
+    """Clean trips and weather, build the fact and five dimensions, replace and check them.
 
+    Every table below ``out_root`` is versioned: a run commits a complete new
+    version of each, which readers (``read_current``) then see in full.
     Trips are typed once and staged as Parquet, so every table reads the
     typed copy instead of re-parsing text.  The weather input gate is
     evaluated and written (``weather_input_gate``) but does not stop the
@@ -396,10 +399,10 @@ def run_trip_warehouse(
     root = out_root.rstrip("/")
     loaded_at = loaded_at or load_time()
     run_concurrently({
-        "gate": lambda: weather_input_gate(responses).write.mode("overwrite").parquet(f"{root}/weather_input_gate"),
-        "clean": lambda: clean_trips(raw).write.mode("overwrite").parquet(f"{root}/clean_trips"),
+        "gate": lambda: load_replace(weather_input_gate(responses), f"{root}/weather_input_gate"),
+        "clean": lambda: load_replace(clean_trips(raw), f"{root}/clean_trips"),
     })
-    clean = spark.read.parquet(f"{root}/clean_trips")
+    clean = read_current(spark, f"{root}/clean_trips")
     tables = {
         "trip_f": trip_fact(clean, loaded_at),
         "bike_d": bike_dimension(clean, loaded_at),
@@ -408,23 +411,22 @@ def run_trip_warehouse(
         "weather_d": weather_dimension(responses, loaded_at),
         "gender_d": gender_dimension(clean, loaded_at),
     }
-    run_concurrently({
-        name: (lambda df=df, name=name: df.write.mode("overwrite").parquet(f"{root}/{name}"))
-        for name, df in tables.items()
+    paths = run_concurrently({
+        name: (lambda df=df, name=name: load_replace(df, f"{root}/{name}")) for name, df in tables.items()
     })
     report = union_reports([
-        existence_and_rows(spark, name, f"{root}/{name}", min_rows, [key])
+        existence_and_rows(spark, name, paths[name], min_rows, [key])
         for name, (key, min_rows) in TRIP_TABLES.items()
     ])
-    report.write.mode("overwrite").parquet(f"{root}/quality_report")
+    load_replace(report, f"{root}/quality_report")
     key_types = literal_report(spark, [
-        check_key_type(spark.read.parquet(f"{root}/{name}"), name, TRIP_TABLES[name][0], dtype)
+        check_key_type(spark.read.parquet(paths[name]), name, TRIP_TABLES[name][0], dtype)
         for name, dtype in TRIP_KEY_TYPES.items()
     ])
-    key_types.write.mode("overwrite").parquet(f"{root}/key_type_report")
-    report = spark.read.parquet(f"{root}/quality_report")
+    load_replace(key_types, f"{root}/key_type_report")
+    report = read_current(spark, f"{root}/quality_report")
     if raise_on_fail:
-        raise_on_failure(union_reports([report, spark.read.parquet(f"{root}/key_type_report")]))
+        raise_on_failure(union_reports([report, read_current(spark, f"{root}/key_type_report")]))
     return report
 
 

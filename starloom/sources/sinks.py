@@ -52,21 +52,38 @@ def sink_parquet_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> Non
 
 
 def sink_parquet_overwrite(tables: Mapping[str, DataFrame], root: str) -> dict[str, str]:
-    """Overwrite a named set of Parquet tables below ``root``; returns their paths."""
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = f"{root.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(paths[name])
-    return paths
-
-
-def reset_tables(spark: SparkSession, database: str, specs: Mapping[str, T.StructType], location: str | None = None) -> None:
-    """Create a database if needed, then drop and recreate empty Parquet tables."""
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
+    """Replace a named set of versioned Parquet tables below ``root``; returns their new paths.
+
+    Each table gets a new committed version; earlier versions stay in place
+    and readers take the newest (``starloom.operators.loads.read_current``).
+    """
+    from starloom.operators.loads import load_replace
+
+    return {name: load_replace(df, f"{root.rstrip('/')}/{name}") for name, df in tables.items()}
+
+
+def reset_tables(spark: SparkSession, database: str, specs: Mapping[str, T.StructType], location: str) -> dict[str, str]:
+    """Create a database if needed and point each named table at a new, empty Parquet folder.
+
+    Tables are external, each version in its own folder below
+    ``<location>/<table>``, so replacing a table's definition drops only
+    catalog metadata and never deletes data.  Returns the new folders.
+    """
+    from starloom.operators.loads import VersionedTable
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    folders = {}
     for name, schema in specs.items():
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        spark.createDataFrame([], schema).write.format("parquet").saveAsTable(f"`{database}`.`{name}`")
+        folder = VersionedTable(spark, f"{location.rstrip('/')}/{name}").commit(spark.createDataFrame([], schema))
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            kind = spark.catalog.getTable(f"{database}.{name}").tableType
+            if kind != "EXTERNAL":
+                raise ValueError(f"{database}.{name} is a {kind.lower()} table; dropping it would delete its data")
+            spark.sql(f"DROP TABLE `{database}`.`{name}`")
+        spark.sql(f"CREATE TABLE `{database}`.`{name}` ({columns}) USING parquet LOCATION '{folder}'")
+        folders[name] = folder
+    return folders
 
 
 def run_concurrently(actions: Mapping[str, Callable[[], object]], max_workers: int | None = None) -> dict[str, object]:

@@ -4,13 +4,16 @@ A file stream (``readStream.json``) tracks which files have been processed in
 its checkpoint, so each run with ``trigger(availableNow=True)`` takes only
 files it has not seen, and a run that stops part-way resumes from the last
 committed batch.  Each micro-batch is written idempotently: batch ``n``
-inserts only plays whose key is not in batches ``0 .. n-1`` and overwrites
-its own ``batch_id=n`` folder, so a replayed batch rewrites the same rows and
-adds nothing.
+inserts only plays whose key is not in batches ``0 .. n-1``, into a fresh
+attempt folder ``batch_id=n/attempt=<id>``.  A batch replayed after a
+restart finds its committed attempt and writes nothing; readers take one
+committed attempt per batch, so nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +22,7 @@ from starloom.functions.columns import epoch_millis_to_timestamp, user_id_from_t
 from starloom.operators.loads import insert_ignore
 from starloom.plans.listening import song_plays
 from starloom.schemas import LOG_FIELDS_WITH_FILE
+from starloom.session import list_children, path_exists
 
 PLAY_KEY = ["session_id", "item_in_session"]
 PLAY_TABLE_COLUMNS = [
@@ -42,22 +46,39 @@ def play_table_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def read_play_table(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The loaded plays (all committed batches), or None before the first batch."""
-    try:
-        return spark.read.parquet(table_path).select(*PLAY_TABLE_COLUMNS)
-    except Exception:
+def _committed_batches(spark: SparkSession, table_path: str) -> dict[int, str]:
+    """Batch id to the path of its first committed attempt."""
+    root = table_path.rstrip("/")
+    out = {}
+    for name in list_children(spark, root):
+        if not name.startswith("batch_id=") or not name[9:].isdigit():
+            continue
+        for attempt in list_children(spark, f"{root}/{name}"):
+            path = f"{root}/{name}/{attempt}"
+            if attempt.startswith("attempt=") and path_exists(spark, f"{path}/_SUCCESS"):
+                out[int(name[9:])] = path
+                break
+    return out
+
+
+def read_play_table(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame | None:
+    """The loaded plays (one committed attempt per batch), or None before the first batch.
+
+    With ``before`` only batches with a smaller id are read.
+    """
+    paths = [p for b, p in sorted(_committed_batches(spark, table_path).items()) if before is None or b < before]
+    if not paths:
         return None
+    return spark.read.parquet(*paths).select(*PLAY_TABLE_COLUMNS)
 
 
 def _batch_writer(spark: SparkSession, table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        try:
-            stored = spark.read.parquet(table_path).where(F.col("batch_id") < batch_id).select(*PLAY_TABLE_COLUMNS)
-        except Exception:
-            stored = None
+        if batch_id in _committed_batches(spark, table_path):
+            return
+        stored = read_play_table(spark, table_path, before=batch_id)
         new = insert_ignore(stored, play_table_rows(batch), PLAY_KEY, ["file_name", "start_time"])
-        new.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}")
+        new.write.mode("errorifexists").parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     return write
 

@@ -7,6 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators.loads import read_current
 from starloom.operators.quality import QualityCheckFailed
 from starloom.plans import listening as L
 from starloom.plans import lookups as K
@@ -71,9 +72,11 @@ def test_checked_star_modes_and_gate(spark, tables):
         S.run_checked_star(spark, cat, log, work_folder(spark, "checked_bad_mode"), mode="merge")
     root = work_folder(spark, "checked_replace")
     S.run_checked_star(spark, cat, log, root, mode="replace")
-    users = spark.read.parquet(f"{root}/users").count()
+    users = read_current(spark, f"{root}/users").count()
     S.run_checked_star(spark, cat, log, root, mode="replace")
-    assert spark.read.parquet(f"{root}/users").count() == users
+    assert read_current(spark, f"{root}/users").count() == users
+    S.run_checked_star(spark, cat, log, root, mode="append")
+    assert read_current(spark, f"{root}/users").count() == 2 * users
     no_plays = log.where(F.lit(False))
     with pytest.raises(QualityCheckFailed) as failed:
         S.run_checked_star(spark, cat, no_plays, work_folder(spark, "checked_empty"))
@@ -87,11 +90,11 @@ def test_trip_warehouse_reports_then_raises(spark, tables):
         T.run_trip_warehouse(spark, raw, weather, root)
     # Two readings of one day both survive, so the weather key is not unique.
     assert {(r["table_name"], r["check_name"]) for r in failed.value.failures} == {("weather_d", "unique_key")}
-    stamps = {spark.read.parquet(f"{root}/{t}").select("insert_ts").distinct().first()[0] for t in T.TRIP_TABLES}
+    stamps = {read_current(spark, f"{root}/{t}").select("insert_ts").distinct().first()[0] for t in T.TRIP_TABLES}
     assert len(stamps) == 1
-    fact = spark.read.parquet(f"{root}/trip_f")
+    fact = read_current(spark, f"{root}/trip_f")
     assert fact.count() == raw.count()
-    gate = {r["check_name"]: r["passed"] for r in spark.read.parquet(f"{root}/weather_input_gate").collect()}
+    gate = {r["check_name"]: r["passed"] for r in read_current(spark, f"{root}/weather_input_gate").collect()}
     assert gate["day_count"] is False
 
 

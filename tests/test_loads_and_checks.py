@@ -12,6 +12,8 @@ from starloom.operators.loads import (
     keyed_table,
     load_append,
     load_dimension,
+    load_replace,
+    read_current,
     upsert_last_wins,
 )
 
@@ -48,9 +50,13 @@ def test_load_dimension_modes(spark, tmp_path):
     df = spark.createDataFrame([(1,)], "x int")
     load_dimension(df, path, "append")
     load_dimension(df, path, "append")
-    assert spark.read.parquet(path).count() == 2
+    assert read_current(spark, path).count() == 2
     load_dimension(df, path, "replace")
-    assert spark.read.parquet(path).count() == 1
+    assert read_current(spark, path).count() == 1
+    # Replacing reads the current version and writes the next one beside it.
+    load_replace(read_current(spark, path).union(df), path)
+    assert read_current(spark, path).count() == 2
+    assert VersionedTable(spark, path).versions() == [1, 2, 3]
     with pytest.raises(ValueError):
         load_dimension(df, path, "upsert")
 

@@ -130,8 +130,13 @@ def test_overwrite_sink_and_views(spark, tmp_path):
 
 def test_reset_tables_creates_empty_typed_tables(spark, tmp_path):
     schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
-    K.reset_tables(spark, "starloom_test", {"t": schema}, location=str(tmp_path / "db"))
+    first = K.reset_tables(spark, "starloom_test", {"t": schema}, location=str(tmp_path / "db"))
     spark.createDataFrame([(1, "a")], schema).write.insertInto("starloom_test.t")
     K.reset_tables(spark, "starloom_test", {"t": schema}, location=str(tmp_path / "db"))
     assert spark.table("starloom_test.t").count() == 0
     assert spark.table("starloom_test.t").schema == schema
+    # The earlier folder, with its row, is left in place.
+    assert spark.read.parquet(first["t"]).count() == 1
+    spark.sql("CREATE TABLE starloom_test.managed (k bigint) USING parquet")
+    with pytest.raises(ValueError):
+        K.reset_tables(spark, "starloom_test", {"managed": schema}, location=str(tmp_path / "db"))
