@@ -29,6 +29,7 @@ from starloom.plans import stars as S
 from starloom.plans import trips as T
 from starloom.session import work_folder
 from starloom.sources.files import weather_days
+from starloom.sources.sinks import sink_parquet_partitioned
 
 # Example lookup parameters.
 LOOKUP_SESSION_ID = 500003
@@ -152,7 +153,7 @@ def lake_time_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lake time table, written partitioned by year and month and read back."""
     time = L.time_dimension(L.song_plays(L.read_log(spark, tables_dir), dedupe=False), "seconds", "name")
     path = f"{work_folder(spark, 'lake_time')}/time"
-    time.repartition("year", "month").write.mode("errorifexists").partitionBy("year", "month").parquet(path)
+    sink_parquet_partitioned(time, path, ["year", "month"], within=["start_time"])
     return spark.read.parquet(path).select(*L.TIME_COLUMNS)
 
 

@@ -234,17 +234,21 @@ def run_lake_star(spark: SparkSession, catalogue: DataFrame, log: DataFrame, out
     fact = songplays_numbered(match_exact(song_plays(log), catalogue), "seconds", ["start_time"])
     fact = fact.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
 
-    def write(df: DataFrame, name: str, by: tuple = (), parts: int | None = None) -> None:
-        out = (df.repartition(parts, *by) if parts else df.repartition(*by)) if by else df
-        writer = out.write.mode("errorifexists")
+    def by_month(df: DataFrame) -> DataFrame:
+        # Range bounds over (year, month, start time): a month is split over
+        # several tasks, each writing one time-ordered file per month it covers.
+        return df.repartitionByRange("year", "month", "start_time").sortWithinPartitions("start_time")
+
+    def write(df: DataFrame, name: str, by: tuple = ()) -> None:
+        writer = df.write.mode("errorifexists")
         (writer.partitionBy(*by) if by else writer).parquet(f"{root}/{name}")
 
     run_concurrently({
-        "songs": lambda: write(songs, "songs", ("year", "artist_id"), writers),
+        "songs": lambda: write(songs.repartition(writers, "year", "artist_id"), "songs", ("year", "artist_id")),
         "artists": lambda: write(artists_one_per_key(catalogue), "artists"),
         "users": lambda: write(users_one_per_key(play_rows), "users"),
-        "time": lambda: write(time, "time", ("year", "month")),
-        "songplays": lambda: write(fact, "songplays", ("year", "month")),
+        "time": lambda: write(by_month(time), "time", ("year", "month")),
+        "songplays": lambda: write(by_month(fact), "songplays", ("year", "month")),
     })
     return {t: f"{root}/{t}" for t in STAR_TABLES}
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Options that make a CSV round trip lossless for text with commas, quotes,
@@ -38,13 +39,24 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_READ, mode="FAILFAST").csv(path)
 
 
-def sink_parquet_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
+def sink_parquet_partitioned(
+    df: DataFrame, path: str, by: Sequence[str], within: Sequence[str] = (), spread: int = 16
+) -> None:
     """Write Parquet partitioned by ``by``; fails if ``path`` exists.
 
-    Rows are clustered by the partition columns first so each task writes few
-    folders and each folder gets few, large files.
+    Rows are clustered so each task writes few folders, without sending a
+    whole partition value to one task: with ``within`` (columns that order
+    rows inside a partition, such as a time) rows are range-partitioned on
+    ``by`` plus ``within`` and sorted, so a large value spans several tasks
+    and files stay ordered; otherwise each value is hashed into up to
+    ``spread`` groups.
     """
-    out = df.repartition(*by) if by else df
+    if by and within:
+        out = df.repartitionByRange(*by, *within).sortWithinPartitions(*within)
+    elif by:
+        out = df.repartition(*by, F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread)))
+    else:
+        out = df
     writer = out.write.mode("errorifexists")
     if by:
         writer = writer.partitionBy(*by)
