@@ -130,22 +130,27 @@ def play_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def users_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users dimension: each numeric user id with the attributes of its latest play."""
     return L.users_latest(L.song_plays(L.read_log(spark, tables_dir), dedupe=False))
 
 
 def users_one_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users dimension keyed by the raw user id text, from each id's latest play."""
     return L.users_one_per_key(L.song_plays(L.read_log(spark, tables_dir), dedupe=False))
 
 
 def users_distinct_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users dimension as distinct user rows; a user who changed level keeps both rows."""
     return L.users_distinct_levels(L.song_plays(L.read_log(spark, tables_dir), dedupe=False))
 
 
 def play_time_millis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time dimension at millisecond precision, weekday counted from Monday = 0."""
     return L.time_dimension(L.song_plays(L.read_log(spark, tables_dir), dedupe=False), "millis", "monday0")
 
 
 def play_time_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time dimension at whole seconds, weekday counted from Sunday = 0."""
     return L.time_dimension(L.song_plays(L.read_log(spark, tables_dir), dedupe=False), "seconds", "sunday0", drop_null=True)
 
 
@@ -158,55 +163,67 @@ def lake_time_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def songs_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Songs dimension: each song id from its last written catalogue record."""
     return L.songs_latest(L.read_catalogue(spark, tables_dir))
 
 
 def songs_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Songs dimension as distinct catalogue rows with a song id."""
     return L.songs_distinct(L.read_catalogue(spark, tables_dir))
 
 
 def songs_with_artist_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct catalogue songs with their artist's name."""
     return L.songs_with_artist_names(L.read_catalogue(spark, tables_dir))
 
 
 def artists_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artists dimension: each artist from its last written catalogue record."""
     return L.artists_latest(L.read_catalogue(spark, tables_dir))
 
 
 def artists_one_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artists dimension: each artist from its record with the greatest song id."""
     return L.artists_one_per_key(L.read_catalogue(spark, tables_dir))
 
 
 def artists_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artists dimension as distinct catalogue artist rows with an artist id."""
     return L.artists_distinct(L.read_catalogue(spark, tables_dir))
 
 
 def match_first_rounded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each play's song and artist by title, artist name and whole-second duration; at most one match."""
     cat, log = _inputs(spark, tables_dir)
     return L.match_result(L.match_first(L.song_plays(log), cat))
 
 
 def match_rounded_cents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays joined to every catalogue song matching on title, artist name and duration to the cent."""
     cat, log = _inputs(spark, tables_dir)
     return L.match_result(L.match_rounded(L.song_plays(log), L.staged_song_candidates(cat), 2))
 
 
 def match_exact_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays joined to every catalogue song matching on title, artist name and exact duration."""
     cat, log = _inputs(spark, tables_dir)
     return L.match_result(L.match_exact(L.song_plays(log), cat))
 
 
 def match_whole_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays joined to every catalogue song matching on title, artist name and truncated duration."""
     cat, log = _inputs(spark, tables_dir)
     return L.match_result(L.match_whole_seconds(L.song_plays(log), L.staged_song_candidates(cat)))
 
 
 def songplays_hashed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Songplays keyed by the MD5 of session and start second, matched on truncated durations."""
     cat, log = _inputs(spark, tables_dir)
     return S.songplays_hashed(L.song_plays(log), S.stage_songs(cat))
 
 
 def songplay_key_uniqueness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the hashed songplay key is unique (plays in one session and second share it)."""
     return table_report(songplays_hashed(spark, tables_dir), "songplays", [unique_key(["songplay_id"])])
 
 
@@ -287,15 +304,18 @@ def staging_text_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------- lookups ---
 
 def keyed_play_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the CSV extract and the three keyed lookup tables the job writes."""
     return K.run_keyed_tables(spark, K.read_event_lines(spark, tables_dir), work_folder(spark, "keyed_tables"))
 
 
 def event_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV event lines parsed into typed events, headers and malformed lines left out."""
     rows, _ = K.scan_event_lines(K.read_event_lines(spark, tables_dir))
     return rows
 
 
 def event_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eleven extract columns of CSV events that name an artist."""
     return K.event_extract(event_csv_scan(spark, tables_dir))
 
 
@@ -304,30 +324,37 @@ def _extract_with_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def plays_by_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup table: song at each (session, position), the last line of a key winning."""
     return K.plays_by_session(_extract_with_lineage(spark, tables_dir))
 
 
 def plays_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup table: a user's plays within a session, clustered by position."""
     return K.plays_by_user(_extract_with_lineage(spark, tables_dir))
 
 
 def users_by_song(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup table: the users who played each song, one row per song and user."""
     return K.users_by_song(_extract_with_lineage(spark, tables_dir))
 
 
 def song_at_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The artist, song and length at an example session and position."""
     return K.song_at_position(plays_by_session(spark, tables_dir), LOOKUP_SESSION_ID, LOOKUP_ITEM_IN_SESSION)
 
 
 def session_playlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An example user's songs in one session, in play order."""
     return K.session_playlist(plays_by_user(spark, tables_dir), LOOKUP_SESSION_ID, LOOKUP_USER_ID)
 
 
 def song_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The users who played an example song."""
     return K.song_listeners(users_by_song(spark, tables_dir), LOOKUP_SONG_NAME)
 
 
 def extract_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event extract written as CSV with a header and read back."""
     path = f"{work_folder(spark, 'extract_csv')}/extract"
     return K.export_extract_csv(spark, K.read_event_lines(spark, tables_dir), path)
 
@@ -339,26 +366,32 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips typed once from their text, implausible birth years nulled, no row dropped."""
     return _clean(spark, tables_dir)
 
 
 def trip_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trip fact with a gap-free key in start-time order and start and stop dates."""
     return T.trip_fact(_clean(spark, tables_dir), T.load_time())
 
 
 def daily_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per start date."""
     return T.daily_trip_counts(_clean(spark, tables_dir))
 
 
 def trips_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rounded average, minimum and maximum daily trips per weekday, busiest first."""
     return T.trips_by_weekday(_clean(spark, tables_dir))
 
 
 def trips_by_freezing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rounded average daily trips on freezing days and on other days."""
     return T.trips_by_freezing(_clean(spark, tables_dir), T.read_weather(spark, tables_dir))
 
 
 def popular_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most travelled station-to-station routes."""
     return T.popular_routes(_clean(spark, tables_dir))
 
 
@@ -368,50 +401,62 @@ def station_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations from both trip ends, keeping the greatest name per id."""
     return T.station_dimension(_clean(spark, tables_dir), T.load_time())
 
 
 def bike_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes with their last stop time and trip count."""
     return T.bike_dimension(_clean(spark, tables_dir), T.load_time())
 
 
 def gender_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gender codes present in the trips with their labels."""
     return T.gender_dimension(_clean(spark, tables_dir), T.load_time())
 
 
 def calendar_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates seen in weather, trip starts and trip stops, with calendar parts."""
     return T.calendar_dimension(_clean(spark, tables_dir), T.read_weather(spark, tables_dir), T.load_time())
 
 
 def weather_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct typed daily weather readings."""
     return T.weather_dimension(T.read_weather(spark, tables_dir), T.load_time())
 
 
 def weather_series_unnest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather responses unnested to one row per day."""
     return weather_days(T.read_weather(spark, tables_dir))
 
 
 def weather_input_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw weather checks: missing values per series and the number of distinct days."""
     return T.weather_input_gate(T.read_weather(spark, tables_dir))
 
 
 def trip_cleaning_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip rows before and after cleaning, with implausible and missing birth years."""
     return T.trip_cleaning_counts(T.read_trip_raw(spark, tables_dir))
 
 
 def trip_missing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values (null, empty or 'NaN' text) per raw trip column."""
     return T.trip_missing_values(T.read_trip_raw(spark, tables_dir))
 
 
 def trip_duration_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, minimum and maximum of duration and birth year."""
     return T.trip_duration_profile(_clean(spark, tables_dir))
 
 
 def trip_duration_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact interpolated quartiles of duration and birth year."""
     return T.trip_duration_quartiles(_clean(spark, tables_dir))
 
 
 def approx_trip_duration_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartile estimates of duration and birth year from one scan."""
     return T.approx_trip_duration_quartiles(_clean(spark, tables_dir))
 
 
