@@ -100,3 +100,12 @@ def test_approx_daily_listeners_within_five_percent(spark, tables):
     for r in got:
         assert r["plays"] == plays[r["day"]]
         assert abs(r["approx_listeners"] - exact[r["day"]]) <= 0.05 * exact[r["day"]]
+
+
+def test_command_line_lists_every_question(capsys):
+    from starloom.__main__ import available, main
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.splitlines()
+    assert len(listed) == len(available()) >= 60
+    assert any(line.startswith("trips_by_freezing: ") for line in listed)
