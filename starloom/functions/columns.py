@@ -99,18 +99,17 @@ def number_text(c: ColumnOrName) -> Column:
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
-def birth_year(c: ColumnOrName, lowest: int = 1916) -> Column:
-    """Birth-year text ('1985' or '1985.0') to int, nulling values under ``lowest``."""
-    year = number_text(c).try_cast("int")
-    return F.when(year >= lowest, year)
-
-
 def null_below(c: ColumnOrName, bound) -> Column:
     """Keep the value when it is at least ``bound``; otherwise null (the row stays)."""
     c = col(c)
     return F.when(c >= bound, c)
 
 
+def birth_year(c: ColumnOrName, lowest: int = 1916) -> Column:
+    """Birth-year text ('1985' or '1985.0') to int, nulling values under ``lowest``."""
+    return null_below(number_text(c).try_cast("int"), lowest)
+
+
 def is_missing_text(c: ColumnOrName) -> Column:
     """True for null, the empty string or the literal text 'NaN'."""
     c = col(c)

@@ -109,3 +109,18 @@ def test_command_line_lists_every_question(capsys):
     listed = capsys.readouterr().out.splitlines()
     assert len(listed) == len(available()) >= 60
     assert any(line.startswith("trips_by_freezing: ") for line in listed)
+
+
+def test_sorting_distinct_and_json_glob(spark, tmp_path):
+    from starloom.operators.relational import distinct_rows, sort_rows
+    from starloom.sources.files import scan_json_glob
+
+    df = spark.createDataFrame([(2, "b"), (1, "a"), (2, "b"), (None, "c")], "n int, s string")
+    assert [tuple(r) for r in sort_rows(distinct_rows(df), [F.col("n").desc_nulls_last()]).collect()] == [
+        (2, "b"), (1, "a"), (None, "c")
+    ]
+    assert distinct_rows(df, ["s"]).count() == 3
+    for d in ("x/1", "y/2"):
+        (tmp_path / d).mkdir(parents=True)
+        (tmp_path / d / "r.json").write_text('{"k": 1, "v": "q"}\n')
+    assert scan_json_glob(spark, str(tmp_path / "*" / "*" / "*.json")).count() == 2
