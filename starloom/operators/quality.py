@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from starloom.functions.columns import is_missing_number, is_missing_text, octet_length_over
+from starloom.session import path_exists
 
 REPORT_SCHEMA = "table_name string, check_name string, observed bigint, expected bigint, passed boolean"
 
@@ -205,11 +206,10 @@ def rank_quartiles(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def check_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
     """Return the table at ``path`` if it is readable, else None (a catalog name also works)."""
-    try:
-        if spark.catalog.tableExists(path):
-            return spark.table(path)
-    except Exception:
-        pass
+    if "/" not in path and ":" not in path:
+        return spark.table(path) if spark.catalog.tableExists(path) else None
+    if not path_exists(spark, path):
+        return None
     try:
         return spark.read.format(fmt).load(path)
     except AnalysisException:

@@ -99,11 +99,10 @@ def stage_refresh(df: DataFrame, root: str) -> DataFrame:
 # ------------------------------------------------------------------ merge ---
 
 def _next_id(spark: SparkSession, path: str, id_col: str) -> int:
-    try:
-        stored = spark.read.parquet(path)
-    except Exception:
+    """One more than the largest stored id (a single aggregate value), or 1 for a new table."""
+    if not path_exists(spark, path):
         return 1
-    top = stored.agg(F.max(id_col)).first()[0]
+    top = spark.read.parquet(path).agg(F.max(id_col)).first()[0]
     return 1 if top is None else int(top) + 1
 
 
@@ -169,10 +168,7 @@ def run_upsert_star(spark: SparkSession, catalogue: DataFrame, log: DataFrame, o
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 # -------------------------------------------------------------- warehouse ---

@@ -43,7 +43,7 @@ from starloom.operators.quality import (
 )
 from starloom.operators.relational import sequence_id, union_roles, unpivot_metrics
 from starloom.schemas import TRIP_TEXT_COLUMNS
-from starloom.session import read_table
+from starloom.session import path_exists, read_table
 from starloom.sources.files import weather_days
 from starloom.operators.loads import load_replace, read_current
 from starloom.sources.sinks import run_concurrently
@@ -444,12 +444,11 @@ def append_trip_archives(spark: SparkSession, raw: DataFrame, fact_path: str, lo
     one at a time in name order.  Archives already in the fact are skipped.
     """
     loaded_at = loaded_at or load_time()
-    try:
+    seen, top = set(), None
+    if path_exists(spark, fact_path):
         stored = spark.read.parquet(fact_path)
         seen = {r[0] for r in stored.select("source_file").distinct().collect()}
         top = stored.agg(F.max("trip_id")).first()[0]
-    except Exception:
-        seen, top = set(), None
     new = [a for a in archive_names(raw) if a not in seen]
     if not new:
         return []
