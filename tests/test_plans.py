@@ -54,3 +54,12 @@ def test_lookups_on_stored_tables_push_key_filters(spark, tables):
         plan = df._jdf.queryExecution().executedPlan().toString()
         pushed = plan[plan.index("PushedFilters"):]
         assert all(f in pushed for f in filters)
+
+
+@pytest.mark.parametrize("query", [q.station_dimension, q.bike_dimension, q.users_latest, q.songs_latest,
+                                   q.plays_by_session, q.station_flow, q.popular_routes, q.daily_trip_counts],
+                         ids=lambda f: f.__name__)
+def test_hot_keys_are_combined_before_the_shuffle(spark, tables, query):
+    plan = query(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan[plan.rindex("Exchange hashpartitioning"):]
+    assert "partial_" in before_shuffle
