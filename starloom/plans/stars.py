@@ -354,3 +354,50 @@ FROM counts
 UNION ALL
 SELECT table_name, 'min_rows', CAST(n AS BIGINT), CAST(1 AS BIGINT), n >= 1 FROM counts
 """
+
+# Songplay rows of the merge, warehouse and lake loads without their open key.
+
+UPSERT_SONGPLAYS_ROWS_SQL = """
+WITH plays AS (SELECT DISTINCT * FROM listen_log WHERE page = 'NextSong'),
+names AS (
+  SELECT artist_id, artist_name AS name FROM song_catalogue
+  QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY file_name DESC, line_no DESC) = 1),
+songs AS (
+  SELECT song_id, title, artist_id, duration FROM song_catalogue
+  QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY file_name DESC, line_no DESC) = 1),
+cands AS (
+  SELECT s.title, n.name, round(CAST(s.duration AS DECIMAL(38,10)), 0) AS d, s.song_id, s.artist_id
+  FROM songs s JOIN names n ON s.artist_id = n.artist_id
+  QUALIFY row_number() OVER (PARTITION BY s.title, n.name, d ORDER BY s.song_id, s.artist_id) = 1)
+SELECT epoch_ms(p.ts) AS start_time, TRY_CAST(p.userId AS BIGINT) AS user_id, p.level, c.song_id, c.artist_id,
+       p.sessionId AS session_id, p.location, p.userAgent AS user_agent
+FROM plays p LEFT JOIN cands c
+  ON p.song = c.title AND p.artist = c.name AND round(CAST(p.length AS DECIMAL(38,10)), 0) = c.d
+"""
+
+WAREHOUSE_SONGPLAYS_ROWS_SQL = """
+WITH plays AS (SELECT DISTINCT * FROM listen_log WHERE page = 'NextSong'),
+staged AS (
+  SELECT DISTINCT num_songs, artist_id, artist_name, artist_latitude, artist_longitude, artist_location,
+         song_id, title, duration, year FROM song_catalogue)
+SELECT epoch_ms(p.ts - ((p.ts % 1000) + 1000) % 1000) AS start_time, TRY_CAST(p.userId AS BIGINT) AS user_id,
+       p.level, s.song_id, s.artist_id, p.sessionId AS session_id, p.location, p.userAgent AS user_agent
+FROM plays p LEFT JOIN staged s
+  ON p.song = s.title AND p.artist = s.artist_name
+ AND round(CAST(p.length AS DECIMAL(38,10)), 2) = round(CAST(s.duration AS DECIMAL(38,10)), 2)
+"""
+
+LAKE_SONGPLAYS_ROWS_SQL = """
+WITH plays AS (SELECT DISTINCT * FROM listen_log WHERE page = 'NextSong'),
+names AS (
+  SELECT artist_id, artist_name AS name FROM song_catalogue
+  QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY song_id DESC, file_name DESC, line_no DESC) = 1),
+cands AS (
+  SELECT DISTINCT s.title, n.name, s.duration, s.song_id, s.artist_id
+  FROM (SELECT DISTINCT song_id, title, artist_id, duration FROM song_catalogue) s
+  JOIN names n ON s.artist_id = n.artist_id)
+SELECT epoch_ms(p.ts - ((p.ts % 1000) + 1000) % 1000) AS start_time, TRY_CAST(p.userId AS BIGINT) AS user_id,
+       p.level, c.song_id, c.artist_id, p.sessionId AS session_id, p.location, p.userAgent AS user_agent,
+       CAST(year(epoch_ms(p.ts)) AS INTEGER) AS year, CAST(month(epoch_ms(p.ts)) AS INTEGER) AS month
+FROM plays p LEFT JOIN cands c ON p.song = c.title AND p.artist = c.name AND p.length = c.duration
+"""

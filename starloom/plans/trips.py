@@ -616,3 +616,62 @@ SELECT station_id, day, CAST(sum(departures) AS BIGINT) AS departures, CAST(sum(
        CAST(sum(arrivals) - sum(departures) AS BIGINT) AS net_inflow
 FROM ends WHERE station_id IS NOT NULL AND day IS NOT NULL GROUP BY 1, 2
 """
+
+# Rows of the results that carry an open key or a load time, without that column.
+
+TRIP_FACT_ROWS_SQL = f"""
+SELECT start_ts, CAST(start_ts AS DATE) AS start_dt, stop_ts, CAST(stop_ts AS DATE) AS stop_dt,
+       trip_duration_in_seconds, start_station_id, end_station_id, bike_id, user_type, user_birth_year, gender_id
+FROM ({CLEAN_TRIPS_SQL})
+"""
+
+MONTHLY_TRIP_REFRESH_ROWS_SQL = f"""
+SELECT source_file, start_ts, CAST(start_ts AS DATE) AS start_dt, stop_ts, CAST(stop_ts AS DATE) AS stop_dt,
+       trip_duration_in_seconds, start_station_id, end_station_id, bike_id, user_type, user_birth_year, gender_id
+FROM ({CLEAN_TRIPS_SQL})
+"""
+
+STATION_DIMENSION_ROWS_SQL = f"""
+WITH c AS ({CLEAN_TRIPS_SQL}),
+ends AS (
+  SELECT start_station_id AS station_id, start_station_name AS station_name,
+         round(CAST(start_station_latitude AS FLOAT), 6) AS station_lat,
+         round(CAST(start_station_longitude AS FLOAT), 6) AS station_long FROM c
+  UNION ALL
+  SELECT end_station_id, end_station_name, round(CAST(end_station_latitude AS FLOAT), 6),
+         round(CAST(end_station_longitude AS FLOAT), 6) FROM c)
+SELECT station_id, station_name, CAST(station_lat AS FLOAT) AS station_lat, CAST(station_long AS FLOAT) AS station_long
+FROM ends WHERE station_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY station_name DESC NULLS LAST,
+                           station_lat DESC NULLS LAST, station_long DESC NULLS LAST) = 1
+"""
+
+BIKE_DIMENSION_ROWS_SQL = f"""
+SELECT bike_id, max(stop_ts) AS bike_trip_last_ts, CAST(count(*) AS INTEGER) AS bike_trip_cnt
+FROM ({CLEAN_TRIPS_SQL}) GROUP BY bike_id
+"""
+
+GENDER_DIMENSION_ROWS_SQL = f"""
+SELECT gender_id,
+       CASE gender_id WHEN 1 THEN 'm' WHEN 2 THEN 'f' END AS gender_name_short,
+       CASE gender_id WHEN 1 THEN 'male' WHEN 2 THEN 'female' END AS gender_name_long
+FROM (SELECT DISTINCT gender_id FROM ({CLEAN_TRIPS_SQL}))
+"""
+
+CALENDAR_DIMENSION_ROWS_SQL = f"""
+WITH c AS ({CLEAN_TRIPS_SQL}),
+d AS (
+  SELECT CAST(start_ts AS DATE) AS cal_dt FROM c UNION SELECT CAST(stop_ts AS DATE) FROM c
+  UNION SELECT cal_dt FROM ({WEATHER_SERIES_UNNEST_SQL}))
+SELECT cal_dt, CAST(year(cal_dt) AS INTEGER) AS cal_year, CAST(quarter(cal_dt) AS INTEGER) AS cal_quarter,
+       CAST(month(cal_dt) AS INTEGER) AS cal_month, CAST(day(cal_dt) AS INTEGER) AS cal_day,
+       CAST(dayofweek(cal_dt) + 1 AS INTEGER) AS cal_day_of_week
+FROM d WHERE cal_dt IS NOT NULL
+"""
+
+WEATHER_DIMENSION_ROWS_SQL = f"""
+SELECT DISTINCT cal_dt, CAST(precipitation_hours AS FLOAT) AS precipitation_hours,
+       CAST(precipitation_sum AS FLOAT) AS precipitation_sum_in_mm,
+       CAST(temperature_2m_max AS FLOAT) AS temperature_max_in_celsius
+FROM ({WEATHER_SERIES_UNNEST_SQL})
+"""
