@@ -22,6 +22,12 @@ from starloom.sources.files import parse_csv_lines
 from starloom.sources.sinks import read_csv, sink_csv
 
 LINE_ORDER = ["file_name", "line_no"]
+
+# Example lookup parameters: a session and position, a session and user, a song title.
+EXAMPLE_SESSION_ID = 500003
+EXAMPLE_ITEM_IN_SESSION = 0
+EXAMPLE_USER_ID = 42
+EXAMPLE_SONG_NAME = "Wild Drift Ocean"
 EXTRACT_SCHEMA = T.StructType([EVENT_CSV_FIELDS[c] for c in EXTRACT_COLUMNS])
 
 
@@ -201,16 +207,17 @@ QUALIFY row_number() OVER (PARTITION BY song_name, user_id ORDER BY file_name DE
 
 SONG_AT_POSITION_SQL = f"""
 SELECT artist_name, song_name, song_length FROM ({PLAYS_BY_SESSION_SQL})
-WHERE session_id = 500003 AND item_in_session = 0
+WHERE session_id = {EXAMPLE_SESSION_ID} AND item_in_session = {EXAMPLE_ITEM_IN_SESSION}
 """
 
 SESSION_PLAYLIST_SQL = f"""
 SELECT item_in_session, artist_name, song_name, user_first_name, user_last_name FROM ({PLAYS_BY_USER_SQL})
-WHERE session_id = 500003 AND user_id = 42 ORDER BY item_in_session
+WHERE session_id = {EXAMPLE_SESSION_ID} AND user_id = {EXAMPLE_USER_ID} ORDER BY item_in_session
 """
 
 SONG_LISTENERS_SQL = f"""
-SELECT user_id, user_first_name, user_last_name FROM ({USERS_BY_SONG_SQL}) WHERE song_name = 'Wild Drift Ocean'
+SELECT user_id, user_first_name, user_last_name FROM ({USERS_BY_SONG_SQL})
+WHERE song_name = '{EXAMPLE_SONG_NAME.replace("'", "''")}'
 """
 
 KEYED_PLAY_LOOKUPS_SQL = f"""

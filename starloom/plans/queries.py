@@ -31,12 +31,6 @@ from starloom.session import work_folder
 from starloom.sources.files import weather_days
 from starloom.sources.sinks import sink_parquet_partitioned
 
-# Example lookup parameters.
-LOOKUP_SESSION_ID = 500003
-LOOKUP_ITEM_IN_SESSION = 0
-LOOKUP_USER_ID = 42
-LOOKUP_SONG_NAME = "Wild Drift Ocean"
-
 # Loads split by log file date: the first load holds June 2024.
 FIRST_LOAD_START = "2024-06-01"
 FIRST_LOAD_END = "2024-06-30"
@@ -340,17 +334,17 @@ def users_by_song(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def song_at_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The artist, song and length at an example session and position."""
-    return K.song_at_position(plays_by_session(spark, tables_dir), LOOKUP_SESSION_ID, LOOKUP_ITEM_IN_SESSION)
+    return K.song_at_position(plays_by_session(spark, tables_dir), K.EXAMPLE_SESSION_ID, K.EXAMPLE_ITEM_IN_SESSION)
 
 
 def session_playlist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An example user's songs in one session, in play order."""
-    return K.session_playlist(plays_by_user(spark, tables_dir), LOOKUP_SESSION_ID, LOOKUP_USER_ID)
+    return K.session_playlist(plays_by_user(spark, tables_dir), K.EXAMPLE_SESSION_ID, K.EXAMPLE_USER_ID)
 
 
 def song_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The users who played an example song."""
-    return K.song_listeners(users_by_song(spark, tables_dir), LOOKUP_SONG_NAME)
+    return K.song_listeners(users_by_song(spark, tables_dir), K.EXAMPLE_SONG_NAME)
 
 
 def extract_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
