@@ -267,7 +267,8 @@ def plays_insert_ignore(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = ["session_id", "item_in_session"]
 
     def rows(events: DataFrame) -> DataFrame:
-        return L.song_plays(events).select(
+        # Insert-ignore keeps one row per key, which also drops exact repeats.
+        return L.song_plays(events, dedupe=False).select(
             F.col("sessionId").alias("session_id"),
             F.col("itemInSession").alias("item_in_session"),
             epoch_millis_to_timestamp("ts").alias("start_time"),

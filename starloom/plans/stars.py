@@ -130,15 +130,16 @@ def run_upsert_star(spark: SparkSession, catalogue: DataFrame, log: DataFrame, o
         ),
     })
 
+    # Plays are kept once per natural key below, which also removes exact
+    # repeats, so no whole-row distinct (and its shuffle) is needed first.
     play_rows = song_plays(log, dedupe=False)
-    plays = song_plays(log)
     time_path = f"{root}/time"
     stored_time = _read_or_none(spark, time_path)
     new_times = insert_ignore(stored_time, time_dimension(play_rows, "millis", "monday0"), ["start_time"], [])
     load_append(new_times, time_path)
 
     matched = match_first_against(
-        plays, songs.read().select("song_id", "title", "artist_id", "duration"), artists.read().select("artist_id", "name")
+        play_rows, songs.read().select("song_id", "title", "artist_id", "duration"), artists.read().select("artist_id", "name")
     )
     rows = matched.select(
         start_time("millis").alias("start_time"),

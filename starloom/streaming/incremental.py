@@ -31,8 +31,8 @@ PLAY_TABLE_COLUMNS = [
 
 
 def play_table_rows(events: DataFrame) -> DataFrame:
-    """Typed play rows (one per distinct play event) as the incremental table stores them."""
-    plays = song_plays(events)
+    """Typed play rows as the incremental table stores them (kept once per key on insert)."""
+    plays = song_plays(events, dedupe=False)
     return plays.select(
         F.col("sessionId").alias("session_id"),
         F.col("itemInSession").alias("item_in_session"),
