@@ -260,6 +260,48 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, on: Mapping[str, str]
     return table_report(orphans, table_name, [Metric(name, F.count(F.lit(1)), 0, "=")])
 
 
+@dataclass(frozen=True)
+class TableChecks:
+    """Checks declared for one stored table.
+
+    ``path`` is the table's folder (or catalog name); ``min_rows`` the
+    least row count; ``key`` columns that must be unique; ``key_type`` the
+    expected Spark type of a one-column key; ``not_null`` and
+    ``max_bytes`` column limits.
+    """
+
+    path: str
+    min_rows: int = 1
+    key: Sequence[str] = ()
+    key_type: str | None = None
+    not_null: Sequence[str] = ()
+    max_bytes: Mapping[str, int] | None = None
+
+
+def check_suite(spark: SparkSession, tables: Mapping[str, TableChecks]) -> DataFrame:
+    """One report over many tables: each table's checks run in one aggregate pass.
+
+    A table that cannot be read reports ``exists`` = 0 and fails its other
+    checks without reading anything.  The key type is read from the schema.
+    """
+    reports = []
+    for name, spec in tables.items():
+        df = check_exists(spark, spec.path)
+        if df is None:
+            rows = [(name, "exists", 0, 1, False), (name, "min_rows", 0, spec.min_rows, spec.min_rows <= 0)]
+            reports.append(literal_report(spark, rows))
+            continue
+        metrics = [Metric("exists", F.lit(1), 1, ">="), row_count(spec.min_rows)]
+        if spec.key:
+            metrics.append(unique_key(spec.key))
+        metrics += [not_null(c) for c in spec.not_null]
+        metrics += [max_length(c, n) for c, n in (spec.max_bytes or {}).items()]
+        reports.append(table_report(df, name, metrics))
+        if spec.key_type and len(spec.key) == 1:
+            reports.append(literal_report(spark, [check_key_type(df, name, spec.key[0], spec.key_type)]))
+    return union_reports(reports)
+
+
 def union_reports(reports: Sequence[DataFrame]) -> DataFrame:
     out = reports[0]
     for r in reports[1:]:

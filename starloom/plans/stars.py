@@ -29,7 +29,7 @@ from starloom.operators.loads import (
     read_current,
     upsert_last_wins,
 )
-from starloom.operators.quality import existence_and_rows, raise_on_failure, union_reports
+from starloom.operators.quality import TableChecks, check_suite, raise_on_failure
 from starloom.operators.relational import sequence_id
 from starloom.plans.listening import (
     FILE_ORDER,
@@ -304,7 +304,7 @@ def run_checked_star(
 
     paths = {t: f"{root}/{t}" if t == "songplays" else (VersionedTable(spark, f"{root}/{t}").current_path() or f"{root}/{t}")
              for t in STAR_TABLES}
-    report = union_reports([existence_and_rows(spark, t, paths[t]) for t in STAR_TABLES])
+    report = check_suite(spark, {t: TableChecks(paths[t]) for t in STAR_TABLES})
     load_replace(report, f"{root}/quality_report")
     report = read_current(spark, f"{root}/quality_report")
     if raise_on_fail:

@@ -29,9 +29,10 @@ from starloom.functions.columns import (
     weekday,
 )
 from starloom.operators.quality import (
+    TableChecks,
     check_key_type,
+    check_suite,
     exact_distinct,
-    existence_and_rows,
     literal_report,
     no_missing_number,
     profile_basic,
@@ -414,10 +415,10 @@ def run_trip_warehouse(
     paths = run_concurrently({
         name: (lambda df=df, name=name: load_replace(df, f"{root}/{name}")) for name, df in tables.items()
     })
-    report = union_reports([
-        existence_and_rows(spark, name, paths[name], min_rows, [key])
+    report = check_suite(spark, {
+        name: TableChecks(paths[name], min_rows=min_rows, key=[key])
         for name, (key, min_rows) in TRIP_TABLES.items()
-    ])
+    })
     load_replace(report, f"{root}/quality_report")
     key_types = literal_report(spark, [
         check_key_type(spark.read.parquet(paths[name]), name, TRIP_TABLES[name][0], dtype)

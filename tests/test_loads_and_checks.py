@@ -120,3 +120,17 @@ def test_day_count_check(spark):
     df = spark.range(366).select(F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int")).alias("d"))
     assert _report(Q.table_report(df, "w", [Q.exact_distinct("d", 366)]))[("w", "day_count")] == (366, 366, True)
     assert _report(Q.table_report(df.limit(365), "w", [Q.exact_distinct("d", 366)]))[("w", "day_count")][2] is False
+
+
+def test_check_suite_over_several_tables(spark, tmp_path):
+    good, missing = str(tmp_path / "good"), str(tmp_path / "missing")
+    spark.createDataFrame([(1, "a"), (2, None), (2, "x" * 300)], "k bigint, s string").write.parquet(good)
+    report = _report(Q.check_suite(spark, {
+        "good": Q.TableChecks(good, min_rows=3, key=["k"], key_type="bigint", not_null=["s"], max_bytes={"s": 256}),
+        "missing": Q.TableChecks(missing),
+    }))
+    assert report == {
+        ("good", "exists"): (1, 1, True), ("good", "min_rows"): (3, 3, True), ("good", "unique_key"): (2, 3, False),
+        ("good", "s.not_null"): (1, 0, False), ("good", "s.max_length"): (1, 0, False), ("good", "k.type"): (1, 1, True),
+        ("missing", "exists"): (0, 1, False), ("missing", "min_rows"): (0, 1, False),
+    }
