@@ -152,51 +152,71 @@ def profile_basic(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 QUARTILES = (0.25, 0.5, 0.75)
 
 
+def _value_histogram(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Per column and distinct non-null value: its count, the count at or below it, and n.
+
+    All columns are stacked from one scan and counted with a partial
+    aggregate; the running counts come from a window over each column's
+    histogram, which grows with the number of distinct values, not rows,
+    and is sorted (spilling if need be) rather than held in memory.
+    """
+    stacked = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols
+    ]))).where(F.col("v").isNotNull())
+    hist = stacked.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n_v"))
+    running = Window.partitionBy("column_name").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    return hist.select(
+        "column_name", "v",
+        F.sum("n_v").over(running).alias("at_or_below"),
+        F.sum("n_v").over(Window.partitionBy("column_name")).alias("n"),
+    )
+
+
 def profile_quartiles(df: DataFrame, cols: Sequence[str], exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """Quartiles per numeric column, one row each (``q25``, ``q50``, ``q75``).
 
-    ``exact`` interpolates between the two nearest ranks at position (n-1)p;
-    it keeps one counter per distinct value, so memory follows the number of
-    distinct values.  Otherwise a one-pass sketch gives ranks within about
-    ``1/accuracy`` of the count.
+    ``exact`` interpolates between the values at ranks floor(h) and ceil(h),
+    h = (n-1)p, read off the value histogram.  Otherwise a one-pass sketch
+    gives ranks within about ``1/accuracy`` of the count.
     """
-    if exact:
-        aggs = [F.percentile(F.col(c).cast("double"), list(QUARTILES)).alias(c) for c in cols]
-    else:
-        aggs = [F.percentile_approx(F.col(c).cast("double"), list(QUARTILES), accuracy).alias(c) for c in cols]
-    row = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            *[F.get(F.col(c), i).cast("double").alias(name) for i, name in enumerate(("q25", "q50", "q75"))],
+    if not exact:
+        row = df.agg(*[F.percentile_approx(F.col(c).cast("double"), list(QUARTILES), accuracy).alias(c) for c in cols])
+        structs = [
+            F.struct(
+                F.lit(c).alias("column_name"),
+                *[F.get(F.col(c), i).cast("double").alias(name) for i, name in enumerate(("q25", "q50", "q75"))],
+            )
+            for c in cols
+        ]
+        return row.select(F.inline(F.array(*structs)))
+    cum = _value_histogram(df, cols)
+    aggs, outs = [], []
+    for p, name in zip(QUARTILES, ("q25", "q50", "q75")):
+        h = (F.col("n") - 1) * F.lit(p)
+        lo, hi = F.floor(h), F.ceil(h)
+        # The value at 0-based rank r is the smallest value with more than r values at or below it.
+        aggs += [
+            F.min(F.when(F.col("at_or_below") > lo, F.col("v"))).alias(f"{name}_lo"),
+            F.min(F.when(F.col("at_or_below") > hi, F.col("v"))).alias(f"{name}_hi"),
+            F.max(h - lo).alias(f"{name}_frac"),
+        ]
+        outs.append(
+            (F.col(f"{name}_lo") + F.col(f"{name}_frac") * (F.col(f"{name}_hi") - F.col(f"{name}_lo"))).alias(name)
         )
-        for c in cols
-    ]
-    return row.select(F.inline(F.array(*structs)))
+    picked = cum.groupBy("column_name").agg(*aggs).select("column_name", *outs)
+    # Columns with no values still get a row, with null quartiles.
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(picked, "column_name", "left")
 
 
 def rank_quartiles(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Quartile values whose rank is closest to p * n, from one scan of ``df``.
 
-    All columns are stacked in one scan and counted per distinct value with a
-    partial aggregate; a running sum over each column's value histogram gives
-    the number of values at or below each value, and for every p the value
-    whose count is nearest p * n wins (the smaller on a tie).  Unlike a
-    sketch, this stays within a rank tolerance when many values tie, as
-    whole years do.  Work after the scan grows with the number of distinct
-    values, not with the rows.
+    For every p the observed value whose count of values at or below it is
+    nearest p * n wins (the smaller on a tie).  Unlike a sketch, this stays
+    within a rank tolerance when many values tie, as whole years do.
     """
-    stacked = df.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols
-    ]))).where(F.col("v").isNotNull())
-    hist = stacked.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n_v"))
-    running = Window.partitionBy("column_name").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("column_name")
-    cum = hist.select(
-        "column_name", "v",
-        F.sum("n_v").over(running).alias("at_or_below"),
-        F.sum("n_v").over(whole).alias("n"),
-    )
+    cum = _value_histogram(df, cols)
     picks = [
         F.min_by("v", F.struct(F.abs(F.col("at_or_below") - F.lit(p) * F.col("n")), F.col("v"))).alias(name)
         for p, name in zip(QUARTILES, ("q25", "q50", "q75"))

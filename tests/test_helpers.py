@@ -124,3 +124,9 @@ def test_sorting_distinct_and_json_glob(spark, tmp_path):
         (tmp_path / d).mkdir(parents=True)
         (tmp_path / d / "r.json").write_text('{"k": 1, "v": "q"}\n')
     assert scan_json_glob(spark, str(tmp_path / "*" / "*" / "*.json")).count() == 2
+
+
+def test_quartiles_of_an_empty_column(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0)], "a double, b double")
+    got = {r["column_name"]: tuple(r)[1:] for r in Q.profile_quartiles(df, ["a", "b"]).collect()}
+    assert got == {"a": (None, None, None), "b": (1.5, 2.0, 2.5)}
