@@ -318,19 +318,26 @@ def _extract_with_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.event_extract(event_csv_scan(spark, tables_dir), keep_lineage=True)
 
 
+def _stored_keyed_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Build one keyed table, store it sorted by key below the shared folder, and read it back."""
+    path = f"{work_folder(spark, name)}/{name}"
+    K.KEYED_TABLES[name](_extract_with_lineage(spark, tables_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def plays_by_session(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lookup table: song at each (session, position), the last line of a key winning."""
-    return K.plays_by_session(_extract_with_lineage(spark, tables_dir))
+    """Lookup table: song at each (session, position), the last line of a key winning; stored sorted by key."""
+    return _stored_keyed_table(spark, tables_dir, "song_plays_by_session")
 
 
 def plays_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lookup table: a user's plays within a session, clustered by position."""
-    return K.plays_by_user(_extract_with_lineage(spark, tables_dir))
+    """Lookup table: a user's plays within a session, stored clustered by position."""
+    return _stored_keyed_table(spark, tables_dir, "song_plays_by_user")
 
 
 def users_by_song(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lookup table: the users who played each song, one row per song and user."""
-    return K.users_by_song(_extract_with_lineage(spark, tables_dir))
+    """Lookup table: the users who played each song, one row per song and user; stored sorted by key."""
+    return _stored_keyed_table(spark, tables_dir, "users_by_song")
 
 
 def song_at_position(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,8 +16,7 @@ LAZY = [
     q.match_first_rounded, q.match_rounded_cents, q.match_exact_duration, q.match_whole_seconds,
     q.songplays_hashed, q.songplay_key_uniqueness, q.song_play_counts, q.approx_daily_listeners,
     q.listening_by_hour_and_level, q.staging_text_limits, q.event_csv_scan, q.event_extract,
-    q.plays_by_session, q.plays_by_user, q.users_by_song, q.song_at_position, q.session_playlist,
-    q.song_listeners, q.clean_trips, q.trip_fact, q.daily_trip_counts, q.trips_by_weekday,
+    q.song_at_position, q.session_playlist, q.song_listeners, q.clean_trips, q.trip_fact, q.daily_trip_counts, q.trips_by_weekday,
     q.trips_by_freezing, q.popular_routes, q.station_dimension, q.station_flow, q.bike_dimension,
     q.gender_dimension, q.calendar_dimension, q.weather_dimension, q.weather_series_unnest,
     q.weather_input_gate, q.trip_cleaning_counts, q.trip_missing_values, q.trip_duration_profile,
@@ -57,9 +56,14 @@ def test_lookups_on_stored_tables_push_key_filters(spark, tables):
 
 
 @pytest.mark.parametrize("query", [q.station_dimension, q.bike_dimension, q.users_latest, q.songs_latest,
-                                   q.plays_by_session, q.station_flow, q.popular_routes, q.daily_trip_counts],
+                                   q.station_flow, q.popular_routes, q.daily_trip_counts],
                          ids=lambda f: f.__name__)
 def test_hot_keys_are_combined_before_the_shuffle(spark, tables, query):
     plan = query(spark, tables)._jdf.queryExecution().executedPlan().toString()
     before_shuffle = plan[plan.rindex("Exchange hashpartitioning"):]
     assert "partial_" in before_shuffle
+
+
+def test_registered_lookups_read_stored_tables_with_pushed_filters(spark, tables):
+    plan = q.session_playlist(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(session_id,500003)" in plan[plan.index("PushedFilters"):]
