@@ -1,4 +1,4 @@
-"""Sinks: CSV with a header, partitioned and overwritten Parquet, empty typed tables."""
+"""Sinks: CSV with a header, partitioned Parquet, versioned table sets, external catalog tables."""
 
 from __future__ import annotations
 
