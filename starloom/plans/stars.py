@@ -158,7 +158,7 @@ def run_upsert_star(spark: SparkSession, catalogue: DataFrame, log: DataFrame, o
     new_plays = insert_ignore(stored_fact.drop("songplay_id") if stored_fact is not None else None, rows, natural_key, [])
     first = _next_id(spark, fact_path, "songplay_id")
     numbered = sequence_id(new_plays, natural_key, "songplay_id", start=first, spread="split", checkpoint_input=True)
-    load_append(numbered.select("songplay_id", *[c for c in rows.columns]), fact_path)
+    load_append(numbered.select("songplay_id", *[c for c in rows.columns]).sortWithinPartitions("start_time"), fact_path)
     return {
         "songplays": fact_path,
         "users": users.current_path(),
@@ -199,7 +199,7 @@ def run_warehouse_star(spark: SparkSession, catalogue: DataFrame, log: DataFrame
     )
     matched = match_rounded(plays, cands, 2, keep=[f"_st_{c}" for c in extra], one_row_per_ids=False)
     fact = songplays_numbered(matched, "seconds", ["start_time", "session_id"], start=_next_id(spark, f"{root}/songplays", "songplay_id"))
-    load_append(fact, f"{root}/songplays")
+    load_append(fact.sortWithinPartitions("start_time"), f"{root}/songplays")
     run_concurrently({
         "users": lambda: load_append(users_distinct_levels(play_rows), f"{root}/users"),
         "songs": lambda: load_append(songs_distinct(staged), f"{root}/songs"),

@@ -405,7 +405,9 @@ def run_trip_warehouse(
     })
     clean = read_current(spark, f"{root}/clean_trips")
     tables = {
-        "trip_f": trip_fact(clean, loaded_at),
+        # Files sorted by start time give row groups narrow time ranges, so
+        # date filters on the stored fact skip most of them (a local sort).
+        "trip_f": trip_fact(clean, loaded_at).sortWithinPartitions("start_ts"),
         "bike_d": bike_dimension(clean, loaded_at),
         "station_d": station_dimension(clean, loaded_at),
         "calendar_d": calendar_dimension(clean, responses, loaded_at),
@@ -456,7 +458,7 @@ def append_trip_archives(spark: SparkSession, raw: DataFrame, fact_path: str, lo
     clean = clean_trips(raw.where(F.col("source_file").isin(new)))
     numbered = sequence_id(trip_rows(clean), ["source_file", "start_ts"], "trip_id", start=(top or 0) + 1, spread="split")
     out = numbered.select(*FACT_COLUMNS[:1], "source_file", *FACT_COLUMNS[1:], F.lit(loaded_at).alias("insert_ts"))
-    out.write.mode("append").parquet(fact_path)
+    out.sortWithinPartitions("start_ts").write.mode("append").parquet(fact_path)
     return new
 
 
