@@ -87,7 +87,9 @@ def test_approx_quartiles_rank_error(spark, which, request):
             assert abs(at_or_below - p * n) <= 0.01 * n
 
 
-def test_approx_daily_listeners_within_five_percent(spark, tables):
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_approx_daily_listeners_within_five_percent(spark, which, request):
+    tables = request.getfixturevalue(which)
     exact = dict(duck(tables).execute(
         "SELECT CAST(epoch_ms(ts) AS DATE), count(DISTINCT TRY_CAST(userId AS BIGINT)) "
         "FROM (SELECT DISTINCT * FROM listen_log WHERE page = 'NextSong') GROUP BY 1"
