@@ -23,7 +23,9 @@ def _snapshot(spark, paths):
     return {name: rows_of(spark.read.parquet(p)) for name, p in paths.items()}
 
 
-def test_upsert_star_rerun_changes_no_table(spark, tables):
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_upsert_star_rerun_changes_no_table(spark, which, request):
+    tables = request.getfixturevalue(which)
     cat, log = L.read_catalogue(spark, tables), L.read_log(spark, tables)
     root = work_folder(spark, "upsert_rerun")
     first = _snapshot(spark, S.run_upsert_star(spark, cat, log, root))
@@ -35,7 +37,9 @@ def test_upsert_star_rerun_changes_no_table(spark, tables):
     assert fact.agg(F.min("songplay_id"), F.max("songplay_id")).first() == (1, n)
 
 
-def test_upsert_star_second_load_continues_keys(spark, tables):
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_upsert_star_second_load_continues_keys(spark, which, request):
+    tables = request.getfixturevalue(which)
     cat, log = L.read_catalogue(spark, tables), L.read_log(spark, tables)
     root = work_folder(spark, "upsert_two_loads")
     S.run_upsert_star(spark, cat, Qy.first_load_files(log), root)
@@ -46,7 +50,9 @@ def test_upsert_star_second_load_continues_keys(spark, tables):
     assert sorted(r[0] for r in fact.select("songplay_id").collect()) == list(range(1, n + 1))
 
 
-def test_warehouse_and_lake_numbering(spark, tables):
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_warehouse_and_lake_numbering(spark, which, request):
+    tables = request.getfixturevalue(which)
     cat, log = L.read_catalogue(spark, tables), L.read_log(spark, tables)
     for run, order in ((S.run_warehouse_star, ["start_time", "session_id"]), (S.run_lake_star, ["start_time"])):
         paths = run(spark, cat, log, work_folder(spark, run.__name__))
@@ -98,7 +104,9 @@ def test_trip_warehouse_reports_then_raises(spark, tables):
     assert gate["day_count"] is False
 
 
-def test_trip_fact_keys(spark, tables):
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_trip_fact_keys(spark, which, request):
+    tables = request.getfixturevalue(which)
     fact = Qy.trip_fact(spark, tables).collect()
     fact.sort(key=lambda r: r["trip_id"])
     assert [r["trip_id"] for r in fact] == list(range(1, len(fact) + 1))
@@ -107,7 +115,9 @@ def test_trip_fact_keys(spark, tables):
     assert known == sorted(known) and starts[: len(known)] == known
 
 
-def test_monthly_refresh_in_steps_equals_one_load(spark, tables):
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_monthly_refresh_in_steps_equals_one_load(spark, which, request):
+    tables = request.getfixturevalue(which)
     raw = T.read_trip_raw(spark, tables)
     archives = T.archive_names(raw)
     stepwise = f"{work_folder(spark, 'refresh_steps')}/trip_f"
