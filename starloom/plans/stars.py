@@ -15,6 +15,8 @@ key the fact and behave on a second run:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -211,12 +213,21 @@ def run_warehouse_star(spark: SparkSession, catalogue: DataFrame, log: DataFrame
 
 # ------------------------------------------------------------------- lake ---
 
-def run_lake_star(spark: SparkSession, catalogue: DataFrame, log: DataFrame, out_root: str) -> dict[str, str]:
+def run_lake_star(
+    spark: SparkSession,
+    catalogue: DataFrame,
+    log: DataFrame,
+    out_root: str,
+    song_partitions: Sequence[str] = ("year", "artist_id"),
+) -> dict[str, str]:
     """Write five Parquet tables once; fails if any output path already exists.
 
-    Songs are partitioned by year and artist, time and songplays by year and
-    month of the start time.  Plays match songs on exact title, artist name
-    and duration, fanning out; play ids are gap-free in start-time order.
+    Songs are partitioned by ``song_partitions`` (year and artist by
+    default; one folder per artist and year means many small files, so a
+    large catalogue may prefer ``("year",)``, files then sorted by artist),
+    time and songplays by year and month of the start time.  Plays match
+    songs on exact title, artist name and duration, fanning out; play ids
+    are gap-free in start-time order.
     """
     root = out_root.rstrip("/")
     for t in STAR_TABLES:
@@ -241,7 +252,11 @@ def run_lake_star(spark: SparkSession, catalogue: DataFrame, log: DataFrame, out
         (writer.partitionBy(*by) if by else writer).parquet(f"{root}/{name}")
 
     run_concurrently({
-        "songs": lambda: write(songs.repartition(writers, "year", "artist_id"), "songs", ("year", "artist_id")),
+        "songs": lambda: write(
+            songs.repartition(writers, *song_partitions).sortWithinPartitions(*song_partitions, "artist_id", "song_id"),
+            "songs",
+            tuple(song_partitions),
+        ),
         "artists": lambda: write(artists_one_per_key(catalogue), "artists"),
         "users": lambda: write(users_one_per_key(play_rows), "users"),
         "time": lambda: write(by_month(time), "time", ("year", "month")),

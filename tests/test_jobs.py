@@ -173,3 +173,12 @@ def test_incremental_load_survives_restarts(spark, tmp_path):
     got = sorted((r["session_id"], r["item_in_session"], r["file_name"]) for r in read_play_table(spark, table).collect())
     assert got == [(1, 0, "a"), (1, 2, "b"), (2, 0, "c")]
     assert read_play_table(spark, table).columns == PLAY_TABLE_COLUMNS
+
+
+def test_lake_songs_can_use_a_coarser_layout(spark, tables):
+    cat, log = L.read_catalogue(spark, tables), L.read_log(spark, tables)
+    root = work_folder(spark, "lake_by_year")
+    S.run_lake_star(spark, cat, log, root, song_partitions=("year",))
+    songs = spark.read.parquet(f"{root}/songs")
+    assert songs.count() == cat.count()
+    assert set(songs.columns) == {"song_id", "title", "artist_id", "duration", "year"}
