@@ -19,7 +19,7 @@ from starloom.operators.loads import keyed_table
 from starloom.schemas import EVENT_CSV_FIELDS, EXTRACT_COLUMNS
 from starloom.session import read_table
 from starloom.sources.files import parse_csv_lines
-from starloom.sources.sinks import read_csv, sink_csv
+from starloom.sources.sinks import read_csv, run_concurrently, sink_csv
 
 LINE_ORDER = ["file_name", "line_no"]
 
@@ -123,13 +123,18 @@ def run_keyed_tables(spark: SparkSession, lines: DataFrame, out_root: str) -> Da
     """
     out_root = out_root.rstrip("/")
     events, malformed = scan_event_lines(lines)
-    malformed.write.mode("errorifexists").parquet(f"{out_root}/malformed_lines")
-    events.write.mode("errorifexists").parquet(f"{out_root}/events")
+    run_concurrently({
+        "malformed": lambda: malformed.write.mode("errorifexists").parquet(f"{out_root}/malformed_lines"),
+        "events": lambda: events.write.mode("errorifexists").parquet(f"{out_root}/events"),
+    })
     stored = spark.read.parquet(f"{out_root}/events")
     extract = event_extract(stored, keep_lineage=True)
-    sink_csv(extract.select(*EXTRACT_COLUMNS), f"{out_root}/extract_csv")
-    for name, build in KEYED_TABLES.items():
-        build(extract).write.mode("errorifexists").parquet(f"{out_root}/{name}")
+    writes = {"extract_csv": lambda: sink_csv(extract.select(*EXTRACT_COLUMNS), f"{out_root}/extract_csv")}
+    writes.update({
+        name: (lambda build=build, name=name: build(extract).write.mode("errorifexists").parquet(f"{out_root}/{name}"))
+        for name, build in KEYED_TABLES.items()
+    })
+    run_concurrently(writes)
     counts = [
         data_lines(lines).select(F.lit("event_rows").alias("table_name")),
         read_csv(spark, f"{out_root}/extract_csv", EXTRACT_SCHEMA).select(F.lit("extract").alias("table_name")),
