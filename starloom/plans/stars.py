@@ -138,7 +138,6 @@ def run_upsert_star(spark: SparkSession, catalogue: DataFrame, log: DataFrame, o
     time_path = f"{root}/time"
     stored_time = _read_or_none(spark, time_path)
     new_times = insert_ignore(stored_time, time_dimension(play_rows, "millis", "monday0"), ["start_time"], [])
-    load_append(new_times, time_path)
 
     matched = match_first_against(
         play_rows, songs.read().select("song_id", "title", "artist_id", "duration"), artists.read().select("artist_id", "name")
@@ -160,7 +159,12 @@ def run_upsert_star(spark: SparkSession, catalogue: DataFrame, log: DataFrame, o
     new_plays = insert_ignore(stored_fact.drop("songplay_id") if stored_fact is not None else None, rows, natural_key, [])
     first = _next_id(spark, fact_path, "songplay_id")
     numbered = sequence_id(new_plays, natural_key, "songplay_id", start=first, spread="split", checkpoint_input=True)
-    load_append(numbered.select("songplay_id", *[c for c in rows.columns]).sortWithinPartitions("start_time"), fact_path)
+    run_concurrently({
+        "time": lambda: load_append(new_times, time_path),
+        "songplays": lambda: load_append(
+            numbered.select("songplay_id", *[c for c in rows.columns]).sortWithinPartitions("start_time"), fact_path
+        ),
+    })
     return {
         "songplays": fact_path,
         "users": users.current_path(),
@@ -201,8 +205,8 @@ def run_warehouse_star(spark: SparkSession, catalogue: DataFrame, log: DataFrame
     )
     matched = match_rounded(plays, cands, 2, keep=[f"_st_{c}" for c in extra], one_row_per_ids=False)
     fact = songplays_numbered(matched, "seconds", ["start_time", "session_id"], start=_next_id(spark, f"{root}/songplays", "songplay_id"))
-    load_append(fact.sortWithinPartitions("start_time"), f"{root}/songplays")
     run_concurrently({
+        "songplays": lambda: load_append(fact.sortWithinPartitions("start_time"), f"{root}/songplays"),
         "users": lambda: load_append(users_distinct_levels(play_rows), f"{root}/users"),
         "songs": lambda: load_append(songs_distinct(staged), f"{root}/songs"),
         "artists": lambda: load_append(artists_distinct(staged), f"{root}/artists"),
