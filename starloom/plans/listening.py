@@ -16,7 +16,7 @@ fan out).  All builders are lazy DataFrame transformations; jobs in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import (
@@ -318,6 +318,37 @@ def listening_by_hour_and_level(plays: DataFrame) -> DataFrame:
     )
 
 
+def level_switches(plays: DataFrame) -> DataFrame:
+    """Free-to-paid and paid-to-free switches per user between consecutive plays.
+
+    Plays of a user are ordered by (ts, sessionId, itemInSession).  A window
+    over all of one user's plays would put a heavy user in a single task, so
+    switches are first counted inside (user, hour) buckets, each bucket also
+    keeping its first and last level; the switches across bucket boundaries
+    then come from a window over those per-hour summaries, which hold at most
+    one row per user and hour.
+    """
+    order = ["ts", "sessionId", "itemInSession"]
+    rows = user_rows(plays).select("user_id", "level", *order).distinct().withColumn(
+        "_hour", F.floor(F.col("ts") / F.lit(3_600_000)).cast("bigint")
+    )
+    in_hour = Window.partitionBy("user_id", "_hour").orderBy(*order)
+    marked = rows.withColumn("_prev", F.lag("level").over(in_hour))
+    position = F.struct(*[F.col(c) for c in order])
+    hours = marked.groupBy("user_id", "_hour").agg(
+        F.count_if((F.col("_prev") == "free") & (F.col("level") == "paid")).alias("_to_paid"),
+        F.count_if((F.col("_prev") == "paid") & (F.col("level") == "free")).alias("_to_free"),
+        F.min_by("level", position).alias("_first"),
+        F.max_by("level", position).alias("_last"),
+    )
+    across = Window.partitionBy("user_id").orderBy("_hour")
+    joined = hours.withColumn("_before", F.lag("_last").over(across))
+    return joined.groupBy("user_id").agg(
+        (F.sum("_to_paid") + F.count_if((F.col("_before") == "free") & (F.col("_first") == "paid"))).alias("to_paid"),
+        (F.sum("_to_free") + F.count_if((F.col("_before") == "paid") & (F.col("_first") == "free"))).alias("to_free"),
+    )
+
+
 # ------------------------------------------------------------- songplays ---
 
 def songplay_rows(matched: DataFrame, precision: str) -> DataFrame:
@@ -506,3 +537,14 @@ SELECT CAST(hour(epoch_ms(ts)) AS INTEGER) AS hour, level, count(*) AS plays,
        count(DISTINCT TRY_CAST(userId AS BIGINT)) AS listeners
 FROM ({DISTINCT_PLAYS_SQL}) GROUP BY 1, 2
 """
+
+LEVEL_SWITCHES_SQL = """
+WITH p AS (
+  SELECT DISTINCT TRY_CAST(userId AS BIGINT) AS user_id, level, ts, sessionId, itemInSession
+  FROM listen_log WHERE page = 'NextSong' AND TRY_CAST(userId AS BIGINT) IS NOT NULL),
+l AS (
+  SELECT user_id, level, lag(level) OVER (PARTITION BY user_id ORDER BY ts, sessionId, itemInSession) AS prev FROM p)
+SELECT user_id, count(*) FILTER (WHERE prev = 'free' AND level = 'paid') AS to_paid,
+       count(*) FILTER (WHERE prev = 'paid' AND level = 'free') AS to_free
+FROM l GROUP BY user_id
+"""

@@ -241,6 +241,11 @@ def listening_by_hour_and_level(spark: SparkSession, tables_dir: str) -> DataFra
     return L.listening_by_hour_and_level(L.song_plays(L.read_log(spark, tables_dir)))
 
 
+def level_switches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Free-to-paid and paid-to-free switches per user between consecutive plays."""
+    return L.level_switches(L.song_plays(L.read_log(spark, tables_dir), dedupe=False))
+
+
 def approx_daily_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact plays and estimated distinct listeners per UTC day (HyperLogLog, 1% error)."""
     plays = L.song_plays(L.read_log(spark, tables_dir))

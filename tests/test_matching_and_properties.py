@@ -75,3 +75,25 @@ def test_insert_ignore_replay_adds_nothing(spark, rows):
     first = insert_ignore(None, batch, ["k"], ["ts"])
     assert insert_ignore(first, batch, ["k"], ["ts"]).count() == 0
     assert first.count() == len({r[0] for r in rows})
+
+
+def test_level_switches_across_hour_boundaries(spark):
+    def play(user, level, ts, item):
+        return ("A", "Logged In", "F", "F", item, "L", 1.0, level, "X", "PUT", "NextSong", 1.0, 9, "S", 200, ts, "", user, "f")
+
+    hour = 3_600_000
+    rows = [
+        play("1", "free", 10 * hour + 10, 0), play("1", "free", 10 * hour + 20, 1),
+        play("1", "paid", 11 * hour + 5, 2),      # switch across an hour boundary
+        play("1", "free", 11 * hour + 9, 3),      # switch inside an hour
+        play("1", "paid", 30 * hour, 4),           # switch after a gap of many hours
+        play("2", "paid", 5, 0), play("2", "paid", 5, 0),  # an exact copy changes nothing
+        play("", "free", 7, 0),                    # no numeric user id
+    ]
+    log = spark.createDataFrame(rows,
+                                "artist string, auth string, firstName string, gender string, itemInSession int, "
+                                "lastName string, length double, level string, location string, method string, "
+                                "page string, registration double, sessionId bigint, song string, status int, ts bigint, "
+                                "userAgent string, userId string, file_name string")
+    got = {r["user_id"]: (r["to_paid"], r["to_free"]) for r in L.level_switches(L.song_plays(log)).collect()}
+    assert got == {1: (2, 1), 2: (0, 0)}
