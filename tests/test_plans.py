@@ -15,7 +15,7 @@ LAZY = [
     q.songs_with_artist_names, q.artists_latest, q.artists_one_per_key, q.artists_distinct,
     q.match_first_rounded, q.match_rounded_cents, q.match_exact_duration, q.match_whole_seconds,
     q.songplays_hashed, q.songplay_key_uniqueness, q.song_play_counts, q.approx_daily_listeners,
-    q.listening_by_hour_and_level, q.staging_text_limits, q.event_csv_scan, q.event_extract,
+    q.listening_by_hour_and_level, q.level_switches, q.staging_text_limits, q.event_csv_scan, q.event_extract,
     q.song_at_position, q.session_playlist, q.song_listeners, q.clean_trips, q.trip_fact, q.daily_trip_counts, q.trips_by_weekday,
     q.trips_by_freezing, q.popular_routes, q.station_dimension, q.station_flow, q.bike_dimension,
     q.gender_dimension, q.calendar_dimension, q.weather_dimension, q.weather_series_unnest,
