@@ -137,9 +137,10 @@ def test_keyed_tables_are_stored_sorted_and_lookups_push_filters(spark, tables):
     counts = {r[0]: r[1] for r in K.run_keyed_tables(spark, K.read_event_lines(spark, tables), out).collect()}
     assert counts["song_plays_by_session"] == spark.read.parquet(f"{out}/song_plays_by_session").count()
     stored = spark.read.parquet(f"{out}/song_plays_by_user")
-    for part in stored.rdd.glom().collect():
-        keys = [(r["session_id"], r["user_id"], r["item_in_session"]) for r in part]
-        assert keys == sorted(keys)
+    by_file: dict = {}
+    for r in stored.select(F.input_file_name().alias("f"), "session_id", "user_id", "item_in_session").collect():
+        by_file.setdefault(r["f"], []).append((r["session_id"], r["user_id"], r["item_in_session"]))
+    assert by_file and all(keys == sorted(keys) for keys in by_file.values())
     playlist = K.session_playlist(stored, 500003, 1026)
     plan = playlist._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(session_id), IsNotNull(user_id), EqualTo(session_id,500003), EqualTo(user_id,1026)]" in plan
