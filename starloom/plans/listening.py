@@ -244,7 +244,9 @@ def match_first(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
     return match_first_against(plays, songs, names)
 
 
-def _fan_out(plays: DataFrame, candidates: DataFrame, duration_key, name_col: str, keep, one_row_per_ids: bool) -> DataFrame:
+def _fan_out(
+    plays: DataFrame, candidates: DataFrame, duration_key, name_col: str, keep: list[str] | None, one_row_per_ids: bool
+) -> DataFrame:
     cands = candidates.select(
         F.col("title").alias("_m_title"),
         F.col(name_col).alias("_m_name"),
@@ -258,7 +260,9 @@ def _fan_out(plays: DataFrame, candidates: DataFrame, duration_key, name_col: st
     return _join_candidates(plays, cands, duration_key)
 
 
-def match_rounded(plays: DataFrame, candidates: DataFrame, scale: int = 2, keep=None, one_row_per_ids: bool = True) -> DataFrame:
+def match_rounded(
+    plays: DataFrame, candidates: DataFrame, scale: int = 2, keep: list[str] | None = None, one_row_per_ids: bool = True
+) -> DataFrame:
     """Each play joined to every candidate whose duration rounded to ``scale`` places matches.
 
     ``candidates`` has ``song_id, title, artist_id, artist_name, duration``.
@@ -270,7 +274,9 @@ def match_rounded(plays: DataFrame, candidates: DataFrame, scale: int = 2, keep=
     return _fan_out(plays, candidates, lambda c: round_half_away(c, scale), "artist_name", keep, one_row_per_ids)
 
 
-def match_whole_seconds(plays: DataFrame, candidates: DataFrame, keep=None, one_row_per_ids: bool = True) -> DataFrame:
+def match_whole_seconds(
+    plays: DataFrame, candidates: DataFrame, keep: list[str] | None = None, one_row_per_ids: bool = True
+) -> DataFrame:
     """Each play joined to every candidate whose duration truncated to whole seconds matches."""
     return _fan_out(plays, candidates, truncate_to_long, "artist_name", keep, one_row_per_ids)
 
