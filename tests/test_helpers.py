@@ -132,3 +132,13 @@ def test_quartiles_of_an_empty_column(spark):
     df = spark.createDataFrame([(None, 1.0), (None, 3.0)], "a double, b double")
     got = {r["column_name"]: tuple(r)[1:] for r in Q.profile_quartiles(df, ["a", "b"]).collect()}
     assert got == {"a": (None, None, None), "b": (1.5, 2.0, 2.5)}
+
+
+def test_command_line_writes_a_result(spark, tables, tmp_path):
+    from starloom.__main__ import main
+
+    out = str(tmp_path / "routes")
+    assert main(["popular_routes", tables, "--out", out]) == 0
+    written = spark.read.parquet(out)
+    assert written.columns == ["rank", "start_station_id", "end_station_id", "trips"]
+    assert written.count() == q.popular_routes(spark, tables).count()
