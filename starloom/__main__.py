@@ -29,6 +29,7 @@ def available() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse arguments, run the question or job, and print or write its result."""
     parser = argparse.ArgumentParser(prog="python -m starloom", description=__doc__.splitlines()[0])
     parser.add_argument("question", nargs="?", help="name of the question or job")
     parser.add_argument("tables_dir", nargs="?", help="folder holding the input tables as Parquet")

@@ -30,6 +30,7 @@ WEEKDAY_CONVENTIONS = ("monday0", "sunday0", "name", "sunday1")
 
 
 def col(c: ColumnOrName) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

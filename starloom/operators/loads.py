@@ -35,6 +35,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def _numbers(self) -> list[int]:
+        """Every version number with a folder, committed or not."""
         return sorted(int(n[2:]) for n in list_children(self.spark, self.root) if n.startswith("v=") and n[2:].isdigit())
 
     def versions(self) -> list[int]:
@@ -42,10 +43,12 @@ class VersionedTable:
         return [v for v in self._numbers() if path_exists(self.spark, f"{self.root}/v={v:06d}/_SUCCESS")]
 
     def current_path(self) -> str | None:
+        """Folder of the newest committed version, or None."""
         v = self.versions()
         return f"{self.root}/v={v[-1]:06d}" if v else None
 
     def read(self) -> DataFrame | None:
+        """The newest committed version, or None before the first load."""
         path = self.current_path()
         return self.spark.read.parquet(path) if path else None
 
@@ -138,6 +141,7 @@ def insert_ignore(target: DataFrame | None, batch: DataFrame, keys: Sequence[str
 
 
 def _null_safe(left: DataFrame, left_keys: Sequence[str], right: DataFrame, right_keys: Sequence[str]):
+    """A join condition equating the key columns pairwise, with null equal to null."""
     cond = None
     for a, b in zip(left_keys, right_keys):
         term = left[a].eqNullSafe(right[b])

@@ -46,6 +46,7 @@ class Metric:
 
 
 def _passed(observed: Column, expected: Column, compare: str) -> Column:
+    """Whether ``observed`` meets ``expected`` under ``compare``; a null comparison fails."""
     if compare == ">=":
         return F.coalesce(observed >= expected, F.lit(False))
     if compare == "=":
@@ -323,6 +324,7 @@ def check_suite(spark: SparkSession, tables: Mapping[str, TableChecks]) -> DataF
 
 
 def union_reports(reports: Sequence[DataFrame]) -> DataFrame:
+    """Stack check reports into one."""
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)

@@ -85,6 +85,7 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrSt
 
 
 def _non_null_default(dtype: T.DataType) -> Column:
+    """A typed stand-in for null, so numbering keys stay non-null (a flag column keeps nulls apart)."""
     if isinstance(dtype, T.TimestampNTZType):
         return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
     if isinstance(dtype, T.TimestampType):

@@ -53,10 +53,12 @@ STAGED_SONG_COLUMNS = [
 
 
 def read_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Song catalogue records of a tables folder."""
     return read_table(spark, tables_dir, "song_catalogue")
 
 
 def read_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listening-log events of a tables folder."""
     return read_table(spark, tables_dir, "listen_log")
 
 
@@ -194,6 +196,7 @@ def time_dimension(plays: DataFrame, precision: str, weekday_convention: str, dr
 # -------------------------------------------------------------- matching ---
 
 def _play_keys(plays: DataFrame, duration_key) -> DataFrame:
+    """Plays with the duration key used for matching in ``_m_len``."""
     return plays.withColumn("_m_len", duration_key(F.col("length")))
 
 
@@ -247,6 +250,7 @@ def match_first(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
 def _fan_out(
     plays: DataFrame, candidates: DataFrame, duration_key, name_col: str, keep: list[str] | None, one_row_per_ids: bool
 ) -> DataFrame:
+    """Join plays to every candidate on title, name and a duration key (optionally one row per distinct ids)."""
     cands = candidates.select(
         F.col("title").alias("_m_title"),
         F.col(name_col).alias("_m_name"),
@@ -468,6 +472,7 @@ _SECONDS = "epoch_ms(ts - ((ts % 1000) + 1000) % 1000)"
 
 
 def _time_sql(start: str, weekday_sql: str, where: str = "") -> str:
+    """DuckDB statement for a time dimension with the given start-time and weekday expressions."""
     return f"""
 SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
        CAST(weekofyear(start_time) AS INTEGER) AS week, CAST(month(start_time) AS INTEGER) AS month,
@@ -486,6 +491,7 @@ _LATEST_NAMES = """
 
 
 def _round_sql(c: str, scale: int) -> str:
+    """DuckDB rounding half away from zero on the decimal value, as Spark rounds."""
     return f"round(CAST({c} AS DECIMAL(38,10)), {scale})"
 
 

@@ -32,6 +32,7 @@ EXTRACT_SCHEMA = T.StructType([EVENT_CSV_FIELDS[c] for c in EXTRACT_COLUMNS])
 
 
 def read_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV event export lines (file name, line number, text) of a tables folder."""
     return read_table(spark, tables_dir, "event_csv_lines")
 
 
@@ -52,6 +53,7 @@ def event_extract(events: DataFrame, keep_lineage: bool = False) -> DataFrame:
 
 
 def _keyed_rows(extract: DataFrame) -> DataFrame:
+    """Extract rows renamed and typed as the keyed tables store them, with their line lineage."""
     return extract.select(
         F.col("sessionId").try_cast("int").alias("session_id"),
         F.col("itemInSession").try_cast("int").alias("item_in_session"),

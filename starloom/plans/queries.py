@@ -42,6 +42,7 @@ CATALOGUE_RECORD_COLUMNS = [
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
+    """The song catalogue and listening log of a tables folder."""
     return L.read_catalogue(spark, tables_dir), L.read_log(spark, tables_dir)
 
 
@@ -320,6 +321,7 @@ def event_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _extract_with_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event extract of a tables folder, keeping file name and line number."""
     return K.event_extract(event_csv_scan(spark, tables_dir), keep_lineage=True)
 
 
@@ -369,6 +371,7 @@ def extract_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- trips ---
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed trips of a tables folder (a narrow projection of the scan)."""
     return T.clean_trips(T.read_trip_raw(spark, tables_dir))
 
 

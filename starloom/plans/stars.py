@@ -175,6 +175,7 @@ def run_upsert_star(spark: SparkSession, catalogue: DataFrame, log: DataFrame, o
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before it is first written."""
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 

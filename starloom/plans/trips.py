@@ -75,10 +75,12 @@ def load_time() -> dt.datetime:
 
 
 def read_trip_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw trip archive rows (all text) of a tables folder."""
     return read_table(spark, tables_dir, "trip_raw")
 
 
 def read_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather API responses of a tables folder."""
     return read_table(spark, tables_dir, "weather_response")
 
 
@@ -469,6 +471,7 @@ def append_trip_archives(spark: SparkSession, raw: DataFrame, fact_path: str, lo
 
 
 def _month_first_sql(c: str) -> str:
+    """DuckDB expression parsing month-first trip time text like ``parse_month_first``."""
     rx = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))?$"
 
     def part(i: int) -> str:
@@ -482,6 +485,7 @@ def _month_first_sql(c: str) -> str:
 
 
 def _number_sql(c: str) -> str:
+    """DuckDB expression reading decimal text as a double, NaN and infinities as null."""
     d = f"TRY_CAST({c} AS DOUBLE)"
     return f"CASE WHEN isnan({d}) OR isinf({d}) THEN NULL ELSE {d} END"
 

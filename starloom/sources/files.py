@@ -64,6 +64,7 @@ def stage_json_by_paths(spark: SparkSession, path: str, paths: Sequence[str], sc
 
 
 def _lenient(c: Column, dtype: T.DataType) -> Column:
+    """Cast text to ``dtype``, returning null on bad values; integer columns also accept whole decimals."""
     if isinstance(dtype, T.StringType):
         return c
     if isinstance(dtype, (T.IntegerType, T.LongType)):
@@ -94,6 +95,7 @@ def csv_line_pattern(n_fields: int) -> str:
 
 
 def _unquote(raw: Column) -> Column:
+    """Strip a field's surrounding quotes and undouble inner quotes; an empty field is null."""
     quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
     inner = F.regexp_replace(raw.substr(F.lit(2), F.length(raw) - 2), '""', '"')
     return F.when(raw == "", F.lit(None)).when(quoted, inner).otherwise(raw)

@@ -73,6 +73,8 @@ def read_play_table(spark: SparkSession, table_path: str, before: int | None = N
 
 
 def _batch_writer(spark: SparkSession, table_path: str):
+    """The ``foreachBatch`` function that writes each micro-batch idempotently."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch_id in _committed_batches(spark, table_path):
             return
