@@ -54,7 +54,7 @@ def _bucket_of(prefix: Column, buckets: list[tuple[int, int]], max_depth: int) -
 
 
 def dedup_exact(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = 20_000, max_depth: int = 12
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = 5_000, max_depth: int = 12
 ) -> DataFrame:
     """Group documents whose texts are equal but for the case of A to Z, and keep one of each group.
 
