@@ -8,10 +8,11 @@ Documents that share any of several sketches are candidates.  Aligning their
 shingles decides.
 
 A sketch may be shared by a third of all documents, so candidates are never
-paired with each other: in each bucket one document, the one that shares most
-sketches with others, is compared with the rest.  Further rounds pick other
-documents in the buckets that still hold several groups, until a round finds
-nothing new.
+paired with each other.  First, every document is compared with one leader: of
+those it shares a sketch with, the one that shares most sketches with others,
+as an original does with its edited copies.  Then documents that share two
+sketches, and are thus more alike, meet the leader of each such smaller bucket,
+unless they already found the same leader.
 """
 
 from __future__ import annotations
@@ -61,7 +62,7 @@ def sketches(found: np.ndarray, count: int, picks: int) -> np.ndarray:
     first = np.sort(np.argpartition(ranks, picks - 1, axis=1)[:, :picks], axis=1)
     for column in found[first].T:
         salts = mix(salts * np.uint64(0x9E3779B97F4A7C15) + column)
-    return salts
+    return salts & ~np.uint64(255) | np.arange(count, dtype=np.uint64)  # the last byte numbers the sketches
 
 
 def _sketched(length: int, count: int, picks: int):
@@ -192,21 +193,23 @@ def group_near_duplicates(
     texts = stored(rows.join(standing, ["node", "id_key"]).select("node", "text"), "texts")
     leader_texts = texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text"))
 
-    classes = spark.createDataFrame([], "node binary, class binary")
-    links, turn = None, 0
-    while True:
-        members = buckets.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
-        rank = F.struct("score", "node") if turn == 0 else F.struct(F.xxhash64("node", "sketch", F.lit(turn)), "node")
-        leaders = members.groupBy("sketch").agg(F.max_by(F.struct("node", "class"), rank).alias("lead"))
-        pairs = members.join(leaders, "sketch").where("class <> lead.class").select("node", F.col("lead.node").alias("leader")).distinct()
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
         compared = pairs.join(leader_texts, "leader").join(texts, "node").select("node", "text", "leader", "leader_text")
         found = compared.mapInArrow(_aligned(length, least), "node binary, leader binary, similarity double")
-        found = stored(found.where("similarity > 0"), f"links-{turn}")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        classes = connected(links, f"{folder}/round-{turn}")
-        turn += 1
+        return stored(found.where("similarity > 0"), name)
+
+    leaders = buckets.groupBy("sketch").agg(F.max(F.struct("score", "node")).alias("lead"))
+    best = buckets.join(leaders, "sketch").groupBy("node").agg(F.max("lead").alias("lead"))
+    first = linked(best.select("node", F.col("lead.node").alias("leader")).where("node <> leader"), "first-links")
+
+    own = buckets.groupBy("node").agg(F.sort_array(F.collect_list(F.struct(F.expr("sketch & 255"), "sketch"))).alias("own"))
+    couples = F.expr("transform(sequence(1, size(own) - 1), i -> xxhash64(own[i - 1].sketch, own[i].sketch))")
+    couples = own.where("size(own) > 1").select("node", F.explode(couples).alias("couple"))
+    couples = couples.join(first.groupBy("node").agg(F.min("leader").alias("home")), "node", "left")
+    couples = couples.withColumn("member", F.struct(F.xxhash64("node"), "node", F.coalesce("home", "node").alias("home")))
+    leads = couples.groupBy("couple").agg(F.min("member").alias("lead"))
+    pairs = couples.join(leads, "couple").where("member.home <> lead.home").select("member.node", F.col("lead.node").alias("leader")).distinct()
+    classes = connected(first.union(linked(pairs, "more-links")), folder)
 
     ids = ids.join(classes, "node", "left").select("id", F.coalesce("class", "node").alias("class"))
     sizes = ids.groupBy("class").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size"))
