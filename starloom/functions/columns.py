@@ -23,7 +23,7 @@ def epoch_ntz() -> Column:
 
 
 # Month-first trip time text: M/d/yyyy H:mm with optional :ss.
-MONTH_FIRST_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))?$"
+MONTH_FIRST_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(?::([0-5]\d))?\z"
 
 # Weekday conventions: Monday = 0, Sunday = 0, three-letter English name, Sunday = 1.
 WEEKDAY_CONVENTIONS = ("monday0", "sunday0", "name", "sunday1")
@@ -97,7 +97,8 @@ def long_text(c: ColumnOrName) -> Column:
 def number_text(c: ColumnOrName) -> Column:
     """Decimal text to double; empty, NaN, infinities and other text give null."""
     d = col(c).try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    typed = col(c).rlike(r"[dDfF]\s*\z")  # Java reads 1985d as a number
+    return F.when(~typed & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
 def null_below(c: ColumnOrName, bound) -> Column:

@@ -120,6 +120,16 @@ def upsert_last_wins(target: DataFrame | None, batch: DataFrame, keys: Sequence[
     return target.join(latest.select(*keys), list(keys), "left_anti").unionByName(latest)
 
 
+def merge_latest(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Merge a batch into a table that stores the ``order`` columns: the greatest row of each key wins.
+
+    The result does not depend on the order in which batches are loaded, and
+    loading one again changes nothing.
+    """
+    rows = batch if target is None else target.unionByName(batch, allowMissingColumns=True)
+    return dedupe_by_key(rows, keys, order)
+
+
 def insert_ignore(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Rows of ``batch`` whose key is not yet in ``target``; one per key, the first by ``order``.
 

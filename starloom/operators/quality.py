@@ -222,7 +222,10 @@ def rank_quartiles(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.min_by("v", F.struct(F.abs(F.col("at_or_below") - F.lit(p) * F.col("n")), F.col("v"))).alias(name)
         for p, name in zip(QUARTILES, ("q25", "q50", "q75"))
     ]
-    return cum.groupBy("column_name").agg(*picks)
+    picked = cum.groupBy("column_name").agg(*picks)
+    # Columns with no values still get a row, with null quartiles.
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(picked, "column_name", "left")
 
 
 def check_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:

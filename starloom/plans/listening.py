@@ -42,6 +42,7 @@ SONGPLAY_COLUMNS = [
 ]
 MATCH_COLUMNS = ["session_id", "item_in_session", "song_id", "artist_id"]
 # Latest play of a user or key: greatest time, then session, then position.
+PLAY_COPY_KEY = ["sessionId", "itemInSession"]
 PLAY_ORDER = ["ts", "sessionId", "itemInSession"]
 # Last written catalogue record: greatest file, then line.
 FILE_ORDER = ["file_name", "line_no"]
@@ -65,12 +66,13 @@ def read_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def song_plays(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Log events whose page is exactly ``NextSong``.
 
-    With ``dedupe`` exact repeats collapse to one row (a whole-row distinct,
-    one shuffle with map-side pre-aggregation).  Builders whose result does
-    not depend on repeats (latest-per-key, distinct values) skip it.
+    With ``dedupe`` repeats collapse to one row: events with the same session
+    and position are copies, so only those two columns and the ones used later
+    are read and shuffled.  Builders whose result does not depend on repeats
+    (latest-per-key, distinct values) skip it.
     """
     plays = log.where(F.col("page") == PLAY_PAGE)
-    return plays.distinct() if dedupe else plays
+    return plays.dropDuplicates(PLAY_COPY_KEY) if dedupe else plays
 
 
 # ----------------------------------------------------------------- songs ---

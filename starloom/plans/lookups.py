@@ -137,15 +137,17 @@ def run_keyed_tables(spark: SparkSession, lines: DataFrame, out_root: str) -> Da
         for name, build in KEYED_TABLES.items()
     })
     run_concurrently(writes)
-    counts = [
-        data_lines(lines).select(F.lit("event_rows").alias("table_name")),
-        read_csv(spark, f"{out_root}/extract_csv", EXTRACT_SCHEMA).select(F.lit("extract").alias("table_name")),
-        *[spark.read.parquet(f"{out_root}/{n}").select(F.lit(n).alias("table_name")) for n in KEYED_TABLES],
-    ]
+    outputs = {
+        "event_rows": data_lines(lines),
+        "extract": read_csv(spark, f"{out_root}/extract_csv", EXTRACT_SCHEMA),
+        **{name: spark.read.parquet(f"{out_root}/{name}") for name in KEYED_TABLES},
+    }
+    # Counted one by one, as an output without rows has a count too.
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n, df in outputs.items()]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
-    return out.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+    return out
 
 
 def export_extract_csv(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:

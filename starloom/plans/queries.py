@@ -31,8 +31,7 @@ from starloom.session import work_folder
 from starloom.sources.files import weather_days
 from starloom.sources.sinks import sink_parquet_partitioned
 
-# Loads split by log file date: the first load holds June 2024.
-FIRST_LOAD_START = "2024-06-01"
+# Loads split by log file date: the first load holds files dated up to this day.
 FIRST_LOAD_END = "2024-06-30"
 
 CATALOGUE_RECORD_COLUMNS = [
@@ -52,13 +51,13 @@ def file_date(c: str = "file_name"):
 
 
 def first_load_files(log: DataFrame) -> DataFrame:
-    """Log rows from files dated in the first load's month (June 2024)."""
-    return log.where(file_date().between(F.lit(FIRST_LOAD_START).cast("date"), F.lit(FIRST_LOAD_END).cast("date")))
+    """Log rows from files dated up to the end of the first load."""
+    return log.where(file_date() <= F.lit(FIRST_LOAD_END).cast("date"))
 
 
 def later_load_files(log: DataFrame) -> DataFrame:
-    """Log rows from files dated after the first load's month."""
-    return log.where(file_date() > F.lit(FIRST_LOAD_END).cast("date"))
+    """All other log rows: from files with a later date, or with none in their name."""
+    return log.where(F.coalesce(file_date() > F.lit(FIRST_LOAD_END).cast("date"), F.lit(True)))
 
 
 # ------------------------------------------------------------ listening ----
@@ -526,11 +525,11 @@ WITH plays AS (
   FROM listen_log WHERE page = 'NextSong'),
 stored AS (
   SELECT uid AS user_id, firstName AS first_name, lastName AS last_name, gender, level FROM plays
-  WHERE uid IS NOT NULL AND fdate BETWEEN DATE '{FIRST_LOAD_START}' AND DATE '{FIRST_LOAD_END}'
+  WHERE uid IS NOT NULL AND fdate <= DATE '{FIRST_LOAD_END}'
   QUALIFY row_number() OVER (PARTITION BY uid ORDER BY ts DESC, sessionId DESC, itemInSession DESC) = 1),
 batch AS (
   SELECT uid AS user_id, firstName AS first_name, lastName AS last_name, gender, level FROM plays
-  WHERE uid IS NOT NULL AND fdate > DATE '{FIRST_LOAD_END}'
+  WHERE uid IS NOT NULL AND coalesce(fdate > DATE '{FIRST_LOAD_END}', true)
   QUALIFY row_number() OVER (PARTITION BY uid ORDER BY ts DESC, sessionId DESC, itemInSession DESC) = 1)
 SELECT * FROM batch
 UNION ALL
@@ -541,11 +540,9 @@ PLAYS_INSERT_IGNORE_SQL = f"""
 WITH plays AS (
   SELECT DISTINCT sessionId AS session_id, itemInSession AS item_in_session, epoch_ms(ts) AS start_time,
          TRY_CAST(userId AS BIGINT) AS user_id, level, file_name,
-         CASE WHEN {_FILE_DATE} BETWEEN DATE '{FIRST_LOAD_START}' AND DATE '{FIRST_LOAD_END}' THEN 1
-              WHEN {_FILE_DATE} > DATE '{FIRST_LOAD_END}' THEN 2 END AS load_no
+         CASE WHEN {_FILE_DATE} <= DATE '{FIRST_LOAD_END}' THEN 1 ELSE 2 END AS load_no
   FROM listen_log WHERE page = 'NextSong')
 SELECT session_id, item_in_session, start_time, user_id, level, file_name FROM plays
-WHERE load_no IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY session_id, item_in_session
                            ORDER BY load_no, file_name, start_time, user_id, level) = 1
 """

@@ -28,8 +28,8 @@ from starloom.operators.loads import (
     load_append,
     load_dimension,
     load_replace,
+    merge_latest,
     read_current,
-    upsert_last_wins,
 )
 from starloom.operators.quality import TableChecks, check_suite, raise_on_failure
 from starloom.operators.relational import sequence_id
@@ -111,8 +111,9 @@ def _next_id(spark: SparkSession, path: str, id_col: str) -> int:
 def run_upsert_star(spark: SparkSession, catalogue: DataFrame, log: DataFrame, out_root: str) -> dict[str, str]:
     """Merge catalogue records and log events into five tables below ``out_root``.
 
-    Songs, artists and users are last-write-wins: the batch's latest row of a
-    key (by file then line, or by play time) replaces the stored row in full.
+    Songs, artists and users are last-write-wins: the latest row of a key (by
+    file then line, or by play time) is kept in full, whichever load brought
+    it; the tables store the columns of that order.
     Time rows and plays are inserted only when their key is new.  Play ids
     continue after the stored maximum.  Running it again on the same input
     leaves every table's content unchanged.
@@ -124,11 +125,11 @@ def run_upsert_star(spark: SparkSession, catalogue: DataFrame, log: DataFrame, o
     artist_rows = artist_records(catalogue).drop("song_id")
     run_concurrently({
         "songs": lambda: songs.commit(
-            upsert_last_wins(songs.read(), catalogue.select(*SONG_COLUMNS, *FILE_ORDER), ["song_id"], FILE_ORDER)
+            merge_latest(songs.read(), catalogue.select(*SONG_COLUMNS, *FILE_ORDER), ["song_id"], FILE_ORDER)
         ),
-        "artists": lambda: artists.commit(upsert_last_wins(artists.read(), artist_rows, ["artist_id"], FILE_ORDER)),
+        "artists": lambda: artists.commit(merge_latest(artists.read(), artist_rows, ["artist_id"], FILE_ORDER)),
         "users": lambda: users.commit(
-            upsert_last_wins(users.read(), user_rows(song_plays(log, dedupe=False)), ["user_id"], PLAY_ORDER)
+            merge_latest(users.read(), user_rows(song_plays(log, dedupe=False)), ["user_id"], PLAY_ORDER)
         ),
     })
 

@@ -84,14 +84,15 @@ def scan_csv_dir(spark: SparkSession, root: str, schema: T.StructType, header: b
 
 
 # A CSV field: quoted (inner quotes doubled) or unquoted without commas or quotes.
-CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# Possessive repeats never back up, so fields of any length take constant stack space.
+CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 # One field together with the comma before it (the line gets a leading comma).
-CSV_FIELD_AFTER_COMMA = r',("(?:[^"]|"")*"|[^,"]*)'
+CSV_FIELD_AFTER_COMMA = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 
 
 def csv_line_pattern(n_fields: int) -> str:
     """Regex matching a well-formed CSV line of exactly ``n_fields`` fields."""
-    return rf"^{CSV_FIELD}(?:,{CSV_FIELD}){{{n_fields - 1}}}$"
+    return rf"^{CSV_FIELD}(?:,{CSV_FIELD}){{{n_fields - 1}}}\z"
 
 
 def _unquote(raw: Column) -> Column:

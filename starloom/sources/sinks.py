@@ -26,7 +26,8 @@ CSV_WRITE = {**CSV_COMMON, "emptyValue": '""'}
 # empty string.  Spark compares each value with ``nullValue`` after parsing,
 # so an empty ``nullValue`` would turn "" into null as well; a character that
 # never occurs in the data keeps the two apart.
-CSV_READ = {**CSV_COMMON, "nullValue": "\u0000", "emptyValue": ""}
+# Text may hold line breaks, so lines alone do not delimit records.
+CSV_READ = {**CSV_COMMON, "nullValue": "\u0000", "emptyValue": "", "multiLine": True}
 
 
 def sink_csv(df: DataFrame, path: str, quote_all: bool = False, mode: str = "errorifexists") -> None:

@@ -3,16 +3,19 @@
 A file stream (``readStream.json``) tracks which files have been processed in
 its checkpoint, so each run with ``trigger(availableNow=True)`` takes only
 files it has not seen, and a run that stops part-way resumes from the last
-committed batch.  Each micro-batch is written idempotently: batch ``n``
-inserts only plays whose key is not in batches ``0 .. n-1``, into a fresh
-attempt folder ``batch_id=n/attempt=<id>``.  A batch replayed after a
-restart finds its committed attempt and writes nothing; readers take one
-committed attempt per batch, so nothing is ever overwritten or deleted.
+committed batch.  Each micro-batch is written idempotently: it inserts only
+plays whose key is in no other stored batch, into a fresh attempt folder
+``stream=<id>/batch_id=n/attempt=<id>``.  The stream's id belongs to its
+checkpoint, so a new checkpoint, which counts batches from 0 again, never
+takes an old batch for its own.  A batch replayed after a restart finds its
+committed attempt and writes nothing; readers take one committed attempt per
+batch, so nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,43 +49,36 @@ def play_table_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def _committed_batches(spark: SparkSession, table_path: str) -> dict[int, str]:
-    """Batch id to the path of its first committed attempt."""
+def _committed_batches(spark: SparkSession, table_path: str) -> dict[tuple[str, int], str]:
+    """Stream id and batch id to the path of the batch's first committed attempt."""
     root = table_path.rstrip("/")
     out = {}
-    for name in list_children(spark, root):
-        if not name.startswith("batch_id=") or not name[9:].isdigit():
-            continue
-        for attempt in list_children(spark, f"{root}/{name}"):
-            path = f"{root}/{name}/{attempt}"
-            if attempt.startswith("attempt=") and path_exists(spark, f"{path}/_SUCCESS"):
-                out[int(name[9:])] = path
-                break
+    for stream in list_children(spark, root):
+        for name in list_children(spark, f"{root}/{stream}") if stream.startswith("stream=") else []:
+            if not name.startswith("batch_id=") or not name[9:].isdigit():
+                continue
+            for attempt in list_children(spark, f"{root}/{stream}/{name}"):
+                path = f"{root}/{stream}/{name}/{attempt}"
+                if attempt.startswith("attempt=") and path_exists(spark, f"{path}/_SUCCESS"):
+                    out[stream[7:], int(name[9:])] = path
+                    break
     return out
 
 
-def read_play_table(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame | None:
-    """The loaded plays (one committed attempt per batch), or None before the first batch.
+def read_play_table(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The loaded plays (one committed attempt per batch), or None before the first batch."""
+    paths = sorted(_committed_batches(spark, table_path).values())
+    return spark.read.parquet(*paths).select(*PLAY_TABLE_COLUMNS) if paths else None
 
-    With ``before`` only batches with a smaller id are read.
-    """
-    paths = [p for b, p in sorted(_committed_batches(spark, table_path).items()) if before is None or b < before]
-    if not paths:
-        return None
-    return spark.read.parquet(*paths).select(*PLAY_TABLE_COLUMNS)
-
-
-def _batch_writer(spark: SparkSession, table_path: str):
-    """The ``foreachBatch`` function that writes each micro-batch idempotently."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in _committed_batches(spark, table_path):
-            return
-        stored = read_play_table(spark, table_path, before=batch_id)
-        new = insert_ignore(stored, play_table_rows(batch), PLAY_KEY, ["file_name", "start_time"])
-        new.write.mode("errorifexists").parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
-    return write
+def write_batch(batch: DataFrame, table_path: str, stream_id: str, batch_id: int) -> None:
+    """Store the new plays of one micro-batch, unless an earlier attempt already did."""
+    spark = batch.sparkSession
+    if (stream_id, batch_id) in _committed_batches(spark, table_path):
+        return
+    new = insert_ignore(read_play_table(spark, table_path), play_table_rows(batch), PLAY_KEY, ["file_name", "start_time"])
+    path = f"{table_path.rstrip('/')}/stream={stream_id}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+    new.write.mode("errorifexists").parquet(path)
 
 
 def load_log_incremental(
@@ -103,10 +99,12 @@ def load_log_incremental(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.json(source)
+    stream_id: Future[str] = Future()  # known once the stream has started
     query = (
-        stream.writeStream.foreachBatch(_batch_writer(spark, table_path))
+        stream.writeStream.foreachBatch(lambda batch, n: write_batch(batch, table_path, stream_id.result(), n))
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
     )
+    stream_id.set_result(query.id)
     query.awaitTermination()
