@@ -94,7 +94,7 @@ def dedup_exact(
     entries = entries.repartition(len(buckets), "bucket").sortWithinPartitions("bucket", "key")
     entries.write.partitionBy("bucket").parquet(f"{folder}/index")
 
-    index = spark.read.parquet(f"{folder}/index").drop("bucket")
+    index = spark.read.schema(entries.schema).parquet(f"{folder}/index").drop("bucket")
     return keys.join(index, ["key", "digest"]).select(
         F.col("id").alias(id_col),
         "keep_id",
