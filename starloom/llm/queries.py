@@ -80,12 +80,15 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         page_id(F.col("refers_to")).cast("long").alias("refers_to"),
     )
     first = records.where("record_type = 'response'").select(
-        F.col("page_id").alias("refers_to"), F.struct("payload_bytes", "payload_digest").alias("first")
+        F.col("page_id").alias("first_id"), F.struct("payload_bytes", "payload_digest").alias("first")
     )
-    return records.join(first.dropDuplicates(["refers_to"]), "refers_to", "left").select(
+    # Responses refer to nothing; their own ids spread them over the tasks of the join.
+    target = F.coalesce("refers_to", "page_id")
+    own = F.col("refers_to").isNull()
+    return records.join(first.dropDuplicates(["first_id"]), target == F.col("first_id"), "left").select(
         "page_id",
-        F.coalesce("first.payload_bytes", "payload_bytes").alias("payload_bytes"),
-        F.coalesce("first.payload_digest", "payload_digest").alias("payload_digest"),
+        F.when(own, F.col("payload_bytes")).otherwise(F.col("first.payload_bytes")).alias("payload_bytes"),
+        F.when(own, F.col("payload_digest")).otherwise(F.col("first.payload_digest")).alias("payload_digest"),
         "record_type",
         "refers_to",
     )
