@@ -172,6 +172,7 @@ def keyed_table(
     partition_keys: Sequence[str],
     clustering_keys: Sequence[str],
     order: Sequence[str],
+    stored: bool = True,
 ) -> DataFrame:
     """A query-shaped table: one row per full key, the greatest by ``order`` wins.
 
@@ -179,9 +180,11 @@ def keyed_table(
     write of a key overwrites earlier ones.  Rows come back range-partitioned
     by the partition key and sorted by all keys, ready to be written so key
     lookups read few row groups.  ``order`` columns not among the keys are
-    dropped.
+    dropped.  With ``stored=False`` rows are neither partitioned nor sorted: a
+    single lookup then filters its key before any row is shuffled.
     """
     keys = [*partition_keys, *clustering_keys]
     latest = dedupe_by_key(df, keys, order)
     keep = [c for c in df.columns if c in keys or c not in order]
-    return cluster_rows(latest.select(*keep), partition_keys, clustering_keys)
+    table = latest.select(*keep)
+    return cluster_rows(table, partition_keys, clustering_keys) if stored else table

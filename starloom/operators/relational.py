@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.columns import col
-from starloom.session import ensure_checkpoint_dir
+from starloom.session import work_folder
 
-# Number of sub-groups a large tie group is hashed into (see ``sequence_id``).
-SPREAD_BUCKETS = 4096
 
 
 ColumnOrStr = Column | str
@@ -84,116 +82,46 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrSt
     return best.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns])
 
 
-def _non_null_default(dtype: T.DataType) -> Column:
-    """A typed stand-in for null, so numbering keys stay non-null (a flag column keeps nulls apart)."""
-    if isinstance(dtype, T.TimestampNTZType):
-        return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    if isinstance(dtype, T.TimestampType):
-        return F.expr("TIMESTAMP'1970-01-01 00:00:00'")
-    if isinstance(dtype, T.DateType):
-        return F.expr("DATE'1970-01-01'")
-    if isinstance(dtype, T.StringType):
-        return F.lit("")
-    if isinstance(dtype, T.BooleanType):
-        return F.lit(False)
-    if isinstance(dtype, (T.NumericType,)):
-        return F.lit(0).cast(dtype)
-    raise TypeError(f"cannot number rows ordered by a {dtype.simpleString()} column")
-
-
-def sequence_id(
-    df: DataFrame,
-    order: Sequence[str],
-    id_col: str,
-    start: int = 1,
-    spread: str = "content",
-    checkpoint_input: bool = False,
-) -> DataFrame:
+def sequence_id(df: DataFrame, order: Sequence[str], id_col: str, start: int = 1) -> DataFrame:
     """Add a gap-free ``id_col`` numbering rows ``start .. start+N-1`` by ``order``.
 
     Numbers are non-decreasing in ``order`` (ascending, nulls last); rows that
     tie on every order column get consecutive numbers in an unspecified order.
-    No step puts all rows, or one hot tie group, into a single task:
-
-    1. Rows are tagged with their tie group: the order values plus a spread
-       column that splits one large tie group across tasks.  The default
-       ``spread="content"`` uses a hash of the whole row, which is stable
-       wherever the rows come from; exact copies share a hash, so use it when
-       copies are few (for example after a distinct).  ``spread="split"``
-       uses the input split (``spark_partition_id``), which also spreads exact
-       copies, but is only stable when ``df`` is a narrow projection of a file
-       scan (no shuffle before it), because both passes must see the same
-       partitions.
-    2. Tie-group sizes are counted with a partial aggregate.
-    3. Offsets come from two running sums over the small size table: one over
-       minute buckets of the first order column (a single small window whose
-       size grows with the time span, not the row count) and one inside each
-       bucket.
-    4. ``row_number`` inside each tie group plus its offset gives the id.  The
-       window and the offset join share one hash partitioning, so the full
-       rows are shuffled once.
-
-    ``start`` is the first number, such as a stored maximum plus one.  With
-    ``checkpoint_input`` the input is first checkpointed to the session's
-    shared checkpoint folder: the two passes then read it instead of
-    recomputing an expensive upstream (a distinct and a join, say), its
-    partitions are fixed, and ``spread="split"`` is valid whatever came
-    before.
+    ``start`` is the first number, such as a stored maximum plus one.
+
+    Rows are first written below the session's shared folder, as drawing range
+    bounds takes a pass of its own and would repeat an expensive input.  They
+    are then range-partitioned and sorted once, and written with their
+    partition and position, which fixes both.  A row's
+    number is its position plus the rows of all earlier partitions.  Range
+    bounds also take in the input partition, so rows that share one order value,
+    exact copies included, still spread over many tasks.  Only the table of
+    partition sizes is broadcast; it has one row per partition.
     """
-    if checkpoint_input:
-        ensure_checkpoint_dir(df.sparkSession)
-        df = df.checkpoint(eager=True)
-    order = list(order)
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    tagged_cols = []
-    group_keys: list[str] = []
-    order_exprs: list[Column] = []
-    for i, name in enumerate(order):
-        dtype = fields[name]
-        flag, value = f"_seqn{i}", f"_seqv{i}"
-        tagged_cols += [F.col(name).isNull().alias(flag), F.coalesce(F.col(name), _non_null_default(dtype)).alias(value)]
-        group_keys += [flag, value]
-        order_exprs += [F.col(flag).asc(), F.col(value).asc()]
-    first_type = fields[order[0]]
-    if isinstance(first_type, T.TimestampNTZType):
-        # Whole minutes since the epoch from the wall clock's date, hour and
-        # minute, which involve no zone (timestampdiff would use the session zone).
-        v = F.col("_seqv0")
-        days = F.datediff(F.to_date(v), F.expr("DATE'1970-01-01'")).cast("bigint")
-        bucket = days * 1440 + F.hour(v) * 60 + F.minute(v)
-    elif isinstance(first_type, T.TimestampType):
-        bucket = F.floor(F.unix_micros(F.col("_seqv0")) / F.lit(60_000_000)).cast("bigint")
-    else:
-        bucket = F.col("_seqv0")
-    if spread == "content":
-        spread_col = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(SPREAD_BUCKETS))
-    elif spread == "split":
-        spread_col = F.spark_partition_id().cast("bigint")
-    else:
-        raise ValueError(f"unknown spread {spread!r}; use 'content' or 'split'")
-    tagged = df.select("*", *tagged_cols).select("*", bucket.alias("_seqb"), spread_col.alias("_seqs"))
-    group_keys = ["_seqn0", "_seqb", *group_keys[1:], "_seqs"]
-    group_keys = list(dict.fromkeys(group_keys))
-
-    sizes = tagged.groupBy(*group_keys).agg(F.count(F.lit(1)).alias("_seqc"))
-    bucket_sizes = sizes.groupBy("_seqn0", "_seqb").agg(F.sum("_seqc").alias("_seqbc"))
-    all_buckets = Window.orderBy("_seqn0", "_seqb").rowsBetween(Window.unboundedPreceding, -1)
-    bucket_offsets = bucket_sizes.select(
-        "_seqn0", "_seqb", F.coalesce(F.sum("_seqbc").over(all_buckets), F.lit(0)).alias("_seqbo")
+    split, place = "_input_partition", "_place"
+    ascending = [F.col(c).asc_nulls_last() for c in order]
+    spark, folder = df.sparkSession, work_folder(df.sparkSession, "numbering")
+    df.write.parquet(f"{folder}/input")
+    placed = (
+        spark.read.schema(df.schema).parquet(f"{folder}/input")
+        .withColumn(split, F.spark_partition_id())
+        .repartitionByRange(*ascending, F.col(split))
+        .sortWithinPartitions(*ascending)
+        .withColumn(place, F.monotonically_increasing_id())
+        .drop(split)
     )
-    in_bucket = (
-        Window.partitionBy("_seqn0", "_seqb")
-        .orderBy(*order_exprs, F.col("_seqs").asc())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    group_offsets = sizes.join(bucket_offsets, ["_seqn0", "_seqb"]).select(
-        *group_keys,
-        (F.col("_seqbo") + F.coalesce(F.sum("_seqc").over(in_bucket), F.lit(0))).alias("_seqo"),
-    )
-    in_group = Window.partitionBy(*group_keys).orderBy(F.col("_seqs"))
-    numbered = tagged.withColumn("_seqr", F.row_number().over(in_group)).join(group_offsets, group_keys)
-    ident = (F.lit(int(start)) + F.col("_seqo") + F.col("_seqr") - F.lit(1)).cast("bigint")
-    return numbered.select(ident.alias(id_col), *[F.col(c) for c in df.columns])
+    placed.write.parquet(f"{folder}/placed")
+    stored = spark.read.schema(placed.schema).parquet(f"{folder}/placed")
+
+    # monotonically_increasing_id holds the partition above bit 33 and the position below it.
+    partition = F.shiftright(place, 33)
+    sizes = stored.groupBy(partition.alias("_partition")).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_partition").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_partition", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    position = F.col(place).bitwiseAND(F.lit((1 << 33) - 1))
+    ident = (F.lit(int(start)) + F.col("_offset") + position).cast("bigint")
+    numbered = stored.join(F.broadcast(offsets), partition == F.col("_partition"), "left")
+    return numbered.select(ident.alias(id_col), *df.columns)
 
 
 def count_where(df: DataFrame, predicates: Mapping[str, Column], total: str | None = "total_rows") -> DataFrame:

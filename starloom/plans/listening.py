@@ -361,6 +361,46 @@ def level_switches(plays: DataFrame) -> DataFrame:
     )
 
 
+def weekly_retention(plays: DataFrame) -> DataFrame:
+    """Share of each week's new listeners who play again in each later week, by the level they started on.
+
+    Weeks are named by their Monday.  Plays shrink to one row per user and week
+    before a user's weeks meet, and everything after that has at most one row
+    per cohort and week.  Weeks in which nobody played are left out.
+    """
+    day = F.to_date(epoch_millis_to_timestamp("ts"))
+    weeks = (
+        user_rows(plays)
+        .withColumn("week", F.date_sub(day, F.weekday(day)))
+        .groupBy("user_id", "week")
+        .agg(F.min_by("level", F.struct(*PLAY_ORDER)).alias("level"))
+    )
+    of_user = Window.partitionBy("user_id").orderBy("week")
+    active = (
+        weeks.select("week", F.first("week").over(of_user).alias("cohort_week"), F.first("level").over(of_user).alias("first_level"))
+        .groupBy("cohort_week", "first_level", "week")
+        .agg(F.count(F.lit(1)).alias("users"))
+    )
+    cohorts = active.groupBy("cohort_week", "first_level").agg(
+        F.map_from_entries(F.collect_list(F.struct("week", "users"))).alias("users_by_week")
+    )
+    played = active.groupBy("week").agg(F.count(F.lit(1)).alias("_cohorts"))
+    last_week = F.max(F.array_max(F.map_keys("users_by_week"))).over(Window.partitionBy(F.lit(0)))
+    grid = cohorts.withColumn("last_week", last_week).withColumn(
+        "week", F.explode(F.expr("sequence(cohort_week, last_week, INTERVAL 7 DAYS)"))
+    )
+    cohort_users = F.col("users_by_week")[F.col("cohort_week")]
+    active_users = F.coalesce(F.try_element_at("users_by_week", F.col("week")), F.lit(0))
+    return grid.join(played, "week", "left_semi").select(
+        "cohort_week",
+        "first_level",
+        (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"),
+        cohort_users.alias("cohort_users"),
+        active_users.alias("active_users"),
+        (active_users / cohort_users).alias("retention"),
+    )
+
+
 # ------------------------------------------------------------- songplays ---
 
 def songplay_rows(matched: DataFrame, precision: str) -> DataFrame:
@@ -378,32 +418,8 @@ def songplay_rows(matched: DataFrame, precision: str) -> DataFrame:
 
 
 def songplays_numbered(matched: DataFrame, precision: str, order: list[str], start: int = 1) -> DataFrame:
-    """Songplays with a gap-free ``songplay_id`` non-decreasing in ``order``.
-
-    The matched rows are checkpointed once, so numbering reads them twice
-    instead of repeating the distinct and the join, and tie groups are
-    spread by checkpoint partition.
-    """
-    rows = matched.select(
-        *[F.col(c) for c in matched.columns],
-        start_time(precision).alias("_sp_start_time"),
-        F.col("sessionId").alias("_sp_session_id"),
-    )
-    mapping = {"start_time": "_sp_start_time", "session_id": "_sp_session_id"}
-    numbered = sequence_id(
-        rows, [mapping[o] for o in order], "songplay_id", start=start, spread="split", checkpoint_input=True
-    )
-    return numbered.select(
-        "songplay_id",
-        start_time(precision).alias("start_time"),
-        user_id_from_text("userId").alias("user_id"),
-        "level",
-        "song_id",
-        "artist_id",
-        F.col("sessionId").alias("session_id"),
-        "location",
-        F.col("userAgent").alias("user_agent"),
-    )
+    """Songplays with a gap-free ``songplay_id`` non-decreasing in ``order``."""
+    return sequence_id(songplay_rows(matched, precision), order, "songplay_id", start=start)
 
 
 # ------------------------------------------------------- reference SQL ---
@@ -562,3 +578,21 @@ SELECT user_id, count(*) FILTER (WHERE prev = 'free' AND level = 'paid') AS to_p
        count(*) FILTER (WHERE prev = 'paid' AND level = 'free') AS to_free
 FROM l GROUP BY user_id
 """
+
+WEEKLY_RETENTION_SQL = """
+WITH p AS (
+  SELECT TRY_CAST(userId AS BIGINT) AS user_id, level, ts, sessionId, itemInSession,
+         CAST(date_trunc('week', epoch_ms(ts)) AS DATE) AS week
+  FROM listen_log WHERE page = 'NextSong' AND TRY_CAST(userId AS BIGINT) IS NOT NULL),
+u AS (
+  SELECT user_id, week AS cohort_week, level AS first_level FROM p
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ts, sessionId, itemInSession) = 1),
+c AS (SELECT cohort_week, first_level, count(*) AS cohort_users FROM u GROUP BY ALL),
+a AS (
+  SELECT cohort_week, first_level, week, count(DISTINCT user_id) AS active_users
+  FROM u JOIN p USING (user_id) GROUP BY ALL)
+SELECT c.cohort_week, c.first_level, CAST((w.week - c.cohort_week) // 7 AS INTEGER) AS weeks_since, c.cohort_users,
+       coalesce(a.active_users, 0) AS active_users, coalesce(a.active_users, 0) / c.cohort_users AS retention
+FROM c JOIN (SELECT DISTINCT week FROM p) w ON w.week >= c.cohort_week
+LEFT JOIN a ON a.cohort_week = c.cohort_week AND a.first_level = c.first_level AND a.week = w.week
+"""

@@ -67,27 +67,27 @@ def _keyed_rows(extract: DataFrame) -> DataFrame:
     )
 
 
-def plays_by_session(extract: DataFrame) -> DataFrame:
+def plays_by_session(extract: DataFrame, stored: bool = True) -> DataFrame:
     """Artist, song and length keyed by (session_id, item_in_session)."""
     rows = _keyed_rows(extract).select("session_id", "item_in_session", "artist_name", "song_name", "song_length", *LINE_ORDER)
-    return keyed_table(rows, ["session_id"], ["item_in_session"], LINE_ORDER)
+    return keyed_table(rows, ["session_id"], ["item_in_session"], LINE_ORDER, stored)
 
 
-def plays_by_user(extract: DataFrame) -> DataFrame:
+def plays_by_user(extract: DataFrame, stored: bool = True) -> DataFrame:
     """Plays keyed by (session_id, user_id), clustered by item_in_session."""
     rows = _keyed_rows(extract).where(F.col("user_id").isNotNull()).select(
         "session_id", "user_id", "item_in_session", "user_first_name", "user_last_name",
         "artist_name", "song_name", *LINE_ORDER,
     )
-    return keyed_table(rows, ["session_id", "user_id"], ["item_in_session"], LINE_ORDER)
+    return keyed_table(rows, ["session_id", "user_id"], ["item_in_session"], LINE_ORDER, stored)
 
 
-def users_by_song(extract: DataFrame) -> DataFrame:
+def users_by_song(extract: DataFrame, stored: bool = True) -> DataFrame:
     """One row per (song_name, user_id); repeat plays collapse, namesakes stay apart."""
     rows = _keyed_rows(extract).where(F.col("song_name").isNotNull() & F.col("user_id").isNotNull()).select(
         "song_name", "user_id", "user_first_name", "user_last_name", *LINE_ORDER
     )
-    return keyed_table(rows, ["song_name"], ["user_id"], LINE_ORDER)
+    return keyed_table(rows, ["song_name"], ["user_id"], LINE_ORDER, stored)
 
 
 def song_at_position(table: DataFrame, session_id: int, item_in_session: int) -> DataFrame:

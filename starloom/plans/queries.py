@@ -246,6 +246,11 @@ def level_switches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.level_switches(L.song_plays(L.read_log(spark, tables_dir), dedupe=False))
 
 
+def weekly_listener_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each week's new listeners who return in later weeks, for free and paid starters."""
+    return L.weekly_retention(L.song_plays(L.read_log(spark, tables_dir), dedupe=False))
+
+
 def approx_daily_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact plays and estimated distinct listeners per UTC day (HyperLogLog, 1% error)."""
     plays = L.song_plays(L.read_log(spark, tables_dir))
@@ -348,17 +353,17 @@ def users_by_song(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def song_at_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The artist, song and length at an example session and position."""
-    return K.song_at_position(plays_by_session(spark, tables_dir), K.EXAMPLE_SESSION_ID, K.EXAMPLE_ITEM_IN_SESSION)
+    return K.song_at_position(K.plays_by_session(_extract_with_lineage(spark, tables_dir), stored=False), K.EXAMPLE_SESSION_ID, K.EXAMPLE_ITEM_IN_SESSION)
 
 
 def session_playlist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An example user's songs in one session, in play order."""
-    return K.session_playlist(plays_by_user(spark, tables_dir), K.EXAMPLE_SESSION_ID, K.EXAMPLE_USER_ID)
+    return K.session_playlist(K.plays_by_user(_extract_with_lineage(spark, tables_dir), stored=False), K.EXAMPLE_SESSION_ID, K.EXAMPLE_USER_ID)
 
 
 def song_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The users who played an example song."""
-    return K.song_listeners(users_by_song(spark, tables_dir), K.EXAMPLE_SONG_NAME)
+    return K.song_listeners(K.users_by_song(_extract_with_lineage(spark, tables_dir), stored=False), K.EXAMPLE_SONG_NAME)
 
 
 def extract_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -123,11 +123,9 @@ def trip_fact(clean: DataFrame, loaded_at: dt.datetime, start: int = 1) -> DataF
     """The trip fact: every cleaned row with a gap-free ``trip_id`` in start-time order.
 
     Ids run ``start .. start+N-1``, non-decreasing in ``start_ts`` with
-    unparsed times last.  ``clean`` must be a narrow projection of a file scan
-    (``clean_trips`` of a read, or a staged copy): tie groups, exact repeats
-    included, are then spread by input split.
+    unparsed times last.
     """
-    numbered = sequence_id(trip_rows(clean), ["start_ts"], "trip_id", start=start, spread="split")
+    numbered = sequence_id(trip_rows(clean).select(*FACT_COLUMNS[1:]), ["start_ts"], "trip_id", start=start)
     return numbered.select(*FACT_COLUMNS, F.lit(loaded_at).alias("insert_ts"))
 
 
@@ -458,7 +456,8 @@ def append_trip_archives(spark: SparkSession, raw: DataFrame, fact_path: str, lo
     if not new:
         return []
     clean = clean_trips(raw.where(F.col("source_file").isin(new)))
-    numbered = sequence_id(trip_rows(clean), ["source_file", "start_ts"], "trip_id", start=(top or 0) + 1, spread="split")
+    rows = trip_rows(clean).select("source_file", *FACT_COLUMNS[1:])
+    numbered = sequence_id(rows, ["source_file", "start_ts"], "trip_id", start=(top or 0) + 1)
     out = numbered.select(*FACT_COLUMNS[:1], "source_file", *FACT_COLUMNS[1:], F.lit(loaded_at).alias("insert_ts"))
     out.sortWithinPartitions("start_ts").write.mode("append").parquet(fact_path)
     return new

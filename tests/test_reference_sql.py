@@ -62,6 +62,7 @@ CASES = {
     "trip_weather_warehouse": (q.trip_weather_warehouse, trips.TRIP_WEATHER_WAREHOUSE_SQL),
     "station_flow": (q.station_flow, trips.STATION_FLOW_SQL),
     "listening_by_hour_and_level": (q.listening_by_hour_and_level, listening.LISTENING_BY_HOUR_AND_LEVEL_SQL),
+    "weekly_listener_retention": (q.weekly_listener_retention, listening.WEEKLY_RETENTION_SQL),
     "level_switches": (q.level_switches, listening.LEVEL_SWITCHES_SQL),
 }
 ORDERED = {

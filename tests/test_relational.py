@@ -62,10 +62,10 @@ def test_sequence_id_with_two_order_columns_and_a_start(spark):
     _check_numbering(numbered, ["ts", "s"])
 
 
-def test_sequence_id_split_spread_on_a_scan(spark, tmp_path):
+def test_sequence_id_on_a_scan(spark, tmp_path):
     path = str(tmp_path / "rows")
     spark.createDataFrame(_tie_heavy_rows(), "ts timestamp_ntz, s int, tag string").repartition(5).write.parquet(path)
-    numbered = sequence_id(spark.read.parquet(path), ["ts"], "seq", spread="split")
+    numbered = sequence_id(spark.read.parquet(path), ["ts"], "seq")
     _check_numbering(numbered, ["ts"])
 
 
@@ -78,7 +78,7 @@ def test_sequence_id_on_text_order(spark):
 def test_sequence_id_plan_has_no_single_partition_exchange_of_rows(spark):
     df = spark.range(1000).select(F.col("id"), F.timestamp_seconds(F.col("id") % 37).cast("timestamp_ntz").alias("ts"))
     plan = sequence_id(df, ["ts"], "seq")._jdf.queryExecution().executedPlan().toString()
-    # The only single-partition exchange is the one over per-minute totals.
+    # The only single-partition exchange is the one over partition sizes.
     assert plan.count("SinglePartition") <= 1
 
 
@@ -128,6 +128,6 @@ def test_sequence_id_ignores_the_session_zone(spark):
     assert [t for _, t in got] == [r[0] for r in rows]
 
 
-def test_sequence_id_after_a_shuffle_with_checkpoint(spark):
+def test_sequence_id_after_a_shuffle(spark):
     df = spark.createDataFrame(_tie_heavy_rows(800, seed=11), "ts timestamp_ntz, s int, tag string").distinct()
-    _check_numbering(sequence_id(df, ["ts"], "seq", spread="split", checkpoint_input=True), ["ts"])
+    _check_numbering(sequence_id(df, ["ts"], "seq"), ["ts"])
