@@ -64,6 +64,9 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, tables, query):
     assert "partial_" in before_shuffle
 
 
-def test_registered_lookups_read_stored_tables_with_pushed_filters(spark, tables):
-    plan = q.session_playlist(spark, tables)._jdf.queryExecution().executedPlan().toString()
-    assert "EqualTo(session_id,500003)" in plan[plan.index("PushedFilters"):]
+@pytest.mark.parametrize("query, key", [(q.song_at_position, "= 500003"), (q.session_playlist, "= 500003"),
+                                        (q.song_listeners, f"= {K.EXAMPLE_SONG_NAME}")], ids=["position", "playlist", "listeners"])
+def test_single_lookups_filter_their_key_before_any_shuffle(spark, tables, query, key):
+    plan = query(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan[plan.rindex("Exchange"):]
+    assert key in before_shuffle[before_shuffle.index("Filter"):]
