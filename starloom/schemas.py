@@ -22,6 +22,11 @@ SONG_FIELDS = T.StructType([
     T.StructField("num_songs", T.LongType()),
 ])
 
+# Catalogue records that carry the file and line they came from.
+SONG_FIELDS_WITH_FILE = T.StructType([
+    *SONG_FIELDS.fields, T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
+])
+
 # Listening-log event fields, in the log's own order and casing.
 LOG_FIELDS = T.StructType([
     T.StructField("artist", T.StringType()),
