@@ -1,69 +1,22 @@
-"""Relational building blocks: projections, filters, dedup, numbering, sets and sorts.
+"""Relational building blocks: dedup by key, numbering, stacking and clustering.
 
-Most helpers are one or two DataFrame calls; they exist so the table builders
-state their intent (``dedupe_by_key`` instead of a hand-rolled window) and so
-every dedup and numbering is deterministic: Spark has no arrival order, so
+Every dedup and numbering is deterministic: Spark has no arrival order, so
 each "last write wins" takes an explicit total order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starloom.functions.columns import col
 from starloom.session import work_folder
 
-
-
 ColumnOrStr = Column | str
 
 
-def project_rename(df: DataFrame, mapping: Mapping[str, ColumnOrStr] | Sequence) -> DataFrame:
-    """Select and rename columns: ``{"new": "old" | Column}`` or a list of ``(new, old)``."""
-    items = mapping.items() if isinstance(mapping, Mapping) else mapping
-    return df.select(*[col(src).alias(dst) for dst, src in items])
-
-
-def cast_columns(df: DataFrame, schema: T.StructType, strict: bool = False) -> DataFrame:
-    """Cast columns to a schema by name; bad values become null unless ``strict``."""
-    cols = []
-    for field in schema.fields:
-        c = F.col(field.name)
-        cols.append((c.cast(field.dataType) if strict else c.try_cast(field.dataType)).alias(field.name))
-    return df.select(*cols)
-
-
-def filter_not_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Drop rows where any of ``cols`` is null."""
-    cond = None
-    for c in cols:
-        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
-    return df if cond is None else df.where(cond)
-
-
-def filter_non_empty(df: DataFrame, c: str) -> DataFrame:
-    """Keep rows whose text column is neither null nor the empty string."""
-    return df.where(F.col(c) != "")
-
-
-def filter_by_key(df: DataFrame, **equals) -> DataFrame:
-    """Conjunctive equality lookup; Catalyst pushes it to the scan or below aggregates."""
-    cond = None
-    for name, value in equals.items():
-        term = F.col(name) == F.lit(value)
-        cond = term if cond is None else cond & term
-    return df if cond is None else df.where(cond)
-
-
-def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Whole-row distinct over ``cols`` (all columns by default); null equals null."""
-    return (df.select(*cols) if cols else df).distinct()
-
-
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrStr]) -> DataFrame:
     """One row per key: the row with the greatest ``order``, other columns breaking ties.
 
@@ -124,25 +77,6 @@ def sequence_id(df: DataFrame, order: Sequence[str], id_col: str, start: int = 1
     return numbered.select(ident.alias(id_col), *df.columns)
 
 
-def count_where(df: DataFrame, predicates: Mapping[str, Column], total: str | None = "total_rows") -> DataFrame:
-    """Row count plus filtered counts in one aggregate pass."""
-    aggs = [F.count(F.lit(1)).alias(total)] if total else []
-    aggs += [F.count_if(p).alias(name) for name, p in predicates.items()]
-    return df.agg(*aggs)
-
-
-def group_count(df: DataFrame, keys: Sequence[str], c: str, alias: str) -> DataFrame:
-    """Non-null count of ``c`` per group."""
-    return df.groupBy(*keys).agg(F.count(c).alias(alias))
-
-
-def group_avg_min_max(df: DataFrame, key: ColumnOrStr, c: str, scale: int = 0) -> DataFrame:
-    """Rounded average, minimum and maximum of ``c`` per group."""
-    return df.groupBy(key).agg(
-        F.round(F.avg(c), scale).alias(f"avg_{c}"), F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}")
-    )
-
-
 def union_roles(df: DataFrame, groups: Sequence[Mapping[str, str]]) -> DataFrame:
     """Stack several column groups (such as trip start and end) into rows in one scan.
 
@@ -155,24 +89,6 @@ def union_roles(df: DataFrame, groups: Sequence[Mapping[str, str]]) -> DataFrame
     return df.select(F.inline(F.array(*structs)))
 
 
-def union_distinct(*frames: DataFrame) -> DataFrame:
-    """Union by name and drop duplicates (one shuffle, with partial aggregation)."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.distinct()
-
-
-def sort_rows(df: DataFrame, order: Sequence[ColumnOrStr]) -> DataFrame:
-    """Global sort; reserved for query results, not stored tables."""
-    return df.orderBy(*[col(o) for o in order])
-
-
-def preview_rows(df: DataFrame, n: int, order: Sequence[ColumnOrStr]) -> DataFrame:
-    """First ``n`` rows by ``order``; planned as a top-k, not a full sort."""
-    return df.orderBy(*[col(o) for o in order]).limit(n)
-
-
 def cluster_rows(df: DataFrame, partition_keys: Sequence[str], clustering_keys: Sequence[str]) -> DataFrame:
     """Range-partition and sort rows by the full key (partition key, then clustering key).
 

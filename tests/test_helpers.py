@@ -9,43 +9,12 @@ from pyspark.sql import types as T
 
 from starloom.functions.columns import audit_timestamp
 from starloom.operators import quality as Q
-from starloom.operators.relational import (
-    cast_columns,
-    filter_by_key,
-    filter_non_empty,
-    filter_not_null,
-    group_avg_min_max,
-    group_count,
-    project_rename,
-)
 from starloom.plans import queries as q
 from starloom.plans import trips as Tr
 from starloom.sources.files import scan_csv_dir
 from tests.conftest import at, duck
 
 
-def test_projection_casts_and_filters(spark, tmp_path):
-    df = spark.createDataFrame([("1", "a", "x"), ("", None, "y"), ("3", "", None)], "n string, s string, t string")
-    renamed = project_rename(df, {"num": "n", "text": F.upper("s")})
-    assert renamed.columns == ["num", "text"]
-    typed = cast_columns(renamed, T.StructType([T.StructField("num", T.IntegerType()), T.StructField("text", T.StringType())]))
-    assert [tuple(r) for r in typed.collect()] == [(1, "A"), (None, None), (3, "")]
-    assert filter_not_null(df, ["s", "t"]).count() == 1
-    assert [r["n"] for r in filter_non_empty(df, "s").collect()] == ["1"]
-    path = str(tmp_path / "p")
-    df.write.parquet(path)
-    looked_up = filter_by_key(spark.read.parquet(path), n="3")
-    assert "EqualTo(n,3)" in looked_up._jdf.queryExecution().executedPlan().toString()
-    assert looked_up.count() == 1
-
-
-def test_group_helpers(spark):
-    df = spark.createDataFrame([("a", 1), ("a", None), ("b", 2), ("b", 5)], "k string, v int")
-    assert {r[0]: r[1] for r in group_count(df, ["k"], "v", "n").collect()} == {"a": 1, "b": 2}
-    got = {r[0]: tuple(r[1:]) for r in group_avg_min_max(df, "k", "v").collect()}
-    assert got == {"a": (1.0, 1, 1), "b": (4.0, 2, 5)}
-
-
 def test_csv_folder_scan_skips_each_header(spark, tmp_path):
     for name, rows in (("a.csv", ["x,y", "1,\"p, q\"", "2,r"]), ("b.csv", ["x,y", "3,s"])):
         (tmp_path / "sub").mkdir(exist_ok=True)
@@ -113,15 +82,9 @@ def test_command_line_lists_every_question(capsys):
     assert any(line.startswith("trips_by_freezing: ") for line in listed)
 
 
-def test_sorting_distinct_and_json_glob(spark, tmp_path):
-    from starloom.operators.relational import distinct_rows, sort_rows
+def test_json_glob(spark, tmp_path):
     from starloom.sources.files import scan_json_glob
 
-    df = spark.createDataFrame([(2, "b"), (1, "a"), (2, "b"), (None, "c")], "n int, s string")
-    assert [tuple(r) for r in sort_rows(distinct_rows(df), [F.col("n").desc_nulls_last()]).collect()] == [
-        (2, "b"), (1, "a"), (None, "c")
-    ]
-    assert distinct_rows(df, ["s"]).count() == 3
     for d in ("x/1", "y/2"):
         (tmp_path / d).mkdir(parents=True)
         (tmp_path / d / "r.json").write_text('{"k": 1, "v": "q"}\n')

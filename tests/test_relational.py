@@ -9,11 +9,8 @@ from pyspark.sql import functions as F
 
 from starloom.operators.relational import (
     cluster_rows,
-    count_where,
     dedupe_by_key,
-    preview_rows,
     sequence_id,
-    union_distinct,
     union_roles,
 )
 from tests.conftest import at
@@ -97,21 +94,12 @@ def test_union_roles_reads_both_ends(spark):
     assert sorted(tuple(r) for r in got) == [(1, "a"), (2, "b")]
 
 
-def test_union_distinct_and_count_where(spark):
-    a = spark.createDataFrame([(1,), (2,)], "x int")
-    b = spark.createDataFrame([(2,), (3,), (None,)], "x int")
-    assert sorted((r[0] is None, r[0]) for r in union_distinct(a, b).collect()) == [(False, 1), (False, 2), (False, 3), (True, None)]
-    row = count_where(b, {"big": F.col("x") > 2}).first()
-    assert (row["total_rows"], row["big"]) == (3, 1)
-
-
-def test_cluster_rows_sorts_each_partition_and_preview_is_top_k(spark):
+def test_cluster_rows_sorts_each_partition(spark):
     df = spark.createDataFrame([(i % 7, 100 - i) for i in range(100)], "p int, c int")
     parts = cluster_rows(df, ["p"], ["c"]).rdd.glom().collect()
     for part in parts:
         keys = [(r["p"], r["c"]) for r in part]
         assert keys == sorted(keys)
-    assert [r["c"] for r in preview_rows(df, 3, ["c"]).collect()] == [1, 2, 3]
 
 
 def test_sequence_id_ignores_the_session_zone(spark):
