@@ -10,19 +10,22 @@ shingles decides.
 A sketch may be shared by a third of all documents, so candidates are never
 paired with each other.  First, every document is compared with one leader: of
 those it shares a sketch with, the one that shares most sketches with others,
-as an original does with its edited copies.  Then documents that share two
-sketches, and are thus more alike, meet the leader of each such smaller bucket,
-unless they already found the same leader.
+as an original does with its edited copies.
+
+Some sketches are then still shared by several classes, mostly because their
+texts have a passage in common.  For these documents, shingles are ranked by how
+many of them hold each.  Two texts that are alike enough must share one of their
+rarest shingles, so every pair of different classes that does is aligned.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.words import LETTERS, Spans, mix, signed, texts_of, word_hashes
@@ -121,6 +124,47 @@ def _aligned(length: int, least: float):
     return run
 
 
+def _listed(length: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, text in enumerate(texts_of(batch["text"])):
+                found = shingles(text, length)
+                node = batch["node"].take(pa.array(np.full(len(found), i)))
+                size = pa.array(np.full(len(found), len(found), np.int32))
+                yield pa.RecordBatch.from_arrays([node, size, signed(found)], ["node", "size", "shingle"])
+
+    return run
+
+
+def rare_pairs(listed: DataFrame, classes: DataFrame, least: float, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``node, leader`` of all pairs of different classes whose similarity can reach ``least``.
+
+    ``listed`` has ``node, size, shingle`` for each of the ``size`` shingles of
+    a node, ``classes`` has ``node, class``; ``stored`` writes a table and reads it.
+
+    Texts of ``a`` and ``b`` shingles that are similar have at least
+    ``(a + b) * least / (1 + least)`` in common.  In any order of all shingles,
+    at least that many stand in both texts from the first common one on.  With
+    the rarest first, a passage that many texts hold brings two together only if
+    they have little else.
+    """
+    counted = listed.withColumn("n", F.count("*").over(Window.partitionBy("shingle"))).where("n > 1")
+    ranked = counted.groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("rare"))
+    # Whatever the other text's size, at least ``least`` of this one's shingles are common.
+    early = F.expr(f"slice(rare, 1, greatest(0, size(rare) + 1 - cast(ceil(size * {least!r}D - 1e-6D) as int)))")
+    ranked = ranked.select("node", "size", F.size("rare").alias("n"), F.posexplode(early).alias("place", "rare"))
+    ranked = ranked.select("node", "size", F.expr("n - place").alias("following"), "rare.shingle")
+    ranked = stored(ranked.join(classes, "node"), "rare")
+
+    # The members of a shingle's largest class need not meet each other, only the rest.
+    held = ranked.groupBy("shingle", "class").agg(F.count("*").alias("n")).groupBy("shingle")
+    held = held.agg(F.max(F.struct("n", "class"))["class"].alias("largest"), F.count("*").alias("n")).where("n > 1").drop("n")
+    a, b = ranked.join(held, "shingle").where("class <> largest").alias("a"), ranked.alias("b")
+    enough = f"least(a.following, b.following) >= (a.size + b.size) * {least / (1 + least)!r}D - 1e-6D"
+    pairs = a.join(b, F.expr(f"a.shingle = b.shingle AND a.class <> b.class AND {enough}"))
+    return pairs.select(F.expr("least(a.node, b.node)").alias("node"), F.expr("greatest(a.node, b.node)").alias("leader")).distinct()
+
+
 def connected(links: DataFrame, folder: str) -> DataFrame:
     """``node, class`` of every linked node: the smallest node it is connected to.
 
@@ -202,14 +246,13 @@ def group_near_duplicates(
     best = buckets.join(leaders, "sketch").groupBy("node").agg(F.max("lead").alias("lead"))
     first = linked(best.select("node", F.col("lead.node").alias("leader")).where("node <> leader"), "first-links")
 
-    own = buckets.groupBy("node").agg(F.sort_array(F.collect_list(F.struct(F.expr("sketch & 255"), "sketch"))).alias("own"))
-    couples = F.expr("transform(sequence(1, size(own) - 1), i -> xxhash64(own[i - 1].sketch, own[i].sketch))")
-    couples = own.where("size(own) > 1").select("node", F.explode(couples).alias("couple"))
-    couples = couples.join(first.groupBy("node").agg(F.min("leader").alias("home")), "node", "left")
-    couples = couples.withColumn("member", F.struct(F.xxhash64("node"), "node", F.coalesce("home", "node").alias("home")))
-    leads = couples.groupBy("couple").agg(F.min("member").alias("lead"))
-    pairs = couples.join(leads, "couple").where("member.home <> lead.home").select("member.node", F.col("lead.node").alias("leader")).distinct()
-    classes = connected(first.union(linked(pairs, "more-links")), folder)
+    classes = connected(first, f"{folder}/first")
+    classes = buckets.join(classes, "node", "left").select("node", "sketch", F.coalesce("class", "node").alias("class"))
+    several = classes.groupBy("sketch").agg(F.expr("min(class) <> max(class)").alias("several")).where("several")
+    unsettled = stored(classes.join(several, "sketch").select("node", "class").distinct(), "unsettled")
+    listed = texts.join(unsettled, "node").select("node", "text").mapInArrow(_listed(length), "node binary, size int, shingle long")
+    more = linked(rare_pairs(listed, unsettled, least, stored), "more-links")
+    classes = connected(first.union(more), f"{folder}/all")
 
     ids = ids.join(classes, "node", "left").select("id", F.coalesce("class", "node").alias("class"))
     sizes = ids.groupBy("class").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size"))

@@ -108,6 +108,17 @@ def test_near_duplicates(spark, docs, empty):
     assert group_near_duplicates(near, text_col="other").select("class_id").distinct().count() == len(copies)
 
 
+def test_near_duplicates_among_texts_with_a_common_passage(spark):
+    draw = random.Random(11)
+    passage, data = draw.choices(WORDS, k=160), []
+    for _ in range(300):
+        own = draw.choices(WORDS, k=40)
+        edited = [w if k % 10 != 5 else "changed" for k, w in enumerate(own)]  # 0.81 similar to the original, other texts 0.66
+        data += [" ".join(passage + own), " ".join(passage + edited)]
+    got = group_near_duplicates(spark.createDataFrame(list(enumerate(data)), "doc_id long, text string"))
+    assert rows(got, "doc_id", "class_id", "class_size") == sorted(((i, i - i % 2, 2) for i in range(600)), key=str)
+
+
 def test_alignment_needs_the_same_order():
     a = np.arange(100, dtype=np.uint64)
     assert aligned_similarity(a, a, 0.8) == 1
