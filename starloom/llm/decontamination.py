@@ -1,10 +1,10 @@
 """Finding benchmark passages in training documents by spaced-seed hashing.
 
 A mask marks the positions of a short window of words that are hashed; the
-others may differ.  With several fixed masks, a passage still gives equal
-hashes where some of its words were replaced.  Hashes of all windows of the
-benchmark are looked up for every window of every document, and the overlap
-around each hit is compared word by word.
+others may differ.  The masks are chosen so that a passage always gives an equal
+hash under one of them, whichever of its words were replaced.  Hashes of all
+windows of the benchmark are looked up for every window of every document.
+Where enough words near a hit are equal, the overlap is compared word by word.
 """
 
 from __future__ import annotations
@@ -18,10 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from starloom.llm.words import LETTERS, Spans, mix, texts_of, word_hashes
+from starloom.llm.words import LETTERS, mix, texts_of, word_hashes
 
-#: 1 marks a word that is hashed.
-MASKS = ("111011010011", "110100110111", "101111001101", "110010101111")
+HITS_AT_ONCE = 50_000
 BYTES_AT_ONCE = 16_000_000
 FOUND = pa.list_(pa.struct([("item_id", pa.string()), ("first_word", pa.int32()), ("n_words", pa.int32()), ("similarity", pa.float64())]))
 FOUND_SQL = "array<struct<item_id:{},first_word:int,n_words:int,similarity:double>>"
@@ -36,29 +35,41 @@ def _masked(words: np.ndarray, mask: str) -> np.ndarray:
     return mix(total)
 
 
-def _windows(words: np.ndarray, short: list[int]) -> np.ndarray:
-    """Hashes under every mask, then of whole windows of each length in ``short``, one after the other."""
-    return np.concatenate([*(_masked(words, m) for m in MASKS), *(Spans(words).windows(n) for n in short)])
+def masks_for(shortest: int, longest: int, least: float) -> tuple[str, ...]:
+    """Masks of which one hits every stretch of ``shortest`` to ``longest`` words with a share of ``least`` equal; 1 marks a hashed word.
 
-
-def _offsets(n_words: int, short: list[int]) -> np.ndarray:
-    """The first word of each hash of ``_windows``."""
-    return np.concatenate([np.arange(max(0, n_words - n + 1)) for n in [*map(len, MASKS), *short]])
+    Replaced words cut a stretch into runs of equal words.  The longest run has
+    at least the mean length, rounded up.  If it is no longer than an exact
+    mean, all runs are that long and one replaced word apart.
+    """
+    lengths = np.arange(shortest, longest + 1)
+    equal = -(-lengths * round(least * 1000) // 1000)
+    runs = lengths - equal + 1
+    sure = -(-equal // runs)
+    run = max(1, int(sure.min()))
+    tight = sure == run
+    if ((equal == run * runs) & (runs > 1))[tight].all():
+        return "1" * (run + 1), "1" * run + "01"
+    return ("1" * run,)
 
 
 class SeedIndex:
-    """The hashed windows of some benchmark items; items shorter than a mask are found only whole and unchanged."""
+    """The hashed windows of some benchmark items."""
 
     def __init__(self, texts: list[np.ndarray], least_words: int, least: float):
         self.items = [word_hashes(t, LETTERS, lower=True) for t in texts]
         self.least_words, self.least = least_words, least
-        self.short = sorted({len(w) for w in self.items if 0 < len(w) < len(MASKS[0])})
+        self.sizes = np.array([len(w) for w in self.items], np.int64)
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        self.words = np.concatenate([np.zeros(0, np.uint64), *self.items])
+        masks = {n: masks_for(min(least_words, n), n, least) for n in set(self.sizes.tolist()) if n}
+        self.masks = sorted({m for some in masks.values() for m in some})
         hashes, items, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for i, words in enumerate(self.items):
-            own = [len(words)] if len(words) in self.short else []
-            hashes.append(_windows(words, own))
-            places.append(_offsets(len(words), own))
-            items.append(np.full(len(places[-1]), i))
+            for mask in masks.get(len(words), ()):
+                hashes.append(_masked(words, mask))
+                places.append(np.arange(len(hashes[-1])))
+                items.append(np.full(len(hashes[-1]), i))
         order = np.argsort(np.concatenate(hashes))
         self.hashes, self.at, self.places = (np.concatenate(x)[order] for x in (hashes, items, places))
         self.shift = np.uint64(64 - max(16, len(order).bit_length() + 5))
@@ -68,13 +79,17 @@ class SeedIndex:
     def overlaps(self, text: np.ndarray) -> dict[int, tuple[int, int, float]]:
         """For each item found in a text, the first word, length and share of equal words of its longest overlap."""
         words = word_hashes(text, LETTERS, lower=True)
-        hashes = _windows(words, self.short)
-        likely = np.flatnonzero(self.seen[hashes >> self.shift])
-        if not len(likely):
-            return {}
-        low, high = (np.searchsorted(self.hashes, hashes[likely], side) for side in ("left", "right"))
-        starts = _offsets(len(words), self.short)[likely]
-        tries = {(int(self.at[j]), int(s) - int(self.places[j])) for s, a, b in zip(starts, low, high, strict=True) for j in range(a, b)}
+        tries: set[tuple[int, int]] = set()
+        for mask in self.masks:
+            hashes = _masked(words, mask)
+            likely = np.flatnonzero(self.seen[hashes >> self.shift])
+            low, high = (np.searchsorted(self.hashes, hashes[likely], side) for side in ("left", "right"))
+            ends = np.cumsum(high - low)
+            for first in range(0, int(ends[-1]) if len(ends) else 0, HITS_AT_ONCE):
+                hit = np.arange(first, min(first + HITS_AT_ONCE, int(ends[-1])))
+                window = np.searchsorted(ends, hit, side="right")
+                entry = high[window] - ends[window] + hit
+                tries |= self._promising(words, likely[window], self.at[entry], self.places[entry])
         best: dict[int, tuple[int, int, float]] = {}
         for item, shift in sorted(tries):
             found = self._longest(words, self.items[item], shift)
@@ -82,6 +97,20 @@ class SeedIndex:
                 best[item] = found
         return best
 
+    def _promising(self, words: np.ndarray, starts: np.ndarray, items: np.ndarray, places: np.ndarray) -> set[tuple[int, int]]:
+        """Items and the words they are laid at, for hits with enough equal words around them.
+
+        A quotation of twice the least length or more has a shorter one in it, so no word further away counts.
+        """
+        sizes = self.sizes[items]
+        equal = np.zeros(len(items), np.int64)
+        for step in range(2 - 2 * self.least_words, 2 * self.least_words - 1):
+            at, place = starts + step, places + step
+            inside = (at >= 0) & (at < len(words)) & (place >= 0) & (place < sizes)
+            equal[inside] += words[at[inside]] == self.words[(self.begins[items] + place)[inside]]
+        enough = equal * 1000 >= np.minimum(self.least_words, sizes) * round(self.least * 1000)
+        return set(zip(items[enough].tolist(), (starts - places)[enough].tolist(), strict=True))
+
     def _longest(self, words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, float] | None:
         """The longest stretch, with the item laid at word ``shift``, in which the share of equal words is high enough."""
         first, past = max(0, shift), min(len(words), shift + len(item))

@@ -9,12 +9,13 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm.decontamination import drop_leaks, find_leaks
+from starloom.llm.decontamination import SeedIndex, drop_leaks, find_leaks
 from starloom.llm.exact_dedup import dedup_exact, split_buckets
 from starloom.llm.language_id import identify_languages
 from starloom.llm.mixing import mix_sources
@@ -176,6 +177,15 @@ def test_leaks_with_replaced_words(spark, docs, empty):
     assert find_leaks(empty, items).count() == 0 and drop_leaks(docs, items.limit(0)).count() == len(ODD)
 
 
+def test_leaks_wherever_words_are_replaced():
+    for n in (*range(1, 13), 15, 16, 20):
+        item = [f"w{k}" for k in range(n)]
+        index = SeedIndex([np.frombuffer(" ".join(item).encode(), np.uint8)], 12, 0.8)
+        for gone in combinations(range(n), n // 5):
+            text = " ".join("other" if k in gone else w for k, w in enumerate(item))
+            assert index.overlaps(np.frombuffer(f"so {text} on".encode(), np.uint8)), (n, gone)
+
+
 def test_classifiers_on_held_out_texts(spark, docs):
     tongues = {"aa": WORDS[:300], "bb": [w.translate(str.maketrans("abcd", "wxyz")) for w in WORDS[300:600]]}
     data = []
