@@ -22,7 +22,7 @@ from starloom.llm.warc import page_id, read_archives, write_archives
 from starloom.llm.words import learns
 from starloom.session import read_table, work_folder
 
-URL_RULES = [("net/", ALLOW), ("example.net/en/", BLOCK), ("example.com/de/", BLOCK), ("org/fr/", ALLOW)]
+URL_RULES = [("net/", BLOCK), ("example.net/en/", ALLOW), ("example.com/de/", BLOCK), ("org/fr/", ALLOW)]
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
