@@ -78,8 +78,8 @@ def test_insert_ignore_replay_adds_nothing(spark, rows):
 
 
 def test_level_switches_across_hour_boundaries(spark):
-    def play(user, level, ts, item):
-        return ("A", "Logged In", "F", "F", item, "L", 1.0, level, "X", "PUT", "NextSong", 1.0, 9, "S", 200, ts, "", user, "f")
+    def play(user, level, ts, item, session=9):
+        return ("A", "Logged In", "F", "F", item, "L", 1.0, level, "X", "PUT", "NextSong", 1.0, session, "S", 200, ts, "", user, "f")
 
     hour = 3_600_000
     rows = [
@@ -87,8 +87,8 @@ def test_level_switches_across_hour_boundaries(spark):
         play("1", "paid", 11 * hour + 5, 2),      # switch across an hour boundary
         play("1", "free", 11 * hour + 9, 3),      # switch inside an hour
         play("1", "paid", 30 * hour, 4),           # switch after a gap of many hours
-        play("2", "paid", 5, 0), play("2", "paid", 5, 0),  # an exact copy changes nothing
-        play("", "free", 7, 0),                    # no numeric user id
+        play("2", "paid", 5, 0, 10), play("2", "paid", 5, 0, 10),  # an exact copy changes nothing
+        play("", "free", 7, 0, 11),                 # no numeric user id
     ]
     log = spark.createDataFrame(rows,
                                 "artist string, auth string, firstName string, gender string, itemInSession int, "
