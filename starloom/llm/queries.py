@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.decontamination import find_leaks
 from starloom.llm.exact_dedup import dedup_exact
+from starloom.llm.filter_audit import audit_filters, text_filters
 from starloom.llm.language_id import identify_languages
 from starloom.llm.mixing import mix_sources
 from starloom.llm.near_dedup import group_near_duplicates
@@ -104,3 +105,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that quotes a benchmark item, with the item and the place of the quotation."""
     return find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source at every step of every order, and each filter's fair share."""
+    return audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), text_filters(), repeats="E")
