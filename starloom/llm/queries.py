@@ -19,6 +19,7 @@ from starloom.llm.quality import quality_scorer
 from starloom.llm.substring_dedup import remove_repeated_passages
 from starloom.llm.toxicity import toxicity_scorer
 from starloom.llm.url_filters import ALLOW, BLOCK, filter_urls
+from starloom.llm.vector_codes import codebook_digest, compress_vectors, with_label_errors
 from starloom.llm.warc import page_id, read_archives, write_archives
 from starloom.llm.words import learns
 from starloom.session import read_table, work_folder
@@ -110,3 +111,10 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What five text filters remove from each source at every step of every order, and each filter's fair share."""
     return audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), text_filters(), repeats="E")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as eight code digits, with its error, that of all embeddings with its label, and a digest of the codebooks."""
+    coded, books = compress_vectors(read_table(spark, tables_dir, "embeddings"), parts=8, entries=16, rounds=6)
+    rows = with_label_errors(coded).withColumn("codebooks_sha256", F.lit(codebook_digest(books)))
+    return rows.select("vec_id", "code", "error", "label_error", "codebooks_sha256")
