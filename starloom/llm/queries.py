@@ -6,7 +6,7 @@ quality, toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.decontamination import find_leaks
@@ -15,6 +15,7 @@ from starloom.llm.filter_audit import audit_filters, text_filters
 from starloom.llm.language_id import identify_languages
 from starloom.llm.mixing import mix_sources
 from starloom.llm.near_dedup import group_near_duplicates
+from starloom.llm.personal_data import KINDS, find_personal_data
 from starloom.llm.quality import quality_scorer
 from starloom.llm.substring_dedup import remove_repeated_passages
 from starloom.llm.toxicity import toxicity_scorer
@@ -118,3 +119,18 @@ def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     coded, books = compress_vectors(read_table(spark, tables_dir, "embeddings"), parts=8, entries=16, rounds=6)
     rows = with_label_errors(coded).withColumn("codebooks_sha256", F.lit(codebook_digest(books)))
     return rows.select("vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of personal data in every document; the counts and the digest are of those in their usual forms."""
+    found = find_personal_data(read_table(spark, tables_dir, "documents"))
+    usual = F.filter("spans", lambda span: span["usual"])
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter(usual, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(written(usual), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda s: ~s["usual"])).cast("long").alias("n_added"),
+    )
