@@ -129,8 +129,10 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter(usual, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    def number(kind: str) -> Column:
+        return F.size(F.filter(usual, lambda s: s["kind"] == kind)).cast("long")
+
     return found.select(
-        "doc_id", *counts, F.sha2(written(usual), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"),
+        "doc_id", *[number(kind).alias(f"n_{kind}") for kind in KINDS], F.sha2(written(usual), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"),
         F.size(F.filter("spans", lambda s: ~s["usual"])).cast("long").alias("n_added"),
     )
