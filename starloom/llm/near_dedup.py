@@ -8,9 +8,11 @@ Documents that share any of several sketches are candidates.  Aligning their
 shingles decides.
 
 A sketch may be shared by a third of all documents, so candidates are never
-paired with each other.  First, every document is compared with one leader: of
-those it shares a sketch with, the one that shares most sketches with others,
-as an original does with its edited copies.
+paired with each other at once.  In every round, each sketch has a new leader: of
+the documents that share it, the one that shares most sketches with others, as an
+original does with its edited copies.  Every other document is compared with one
+leader that is not yet in its class.  After a few rounds the large classes have
+formed.
 
 Some sketches are then still shared by several classes, mostly because their
 texts have a passage in common.  For these documents, shingles are ranked by how
@@ -22,17 +24,16 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.words import LETTERS, Spans, mix, signed, texts_of, word_hashes
 from starloom.session import work_folder
 
-SAMPLE = 96
-
 
 def shingles(text: np.ndarray, length: int) -> np.ndarray:
     """The labelled shingles of a text in order; all of its words make one if there are fewer than ``length``.
@@ -52,18 +53,15 @@ def shingles(text: np.ndarray, length: int) -> np.ndarray:
 
 
 def sketches(found: np.ndarray, count: int, picks: int) -> np.ndarray:
-    """``count`` hashes, each of the ``picks`` shingles that one random order puts first, in the order of the text.
-
-    Long texts are first thinned to their ``SAMPLE`` smallest shingles, which similar texts choose alike.
-    """
-    if len(found) > SAMPLE:
-        found = found[found <= np.partition(found, SAMPLE)[SAMPLE]]
+    """``count`` hashes, each of the ``picks`` shingles that one random order puts first, in the order of the text."""
     picks = min(picks, len(found))
     salts = mix(np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407))
-    ranks = (found ^ salts[:, None]) * np.uint64(0x9FB21C651E98DF25)
-    ranks ^= ranks >> np.uint64(29)
-    first = np.sort(np.argpartition(ranks, picks - 1, axis=1)[:, :picks], axis=1)
-    for column in found[first].T:
+    first = []
+    for some in np.array_split(salts, min(count, 1 + len(found) // 4096)):  # bounds the memory for long texts
+        ranks = (found ^ some[:, None]) * np.uint64(0x9FB21C651E98DF25)
+        ranks ^= ranks >> np.uint64(29)
+        first.append(np.argpartition(ranks, picks - 1, axis=1)[:, :picks])
+    for column in found[np.sort(np.concatenate(first), axis=1)].T:
         salts = mix(salts * np.uint64(0x9E3779B97F4A7C15) + column)
     return salts & ~np.uint64(255) | np.arange(count, dtype=np.uint64)  # the last byte numbers the sketches
 
@@ -119,7 +117,7 @@ def _aligned(length: int, least: float):
                 aligned_similarity(shingles(a, length), shingles(b, length), least)
                 for a, b in zip(texts_of(batch["text"]), texts_of(batch["leader_text"]), strict=True)
             ]
-            yield pa.RecordBatch.from_arrays([batch["node"], batch["leader"], pa.array(values)], ["node", "leader", "similarity"])
+            yield batch.drop_columns(["text", "leader_text"]).append_column("similarity", pa.array(values, pa.float64()))
 
     return run
 
@@ -148,7 +146,8 @@ def rare_pairs(listed: DataFrame, classes: DataFrame, least: float, stored: Call
     the rarest first, a passage that many texts hold brings two together only if
     they have little else.
     """
-    counted = listed.withColumn("n", F.count("*").over(Window.partitionBy("shingle"))).where("n > 1")
+    listed = stored(listed, "shingles")
+    counted = listed.join(listed.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle")
     ranked = counted.groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("rare"))
     # Whatever the other text's size, at least ``least`` of this one's shingles are common.
     early = F.expr(f"slice(rare, 1, greatest(0, size(rare) + 1 - cast(ceil(size * {least!r}D - 1e-6D) as int)))")
@@ -197,6 +196,7 @@ def group_near_duplicates(
     length: int = 5,
     count: int = 16,
     picks: int = 3,
+    rounds: int = 5,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -212,6 +212,9 @@ def group_near_duplicates(
     any id has a null ``class_id`` and keeps all rows, as do rows that repeat
     the kept id.  Only the two named columns are read.
 
+    ``rounds`` of leaders come before pairs are aligned one by one.  They change
+    how many pairs are left, not which documents are linked.
+
     With ``count`` sketches of ``picks`` shingles, a linked pair shares one
     with a probability over 0.9999 at a similarity of 0.8.
     """
@@ -235,24 +238,39 @@ def group_near_duplicates(
     # One row stands for all copies of a text, and only texts that share a sketch are compared.
     standing = ids.groupBy("node").agg(F.min("id_key").alias("id_key")).join(scores, "node").drop("score")
     texts = stored(rows.join(standing, ["node", "id_key"]).select("node", "text"), "texts")
-    leader_texts = texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text"))
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
-        compared = pairs.join(leader_texts, "leader").join(texts, "node").select("node", "text", "leader", "leader_text")
-        found = compared.mapInArrow(_aligned(length, least), "node binary, leader binary, similarity double")
+        leader_texts = texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text"))
+        compared = pairs.join(leader_texts, "leader").join(texts, "node").select(*pairs.columns, "text", "leader_text")
+        found = compared.mapInArrow(_aligned(length, least), pairs.withColumn("similarity", F.lit(0.0)).schema)
         return stored(found.where("similarity > 0"), name)
 
-    leaders = buckets.groupBy("sketch").agg(F.max(F.struct("score", "node")).alias("lead"))
-    best = buckets.join(leaders, "sketch").groupBy("node").agg(F.max("lead").alias("lead"))
-    first = linked(best.select("node", F.col("lead.node").alias("leader")).where("node <> leader"), "first-links")
-
-    classes = connected(first, f"{folder}/first")
-    classes = buckets.join(classes, "node", "left").select("node", "sketch", F.coalesce("class", "node").alias("class"))
-    several = classes.groupBy("sketch").agg(F.expr("min(class) <> max(class)").alias("several")).where("several")
-    unsettled = stored(classes.join(several, "sketch").select("node", "class").distinct(), "unsettled")
+    links = []
+    open_rows = buckets.select("sketch", "node", "score", F.col("node").alias("class"), F.lit(None).cast("struct<score: bigint, node: binary>").alias("led"))
+    for number in range(rounds):
+        # Leaders are taken from the highest score down, so those below the last one have not led yet.
+        fresh = F.when(F.col("led").isNull() | (F.struct("score", "node") < F.col("led")), F.struct("score", "node", "class"))
+        several = open_rows.groupBy("sketch").agg(F.max(fresh).alias("lead"), F.expr("min(class) <> max(class)").alias("several"))
+        led = open_rows.drop("led").join(several.where("several AND lead IS NOT NULL").drop("several"), "sketch")
+        led = stored(led, f"led-{number}")
+        pairs = led.where("class <> lead.class").groupBy("node").agg(F.max("lead").alias("lead"), F.first("class").alias("class"))
+        if number == 1:  # only texts that are still to be compared
+            texts = stored(texts.join(led.select("node").distinct(), "node"), "open-texts")
+        found = linked(pairs.select("node", F.col("lead.node").alias("leader"), "class", F.col("lead.class").alias("leader_class")), f"links-{number}")
+        links.append(found.select("node", "leader"))
+        if found.isEmpty():
+            break
+        merged = connected(found.select(F.col("class").alias("node"), F.col("leader_class").alias("leader")), f"{folder}/merged-{number}")
+        merged = merged.select(F.col("node").alias("class"), F.col("class").alias("joined"))
+        open_rows = led.join(merged, "class", "left").select(
+            "sketch", "node", "score", F.coalesce("joined", "class").alias("class"), F.struct("lead.score", "lead.node").alias("led")
+        )
+
+    several = open_rows.groupBy("sketch").agg(F.expr("min(class) <> max(class)").alias("several")).where("several")
+    unsettled = stored(open_rows.join(several, "sketch").select("node", "class").distinct(), "unsettled")
     listed = texts.join(unsettled, "node").select("node", "text").mapInArrow(_listed(length), "node binary, size int, shingle long")
     more = linked(rare_pairs(listed, unsettled, least, stored), "more-links")
-    classes = connected(first.union(more), f"{folder}/all")
+    classes = connected(reduce(DataFrame.union, links, more.select("node", "leader")), f"{folder}/all")
 
     ids = ids.join(classes, "node", "left").select("id", F.coalesce("class", "node").alias("class"))
     sizes = ids.groupBy("class").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size"))
