@@ -338,15 +338,16 @@ def find_personal_data(docs: DataFrame, sample: int = 200, id_col: str = "doc_id
     A span has its ``kind``, its ``start`` and ``end`` in code points, the end
     exclusive, and ``usual``, true if a pattern found it.  Spans are ordered by
     start, then kind.  The others come from the random field and overlap none of
-    the usual ones.  It learns from at most ``sample`` of the texts in which an
-    at sign or a plus stands next to a letter or digit; without any, only the
-    patterns count.  Null counts as empty, and empty texts have no spans.
+    the usual ones.  It learns from at most ``sample`` of the texts that hold an at
+    sign, a plus before a digit, a dotted number or nine digits in a row; without
+    any, only the patterns count.  Null counts as empty, and empty texts have no spans.
     Repeated rows get equal results.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    likely = rows.where(F.col("text").rlike(r"[0-9a-z]@[a-z]|\+[0-9]|[0-9]\.[0-9]|[0-9]{9}")).select("text")
-    picked = likely.orderBy(F.xxhash64("text"), "text").limit(sample).collect()
-    model = learn_spans([r.text for r in picked])
+    likely = rows.where(F.col("text").rlike(r"[0-9a-z]@[a-z]|\+[0-9]|[0-9]\.[0-9]|[0-9]{9}")).withColumn("rank", F.xxhash64("text"))
+    # One text for each remainder of the rank, so tasks pass on few texts and the driver gets ``sample`` at most.
+    picked = likely.groupBy(F.pmod("rank", F.lit(sample))).agg(F.min(F.struct("rank", "text")).alias("first")).select("first.*").collect()
+    model = learn_spans([r.text for r in sorted(picked)])
     kind = docs.schema[id_col].dataType.simpleString()
     found = rows.mapInArrow(_found(model), f"id {kind}, spans array<struct<kind: string, start: bigint, end: bigint, usual: boolean>>")
     return found.withColumnRenamed("id", id_col)
