@@ -27,6 +27,8 @@ from starloom.plans import listening as L
 from starloom.plans import lookups as K
 from starloom.plans import stars as S
 from starloom.plans import trips as T
+from starloom.plans.recommendations import recommend_songs
+from starloom.plans.repair import repair_unmatched_plays
 from starloom.session import work_folder
 from starloom.sources.files import weather_days
 from starloom.sources.sinks import sink_parquet_partitioned
@@ -192,6 +194,18 @@ def match_first_rounded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.match_result(L.match_first(L.song_plays(log), cat))
 
 
+def song_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten songs for each listener that they never played, by which songs share sessions."""
+    cat, log = _inputs(spark, tables_dir)
+    return recommend_songs(log, cat)
+
+
+def unmatched_play_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Played songs that the catalogue match misses, with the catalogue song they most likely mean."""
+    cat, log = _inputs(spark, tables_dir)
+    return repair_unmatched_plays(log, cat)
+
+
 def match_rounded_cents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plays joined to every catalogue song matching on title, artist name and duration to the cent."""
     cat, log = _inputs(spark, tables_dir)

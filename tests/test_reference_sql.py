@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from starloom.plans import listening, lookups, stars, trips
+from starloom.plans import listening, lookups, recommendations, stars, trips
 from starloom.plans import queries as q
 from tests.conftest import same_as_sql
 
