@@ -27,6 +27,10 @@ from starloom.plans import listening as L
 from starloom.plans import lookups as K
 from starloom.plans import stars as S
 from starloom.plans import trips as T
+from starloom.plans.demand import forecast_departures
+from starloom.plans.play_store import store_plays
+from starloom.plans.reach import add_listeners
+from starloom.plans.reach import listener_reach as reach_from_summaries
 from starloom.plans.recommendations import recommend_songs
 from starloom.plans.repair import repair_unmatched_plays
 from starloom.session import work_folder
@@ -206,6 +210,26 @@ def unmatched_play_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repair_unmatched_plays(log, cat)
 
 
+def listener_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listeners reached in the last 7 and 28 days of every day, from daily summaries stored in two loads."""
+    log = L.read_log(spark, tables_dir)
+    path = f"{work_folder(spark, 'listener_reach')}/daily"
+    for files in (first_load_files(log), later_load_files(log)):
+        add_listeners(files, path)
+    return reach_from_summaries(spark, path)
+
+
+def clustered_play_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All plays stored so that lookups by session, user or song each read few of the blocks."""
+    return store_plays(L.read_log(spark, tables_dir), f"{work_folder(spark, 'play_store')}/plays")
+
+
+def station_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected and actual departures of each station on the last 28 days."""
+    trips = T.trip_rows(T.clean_trips(T.read_trip_raw(spark, tables_dir)))
+    return forecast_departures(trips, T.read_weather(spark, tables_dir))
+
+
 def match_rounded_cents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plays joined to every catalogue song matching on title, artist name and duration to the cent."""
     cat, log = _inputs(spark, tables_dir)
