@@ -29,6 +29,7 @@ from starloom.functions.columns import (
     weekday,
 )
 from starloom.operators.relational import dedupe_by_key, sequence_id
+from starloom.schemas import LOG_FIELDS_WITH_FILE, SONG_FIELDS_WITH_FILE
 from starloom.session import read_table
 
 PLAY_PAGE = "NextSong"
@@ -55,12 +56,12 @@ STAGED_SONG_COLUMNS = [
 
 def read_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Song catalogue records of a tables folder."""
-    return read_table(spark, tables_dir, "song_catalogue")
+    return read_table(spark, tables_dir, "song_catalogue", SONG_FIELDS_WITH_FILE)
 
 
 def read_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listening-log events of a tables folder."""
-    return read_table(spark, tables_dir, "listen_log")
+    return read_table(spark, tables_dir, "listen_log", LOG_FIELDS_WITH_FILE)
 
 
 def song_plays(log: DataFrame, dedupe: bool = True) -> DataFrame:

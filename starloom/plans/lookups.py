@@ -24,10 +24,10 @@ from starloom.sources.sinks import read_csv, run_concurrently, sink_csv
 LINE_ORDER = ["file_name", "line_no"]
 
 # Example lookup parameters: a session and position, a session and user, a song title.
-EXAMPLE_SESSION_ID = 500003
-EXAMPLE_ITEM_IN_SESSION = 0
+EXAMPLE_SESSION_ID = 500008
+EXAMPLE_ITEM_IN_SESSION = 4
 EXAMPLE_USER_ID = 42
-EXAMPLE_SONG_NAME = "Wild Drift Ocean"
+EXAMPLE_SONG_NAME = "Velvet"
 EXTRACT_SCHEMA = T.StructType([EVENT_CSV_FIELDS[c] for c in EXTRACT_COLUMNS])
 
 
@@ -46,6 +46,23 @@ def scan_event_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parse_csv_lines(data_lines(lines), EVENT_CSV_FIELDS, "line", keep=LINE_ORDER)
 
 
+def set_malformed_aside(lines: DataFrame, out_root: str) -> DataFrame:
+    """Write the malformed lines, and each file's number of data and malformed lines; returns the typed events.
+
+    ``malformed_lines`` keeps the file name, the line number and the text;
+    ``line_counts`` has ``file_name, data_lines, malformed``, headers excluded.
+    """
+    root = out_root.rstrip("/")
+    events, malformed = scan_event_lines(lines)
+    malformed.write.mode("errorifexists").parquet(f"{root}/malformed_lines")
+    bad = lines.sparkSession.read.schema(malformed.schema).parquet(f"{root}/malformed_lines")
+    counts = data_lines(lines).groupBy("file_name").agg(F.count(F.lit(1)).alias("data_lines"))
+    bad = bad.groupBy("file_name").agg(F.count(F.lit(1)).alias("malformed"))
+    counts = counts.join(bad, "file_name", "left").select("file_name", "data_lines", F.coalesce("malformed", F.lit(0)).alias("malformed"))
+    counts.write.mode("errorifexists").parquet(f"{root}/line_counts")
+    return events
+
+
 def event_extract(events: DataFrame, keep_lineage: bool = False) -> DataFrame:
     """The eleven extract columns of events that name an artist (non-null, non-empty)."""
     cols = [*(LINE_ORDER if keep_lineage else []), *EXTRACT_COLUMNS]
@@ -117,18 +134,14 @@ KEYED_TABLES = {
 
 
 def run_keyed_tables(spark: SparkSession, lines: DataFrame, out_root: str) -> DataFrame:
-    """Parse CSV event lines, write the extract (CSV), three keyed tables and the quarantine.
+    """Parse CSV event lines, write the extract (CSV), three keyed tables and the malformed lines, counted per file.
 
     Returns the row count of each output (``table_name``, ``row_count``),
     read from what was written; ``event_rows`` counts data lines of every
     file, headers excluded.
     """
     out_root = out_root.rstrip("/")
-    events, malformed = scan_event_lines(lines)
-    run_concurrently({
-        "malformed": lambda: malformed.write.mode("errorifexists").parquet(f"{out_root}/malformed_lines"),
-        "events": lambda: events.write.mode("errorifexists").parquet(f"{out_root}/events"),
-    })
+    set_malformed_aside(lines, out_root).write.mode("errorifexists").parquet(f"{out_root}/events")
     stored = spark.read.parquet(f"{out_root}/events")
     extract = event_extract(stored, keep_lineage=True)
     writes = {"extract_csv": lambda: sink_csv(extract.select(*EXTRACT_COLUMNS), f"{out_root}/extract_csv")}

@@ -352,19 +352,23 @@ def keyed_play_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """CSV event lines parsed into typed events, headers and malformed lines left out."""
-    rows, _ = K.scan_event_lines(K.read_event_lines(spark, tables_dir))
-    return rows
+    """CSV event lines parsed into typed events; malformed lines are set aside and counted per file."""
+    return K.set_malformed_aside(K.read_event_lines(spark, tables_dir), work_folder(spark, "event_csv_scan"))
+
+
+def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed events of a tables folder's well-formed CSV lines."""
+    return K.scan_event_lines(K.read_event_lines(spark, tables_dir))[0]
 
 
 def event_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eleven extract columns of CSV events that name an artist."""
-    return K.event_extract(event_csv_scan(spark, tables_dir))
+    return K.event_extract(_events(spark, tables_dir))
 
 
 def _extract_with_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The event extract of a tables folder, keeping file name and line number."""
-    return K.event_extract(event_csv_scan(spark, tables_dir), keep_lineage=True)
+    return K.event_extract(_events(spark, tables_dir), keep_lineage=True)
 
 
 def _stored_keyed_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,21 +30,15 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Give the SparkContext a checkpoint folder below ``shared_folder`` if it has none."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{shared_folder(spark)}/checkpoints")
-
-
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the shared folder for one run of a job."""
     return f"{shared_folder(spark)}/starloom/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one input table stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Read one input table stored as ``<tables_dir>/<name>.parquet``, with a declared schema if one is given."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def hadoop_path(spark: SparkSession, path: str):

@@ -183,3 +183,17 @@ def test_lake_songs_can_use_a_coarser_layout(spark, tables):
     songs = spark.read.parquet(f"{root}/songs")
     assert songs.count() == cat.count()
     assert set(songs.columns) == {"song_id", "title", "artist_id", "duration", "year"}
+
+
+def test_example_lookups_find_rows(spark, tables):
+    assert [f(spark, tables).count() for f in (Qy.song_at_position, Qy.session_playlist, Qy.song_listeners)] == [1, 10, 2]
+
+
+def test_malformed_lines_are_set_aside_and_counted(spark, tables):
+    lines = K.read_event_lines(spark, tables)
+    out = work_folder(spark, "aside")
+    events = K.set_malformed_aside(lines, out)
+    counts = spark.read.parquet(f"{out}/line_counts").agg(F.sum("data_lines").alias("lines"), F.sum("malformed").alias("bad")).first()
+    aside = spark.read.parquet(f"{out}/malformed_lines")
+    assert aside.columns == ["file_name", "line_no", "line"] and aside.count() == counts.bad > 0
+    assert counts.lines == lines.where("line_no <> 1").count() == events.count() + counts.bad

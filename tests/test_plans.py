@@ -64,7 +64,7 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, tables, query):
     assert "partial_" in before_shuffle
 
 
-@pytest.mark.parametrize("query, key", [(q.song_at_position, "= 500003"), (q.session_playlist, "= 500003"),
+@pytest.mark.parametrize("query, key", [(q.song_at_position, f"= {K.EXAMPLE_SESSION_ID}"), (q.session_playlist, f"= {K.EXAMPLE_SESSION_ID}"),
                                         (q.song_listeners, f"= {K.EXAMPLE_SONG_NAME}")], ids=["position", "playlist", "listeners"])
 def test_single_lookups_filter_their_key_before_any_shuffle(spark, tables, query, key):
     plan = query(spark, tables)._jdf.queryExecution().executedPlan().toString()
