@@ -1,4 +1,4 @@
-"""File scans: JSON trees, CSV folders and lines, zipped CSV archives, Parquet.
+"""File scans: JSON trees, CSV folders and lines, Parquet.
 
 All scans take an explicit schema where one is known.  Text that needs
 lenient typing is read as strings under its exact names and cast once
@@ -130,59 +130,6 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType, line_col: str = "lin
     return rows, malformed
 
 
-def scan_zipped_csv(spark: SparkSession, path: str, columns: Sequence[str], chunk_rows: int = 50_000) -> DataFrame:
-    """Read zipped CSV archives below ``path`` as text rows plus their archive name.
-
-    Header names are normalised to snake case and matched to ``columns``;
-    every value stays text for a single later cast.  A zip archive cannot be
-    split, so each archive is read by one task (``binaryFile`` holds it in
-    memory, up to 2 GB); rows stream out in Arrow batches of ``chunk_rows``.
-    Stage the result to Parquet once rather than unzipping on every query.
-    """
-    columns = list(columns)
-
-    def unzip(batches):
-        # Self-contained so executors need only the standard library and pandas.
-        import csv as _csv
-        import io as _io
-        import zipfile as _zip
-
-        import pandas as _pd
-
-        def chunk(buf, archive):
-            out = _pd.DataFrame(buf, columns=columns, dtype=object)
-            out["source_file"] = archive
-            return out
-
-        for pdf in batches:
-            for file_path, content in zip(pdf["path"], pdf["content"]):
-                archive = file_path.rsplit("/", 1)[-1]
-                with _zip.ZipFile(_io.BytesIO(content)) as zf:
-                    for member in zf.namelist():
-                        if member.endswith("/"):
-                            continue
-                        with zf.open(member) as fh:
-                            reader = _csv.reader(_io.TextIOWrapper(fh, encoding="utf-8", newline=""))
-                            header = next(reader, None)
-                            if header is None:
-                                continue
-                            names = [h.strip().lower().replace(" ", "_") for h in header]
-                            index = {name: i for i, name in enumerate(names)}
-                            picks = [index.get(c) for c in columns]
-                            buf = []
-                            for rec in reader:
-                                buf.append([rec[i] if i is not None and i < len(rec) else None for i in picks])
-                                if len(buf) >= chunk_rows:
-                                    yield chunk(buf, archive)
-                                    buf = []
-                            if buf:
-                                yield chunk(buf, archive)
-
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.zip", recursiveFileLookup=True).load(path)
-    schema = ", ".join(f"`{c}` string" for c in columns) + ", source_file string"
-    return files.select("path", "content").mapInPandas(unzip, schema)
-
-
 def weather_days(responses: DataFrame, daily: str = "daily") -> DataFrame:
     """One row per response and array position of a daily weather series.
 

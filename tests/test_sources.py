@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from starloom.schemas import EVENT_CSV_FIELDS, SONG_FIELDS
+from starloom.sources.archives import scan_zipped_csv
 from starloom.sources import files as S
 from starloom.sources import sinks as K
 
@@ -90,7 +91,7 @@ def test_zipped_csv_archives(spark, tmp_path):
             buf.write(",".join(r) + ",\n")
         with zipfile.ZipFile(tmp_path / f"trips-{month}.csv.zip", "w") as zf:
             zf.writestr(f"trips-{month}.csv", buf.getvalue())
-    df = S.scan_zipped_csv(spark, str(tmp_path), ["tripduration", "starttime", "birth_year", "gender"])
+    df = scan_zipped_csv(spark, str(tmp_path), ["tripduration", "starttime", "birth_year", "gender"])
     got = sorted(tuple(r) for r in df.collect())
     assert got == [
         ("60", "1/1/2024 0:00", "", None, "trips-01.csv.zip"),
