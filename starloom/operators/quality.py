@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from starloom.functions.columns import is_missing_number, is_missing_text, octet_length_over
-from starloom.session import path_exists
+from starloom.session import path_exists, work_folder
 
 REPORT_SCHEMA = "table_name string, check_name string, observed bigint, expected bigint, passed boolean"
 
@@ -156,21 +156,29 @@ QUARTILES = (0.25, 0.5, 0.75)
 def _value_histogram(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column and distinct non-null value: its count, the count at or below it, and n.
 
-    All columns are stacked from one scan and counted with a partial
-    aggregate; the running counts come from a window over each column's
-    histogram, which grows with the number of distinct values, not rows,
-    and is sorted (spilling if need be) rather than held in memory.
+    All columns are stacked from one scan and counted with a partial aggregate.
+    The histogram is then stored in ranges of values.  A running count starts
+    anew in every range and adds the total of the earlier ranges, so no task
+    sees all distinct values of a column, however many there are.
     """
+    spark = df.sparkSession
     stacked = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols
     ]))).where(F.col("v").isNotNull())
     hist = stacked.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n_v"))
-    running = Window.partitionBy("column_name").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    return hist.select(
-        "column_name", "v",
-        F.sum("n_v").over(running).alias("at_or_below"),
-        F.sum("n_v").over(Window.partitionBy("column_name")).alias("n"),
+    path = f"{work_folder(spark, 'histogram')}/ranges"
+    hist.repartitionByRange("column_name", "v").withColumn("range", F.spark_partition_id()).write.parquet(path)
+    hist = spark.read.schema("column_name string, v double, n_v long, range int").parquet(path)
+
+    ranges = hist.groupBy("column_name", "range").agg(F.sum("n_v").alias("n_range"))
+    column = Window.partitionBy("column_name")
+    earlier = column.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(
+        "column_name", "range", F.coalesce(F.sum("n_range").over(earlier), F.lit(0)).alias("before"), F.sum("n_range").over(column).alias("n")
     )
+    running = Window.partitionBy("column_name", "range").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    inside = hist.withColumn("inside", F.sum("n_v").over(running))
+    return inside.join(ranges, ["column_name", "range"]).select("column_name", "v", (F.col("before") + F.col("inside")).alias("at_or_below"), "n")
 
 
 def profile_quartiles(df: DataFrame, cols: Sequence[str], exact: bool = True, accuracy: int = 10_000) -> DataFrame:

@@ -46,7 +46,7 @@ from starloom.operators.relational import sequence_id, union_roles, unpivot_metr
 from starloom.schemas import TRIP_TEXT_COLUMNS
 from starloom.session import path_exists, read_table
 from starloom.sources.files import weather_days
-from starloom.operators.loads import load_replace, read_current
+from starloom.operators.loads import load_append, load_replace, read_current
 from starloom.sources.sinks import run_concurrently
 
 # Gender codes to short and long labels; 0 (unknown) and other codes have none.
@@ -438,28 +438,47 @@ def archive_names(raw: DataFrame) -> list[str]:
     return [r[0] for r in raw.select("source_file").distinct().orderBy("source_file").collect()]
 
 
+def loaded_archives(spark: SparkSession, fact_path: str) -> DataFrame:
+    """``source_file, last_id``: every archive in the trip fact, with its greatest ``trip_id``.
+
+    The list is a small table beside the fact, ``<fact_path>_archives``.  Trips
+    beyond its last id are of a load that stopped before it was listed; they are
+    added first.  Ids grow from load to load, so that filter skips all other files.
+    """
+    path = f"{fact_path.rstrip('/')}_archives"
+    schema = "source_file string, last_id bigint"
+    listed = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    if path_exists(spark, fact_path):
+        last = listed.agg(F.max("last_id")).first()[0] or 0
+        beyond = spark.read.parquet(fact_path).where(F.col("trip_id") > F.lit(last))
+        if not beyond.isEmpty():
+            load_append(beyond.groupBy("source_file").agg(F.max("trip_id").alias("last_id")), path)
+            listed = spark.read.schema(schema).parquet(path)
+    return listed
+
+
 def append_trip_archives(spark: SparkSession, raw: DataFrame, fact_path: str, loaded_at: dt.datetime | None = None) -> list[str]:
     """Append archives not loaded before to a stored trip fact; returns the archives loaded.
 
     New trips are numbered after the stored maximum ``trip_id``, gap-free,
     ordered by archive name and then start time (unparsed times last).
     Loading several new archives in one call therefore equals loading them
-    one at a time in name order.  Archives already in the fact are skipped.
+    one at a time in name order.  Archives already in the fact are skipped by
+    the table of ``loaded_archives``, so neither the fact nor a list of its
+    archives is read again.
     """
     loaded_at = loaded_at or load_time()
-    seen, top = set(), None
-    if path_exists(spark, fact_path):
-        stored = spark.read.parquet(fact_path)
-        seen = {r[0] for r in stored.select("source_file").distinct().collect()}
-        top = stored.agg(F.max("trip_id")).first()[0]
-    new = [a for a in archive_names(raw) if a not in seen]
+    known = loaded_archives(spark, fact_path)
+    last = known.agg(F.max("last_id")).first()[0] or 0
+    fresh = raw.where(F.col("source_file").isNotNull()).join(known.select("source_file"), "source_file", "left_anti")
+    new = archive_names(fresh)
     if not new:
         return []
-    clean = clean_trips(raw.where(F.col("source_file").isin(new)))
-    rows = trip_rows(clean).select("source_file", *FACT_COLUMNS[1:])
-    numbered = sequence_id(rows, ["source_file", "start_ts"], "trip_id", start=(top or 0) + 1)
+    rows = trip_rows(clean_trips(fresh)).select("source_file", *FACT_COLUMNS[1:])
+    numbered = sequence_id(rows, ["source_file", "start_ts"], "trip_id", start=last + 1)
     out = numbered.select(*FACT_COLUMNS[:1], "source_file", *FACT_COLUMNS[1:], F.lit(loaded_at).alias("insert_ts"))
     out.sortWithinPartitions("start_ts").write.mode("append").parquet(fact_path)
+    loaded_archives(spark, fact_path)
     return new
 
 

@@ -105,3 +105,13 @@ def test_command_line_writes_a_result(spark, tables, tmp_path):
     written = spark.read.parquet(out)
     assert written.columns == ["rank", "start_station_id", "end_station_id", "trips"]
     assert written.count() == q.popular_routes(spark, tables).count()
+
+
+def test_quartiles_over_many_value_ranges(spark):
+    import numpy as np
+
+    values = np.random.default_rng(2).normal(size=20_001).round(3)  # many ties, and values in every range
+    df = spark.createDataFrame([(float(v), i if i % 2 else None) for i, v in enumerate(values)], "v double, w int").repartition(5)
+    got = {r["column_name"]: tuple(r)[1:] for r in Q.profile_quartiles(df, ["v", "w"]).collect()}
+    assert got["v"] == pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]))
+    assert got["w"] == pytest.approx(np.quantile(np.arange(1, 20_001, 2), [0.25, 0.5, 0.75]))

@@ -197,3 +197,18 @@ def test_malformed_lines_are_set_aside_and_counted(spark, tables):
     aside = spark.read.parquet(f"{out}/malformed_lines")
     assert aside.columns == ["file_name", "line_no", "line"] and aside.count() == counts.bad > 0
     assert counts.lines == lines.where("line_no <> 1").count() == events.count() + counts.bad
+
+
+def test_a_load_that_stopped_before_it_was_listed_is_not_loaded_again(spark, tables):
+    raw = T.read_trip_raw(spark, tables)
+    names = sorted(r[0] for r in raw.select("source_file").distinct().collect())
+    path = f"{work_folder(spark, 'stopped')}/trip_f"
+    first = raw.where(F.col("source_file").isin(names[:2]))
+    assert T.append_trip_archives(spark, first, path) == names[:2]
+    unlisted = f"{work_folder(spark, 'stopped')}/trip_f"  # the same fact without its list of archives
+    spark.read.parquet(path).write.parquet(unlisted)
+    assert T.append_trip_archives(spark, first, unlisted) == []
+    assert T.append_trip_archives(spark, raw.where(F.col("source_file").isin(names[1:3])), unlisted) == names[2:3]
+    fact = spark.read.parquet(unlisted)
+    assert fact.count() == fact.select("trip_id").distinct().count() == raw.where(F.col("source_file").isin(names[:3])).count()
+    assert {r.source_file for r in T.loaded_archives(spark, unlisted).collect()} == set(names[:3])
