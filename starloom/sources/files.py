@@ -32,9 +32,9 @@ def scan_json_tree(spark: SparkSession, root: str, schema: T.StructType | None =
     return df
 
 
-def scan_json_glob(spark: SparkSession, pattern: str) -> DataFrame:
-    """Read a fixed-depth glob of JSON files, inferring the schema (one extra pass)."""
-    return spark.read.json(pattern)
+def scan_json_glob(spark: SparkSession, pattern: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a fixed-depth glob of JSON files; without a schema, it is inferred (one extra pass)."""
+    return (spark.read if schema is None else spark.read.schema(schema)).json(pattern)
 
 
 def stage_json_by_name(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
