@@ -1,13 +1,15 @@
-"""Forecasting how many bikes leave each station on a day, from past trips, the calendar and the weather."""
+"""What each station needs: a forecast of its departures, and the bikes and free docks to start a day with."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.relational import union_roles
+from starloom.plans.trips import CLEAN_TRIPS_SQL
 from starloom.sources.files import weather_days
 
 Weather = dict[dt.date, tuple[float, float]]
@@ -95,3 +97,44 @@ def forecast_departures(trips: DataFrame, responses: DataFrame, horizon: int = 2
     return expected.join(actual, ["station_id", "day"], "left").select(
         "station_id", "day", F.coalesce("departures", F.lit(0)).alias("departures"), (F.col("usual") * F.col("factor")).alias("forecast")
     )
+
+
+def opening_stock(trips: DataFrame) -> DataFrame:
+    """Bikes and free docks that each station needs at midnight, so that nobody finds it empty or full that day.
+
+    Returns ``station_id, day, departures, arrivals, bikes_needed, docks_needed``
+    for each station and day with a departure or arrival.  ``bikes_needed`` is
+    the greatest lead of departures over arrivals since midnight, and
+    ``docks_needed`` the reverse; what happens at the same time counts as one
+    moment.  Each end of a trip belongs to the day of its own time, and an end
+    without a station or time is ignored.
+    """
+    sides = trips.select("start_station_id", "start_ts", "end_station_id", "stop_ts", F.lit(1).alias("out"), F.lit(0).alias("none"))
+    ends = union_roles(sides, [
+        {"station_id": "start_station_id", "at": "start_ts", "left": "out", "came": "none"},
+        {"station_id": "end_station_id", "at": "stop_ts", "left": "none", "came": "out"},
+    ]).where("station_id IS NOT NULL AND at IS NOT NULL")
+    moments = ends.groupBy("station_id", "at").agg(F.sum("left").alias("left"), F.sum("came").alias("came"))
+    moments = moments.withColumn("day", F.to_date("at"))
+    so_far = Window.partitionBy("station_id", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    return moments.withColumn("lead", F.sum(F.col("left") - F.col("came")).over(so_far)).groupBy("station_id", "day").agg(
+        F.sum("left").alias("departures"),
+        F.sum("came").alias("arrivals"),
+        F.greatest(F.max("lead"), F.lit(0)).alias("bikes_needed"),
+        F.greatest(F.max(-F.col("lead")), F.lit(0)).alias("docks_needed"),
+    )
+
+
+STATION_OPENING_STOCK_SQL = f"""
+WITH trips AS ({CLEAN_TRIPS_SQL}),
+ends AS (
+  SELECT start_station_id AS station_id, start_ts AS moment, 1 AS gone, 0 AS came FROM trips
+  UNION ALL SELECT end_station_id, stop_ts, 0, 1 FROM trips),
+moments AS (
+  SELECT station_id, moment, CAST(moment AS DATE) AS day, sum(gone) AS gone, sum(came) AS came
+  FROM ends WHERE station_id IS NOT NULL AND moment IS NOT NULL GROUP BY ALL),
+leads AS (SELECT *, sum(gone - came) OVER (PARTITION BY station_id, day ORDER BY moment) AS lead FROM moments)
+SELECT station_id, day, CAST(sum(gone) AS BIGINT) AS departures, CAST(sum(came) AS BIGINT) AS arrivals,
+       CAST(greatest(max(lead), 0) AS BIGINT) AS bikes_needed, CAST(greatest(max(-lead), 0) AS BIGINT) AS docks_needed
+FROM leads GROUP BY station_id, day
+"""

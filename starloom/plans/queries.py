@@ -27,7 +27,7 @@ from starloom.plans import listening as L
 from starloom.plans import lookups as K
 from starloom.plans import stars as S
 from starloom.plans import trips as T
-from starloom.plans.demand import forecast_departures
+from starloom.plans.demand import forecast_departures, opening_stock
 from starloom.plans.play_store import store_plays
 from starloom.plans.reach import add_listeners
 from starloom.plans.reach import listener_reach as reach_from_summaries
@@ -224,6 +224,11 @@ def clustered_play_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_plays(L.read_log(spark, tables_dir), f"{work_folder(spark, 'play_store')}/plays")
 
 
+def station_opening_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes and free docks that each station needs at midnight of each day."""
+    return opening_stock(T.clean_trips(T.read_trip_raw(spark, tables_dir)))
+
+
 def station_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected and actual departures of each station on the last 28 days."""
     trips = T.trip_rows(T.clean_trips(T.read_trip_raw(spark, tables_dir)))

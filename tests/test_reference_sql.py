@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from starloom.plans import listening, lookups, recommendations, stars, trips
+from starloom.plans import demand, listening, lookups, recommendations, stars, trips
 from starloom.plans import queries as q
 from tests.conftest import same_as_sql
 
@@ -60,6 +60,7 @@ CASES = {
     "weather_series_unnest": (q.weather_series_unnest, trips.WEATHER_SERIES_UNNEST_SQL),
     "weather_input_gate": (q.weather_input_gate, trips.WEATHER_INPUT_GATE_SQL),
     "trip_weather_warehouse": (q.trip_weather_warehouse, trips.TRIP_WEATHER_WAREHOUSE_SQL),
+    "station_opening_stock": (q.station_opening_stock, demand.STATION_OPENING_STOCK_SQL),
     "station_flow": (q.station_flow, trips.STATION_FLOW_SQL),
     "listening_by_hour_and_level": (q.listening_by_hour_and_level, listening.LISTENING_BY_HOUR_AND_LEVEL_SQL),
     "weekly_listener_retention": (q.weekly_listener_retention, listening.WEEKLY_RETENTION_SQL),
