@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import epoch_millis_to_timestamp, user_id_from_text
-from starloom.operators.loads import VersionedTable, insert_ignore, load_append, upsert_last_wins
+from starloom.operators.loads import insert_ignore, load_append
+from starloom.operators.parted import PartedTable
 from starloom.operators.quality import (
     QualityCheckFailed,
     check_foreign_key,
@@ -306,10 +307,9 @@ def approx_daily_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
 def users_upsert_last_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users stored from June's files, then merged with a batch from all later files."""
     log = L.read_log(spark, tables_dir)
-    table = VersionedTable(spark, f"{work_folder(spark, 'users_upsert')}/users")
-    table.commit(L.users_latest(L.song_plays(first_load_files(log), dedupe=False)))
-    batch = L.user_rows(L.song_plays(later_load_files(log), dedupe=False))
-    table.commit(upsert_last_wins(table.read(), batch, ["user_id"], L.PLAY_ORDER))
+    table = PartedTable(spark, f"{work_folder(spark, 'users_upsert')}/users", ["user_id"])
+    for files in (first_load_files, later_load_files):
+        table.merge(L.user_rows(L.song_plays(files(log), dedupe=False)), L.PLAY_ORDER)
     return table.read()
 
 
