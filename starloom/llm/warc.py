@@ -61,20 +61,6 @@ def write_archives(
     rows.select(record.alias("value")).write.option("lineSep", GAP).option("compression", compression).text(folder)
 
 
-def _pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """``file, at, text`` for every magic line: where it stands, and what follows it up to the next one."""
-    pieces = spark.read.option("lineSep", MAGIC).text(folder).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-        F.col("value").alias("text"),
-    )
-    before = Window.partitionBy("file").orderBy("block", "row").rowsBetween(Window.unboundedPreceding, -1)
-    at = F.sum(F.octet_length("text") + len(MAGIC)).over(before) - len(MAGIC)
-    # What stands before the first magic line of a file has no place and drops out.
-    return pieces.select("file", at.alias("at"), "text").where("at IS NOT NULL")
-
-
 def _header(text: Column) -> Column:
     return F.substring_index(text, GAP, 1)
 
@@ -84,6 +70,50 @@ def _field(header: Column, name: str) -> Column:
     return F.when(value != "", value)
 
 
+def _store_pieces(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """``file, block, row, bytes, span, text`` of what follows each magic line up to the next one.
+
+    ``bytes`` is its length with a magic line, and ``span`` that of the record its
+    header describes, if it is one.  What stands before a file's first magic line
+    is a piece too.  Stored rows keep their numbers, so later steps can sort the
+    small columns alone and find the texts again.
+    """
+    header = _header(F.col("text"))
+    length = _field(header, "Content-Length").cast("long")
+    pieces = spark.read.option("lineSep", MAGIC).text(folder).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("text"),
+    )
+    pieces.select(
+        "file",
+        "block",
+        "row",
+        (F.octet_length("text") + len(MAGIC)).cast("long").alias("bytes"),
+        (len(MAGIC) + F.octet_length(header) + len(GAP) + length + len(GAP)).alias("span"),
+        "text",
+    ).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def _places(pieces: DataFrame) -> DataFrame:
+    """``file, at, next, row``: where each magic line stands, and where its header says the next record starts.
+
+    Lengths are summed within runs of some thousand pieces, then over the runs of a file.
+    The piece before a file's first magic line has a negative place.
+    """
+    run = ["file", "block", "run"]
+    rows = pieces.select("file", "block", F.shiftright("row", 12).alias("run"), "row", "bytes", "span")
+    earlier = Window.partitionBy("file").orderBy("block", "run").rowsBetween(Window.unboundedPreceding, -1)
+    runs = rows.groupBy(*run).agg(F.sum("bytes").alias("total"))
+    runs = runs.select(*run, F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("start"))
+    inside = Window.partitionBy(*run).orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("before", F.coalesce(F.sum("bytes").over(inside), F.lit(0))).join(runs, run)
+    at = F.col("start") + F.col("before") - len(MAGIC)
+    return rows.select("file", at.alias("at"), (at + F.col("span")).alias("next"), "row")
+
+
 def reached_chains(candidates: DataFrame, folder: str) -> DataFrame:
     """The chains of records that are reached from the start of each file.
 
@@ -125,22 +155,29 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     null, and revisits have an empty payload.  Magic lines inside payloads start
     no record, and what follows a broken record is left out, as nothing vouches
     for it.  Payloads must be UTF-8 text.  A compressed file is read by one
-    task, and the places of all records of one file are sorted by one task.
+    task, record by record.  The places of one file's records, a few numbers
+    each, are sorted by one task; texts are never sorted by file.
     """
-    pieces = _pieces(spark, folder)
-    header = _header(F.col("text"))
-    length = _field(header, "Content-Length").cast("long")
-    following = F.col("at") + len(MAGIC) + F.octet_length(header) + len(GAP) + length + len(GAP)
-    chains = reached_chains(pieces.select("file", "at", following.alias("next")), work_folder(spark, "warc-boundaries"))
+    work = work_folder(spark, "warc-reading")
+    pieces = _store_pieces(spark, folder, f"{work}/pieces")
+    _places(pieces).write.parquet(f"{work}/places")
+    places = spark.read.parquet(f"{work}/places")
+    chains = reached_chains(places.where("at >= 0").select("file", "at", "next"), f"{work}/boundaries")
     chains = chains.groupBy("file").agg(F.collect_list(F.struct("first", "last")).alias("chains"))
 
-    owned = pieces.join(chains, "file").withColumn(
-        "record", F.when(F.exists("chains", lambda c: F.col("at").between(c["first"], c["last"])), F.col("at"))
-    )
+    starts = F.when(F.exists("chains", lambda c: F.col("at").between(c["first"], c["last"])), F.col("row"))
     so_far = Window.partitionBy("file").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    owned = owned.withColumn("record", F.last("record", ignorenulls=True).over(so_far)).where("record IS NOT NULL")
-    parts = F.array_sort(F.collect_list(F.struct("at", "text")))
-    whole = owned.groupBy("file", "record").agg(F.array_join(F.transform(parts, lambda p: p["text"]), MAGIC).alias("text"))
+    owned = places.join(chains, "file", "left").withColumn("start", starts)
+    owned = owned.select("row", "at", F.last("start", ignorenulls=True).over(so_far).alias("record"))
+    # Nearly every piece is a whole record.  The others, and what belongs inside payloads, are stored, so that
+    # Spark knows their size and need not shuffle the texts to find them while they are few.
+    owned.where("NOT row <=> record").write.parquet(f"{work}/others")
+    others, texts = spark.read.parquet(f"{work}/others"), pieces.select("row", "text")
+    inner = texts.join(others.where("record IS NOT NULL"), "row").groupBy(F.col("record").alias("row"))
+    inner.agg(F.array_sort(F.collect_list(F.struct("at", "text"))).alias("inner")).write.parquet(f"{work}/inner")
+    whole = texts.join(others, "row", "left_anti").join(spark.read.parquet(f"{work}/inner"), "row", "left")
+    more = F.transform("inner", lambda p: F.concat(F.lit(MAGIC), p["text"]))
+    whole = whole.select(F.when(F.col("inner").isNull(), F.col("text")).otherwise(F.concat("text", F.array_join(more, ""))).alias("text"))
     header = _header(F.col("text"))
     payload = F.substring(
         F.col("text").cast("binary"), F.octet_length(header) + len(GAP) + 1, _field(header, "Content-Length").cast("int")

@@ -42,3 +42,21 @@ def test_personal_data_digests(spark):
 def test_vector_codes_share_one_digest(spark):
     rows = Q.vector_codes(spark, ODD).collect()
     assert len({r.codebooks_sha256 for r in rows}) == 1 and all(re.fullmatch("(0[0-9a-f]){8}", r.code) for r in rows)
+
+
+def test_archived_pages(spark, tmp_path):
+    page = "<p>" + "x" * 120
+    nested = f"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.1\r\n\r\n{page}WARC/1.1\r\n"
+    htmls = [None, "", "short", "short", page, page, page, nested, nested, "é" * 60, "WARC/1.1\r\n"] + [f"{nested}{i}" for i in range(30)]
+    rows = [(i, f"http://a.net/{i}", h, "clash", 1) for i, h in enumerate(htmls)]
+    schema = "page_id long, url string, html string, file string, row int"
+    spark.createDataFrame(rows, schema).repartition(3).write.parquet(f"{tmp_path}/pages.parquet")
+    expected = {}
+    for i, html in enumerate(htmls):
+        data = (html or "").encode()
+        first = htmls.index(html) if len(data) >= 100 else i
+        expected[i] = (len(data), hashlib.sha256(data).hexdigest(), "response" if first == i else "revisit", None if first == i else first)
+    assert {r.page_id: tuple(r)[1:5] for r in Q.archived_pages(spark, str(tmp_path)).collect()} == expected
+
+    spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/none/pages.parquet")
+    assert Q.archived_pages(spark, f"{tmp_path}/none").count() == 0
