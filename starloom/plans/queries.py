@@ -26,8 +26,10 @@ from starloom.operators.quality import (
 )
 from starloom.plans import listening as L
 from starloom.plans import lookups as K
+from starloom.plans import recordings
 from starloom.plans import stars as S
 from starloom.plans import trips as T
+from starloom.plans.churn import churn_forecasts
 from starloom.plans.demand import forecast_departures, opening_stock
 from starloom.plans.play_store import store_plays
 from starloom.plans.reach import add_listeners
@@ -199,6 +201,16 @@ def match_first_rounded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.match_result(L.match_first(L.song_plays(log), cat))
 
 
+def catalogue_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recording that each catalogue song belongs to, and under how many ids it was released."""
+    return recordings.catalogue_recordings(L.read_catalogue(spark, tables_dir))
+
+
+def listener_churn_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each listener was to stop in the log's last two weeks, and who did; the next two weeks' forecast is stored."""
+    return churn_forecasts(L.read_log(spark, tables_dir), work_folder(spark, "churn"))
+
+
 def song_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten songs for each listener that they never played, by which songs share sessions."""
     cat, log = _inputs(spark, tables_dir)
