@@ -93,7 +93,7 @@ def _store_pieces(spark: SparkSession, folder: str, target: str) -> DataFrame:
         (F.octet_length("text") + len(MAGIC)).cast("long").alias("bytes"),
         (len(MAGIC) + F.octet_length(header) + len(GAP) + length + len(GAP)).alias("span"),
         "text",
-    ).write.parquet(target)
+    ).write.option("compression", "zstd").parquet(target)
     return spark.read.parquet(target)
 
 
