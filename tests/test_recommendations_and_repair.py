@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.plans.listening import match_first, read_catalogue, read_log, song_plays
-from starloom.plans.recommendations import songs_in_common
+from starloom.plans.recommendations import best_by_block, songs_in_common
 from starloom.plans.repair import nearest_songs, plain_text, repair_unmatched_plays
 
 
@@ -22,6 +22,28 @@ def test_blocks_of_a_long_session_meet_once(spark, block):
     assert {(r.song_id, r.other_id): r.together for r in got} == want and len(got) == len(want)
 
 
+@pytest.mark.parametrize("song_blocks, user_blocks", [(1, 1), (5, 3)])
+def test_only_the_best_scores_leave_a_block(spark, song_blocks, user_blocks):
+    draw, top = random.Random(8), 3
+    played = {(u, 0) for u in range(20)} | {(u, draw.randrange(400)) for u in range(20) for _ in range(u)}
+    # Song 0 is like every other one; quarters make many equal scores.
+    alike = {(0, s): 0.25 for s in range(1, 400)}
+    alike |= {(draw.randrange(1, 400), draw.randrange(400)): draw.randint(1, 4) / 4 for _ in range(3000)}
+    scores = {u: Counter() for u in range(20)}
+    for (song, other), likeness in alike.items():
+        for u in range(20):
+            if (u, song) in played and (u, other) not in played:
+                scores[u][other] += likeness
+    want = {(u, *x) for u in scores for x in sorted(scores[u].items(), key=lambda x: (-x[1], x[0]))[:top]}
+    got = best_by_block(
+        spark.createDataFrame(sorted(played), "user_id long, song int"),
+        spark.createDataFrame([(*k, v) for k, v in alike.items()], "song int, other int, likeness double"), top, song_blocks, user_blocks,
+    ).collect()
+    assert len(got) <= 20 * top * song_blocks
+    best = {u: sorted((r for r in got if r.user_id == u), key=lambda r: (-r.score, r.song))[:top] for u in scores}
+    assert {(u, r.song, r.score) for u in best for r in best[u]} == want
+
+
 def compared_with_everything(wanted, songs):
     pairs = wanted.crossJoin(songs.select(F.col("title").alias("t"), F.col("name").alias("n"), "song_id"))
     pairs = pairs.withColumn("edits", F.levenshtein("title", "t") + F.levenshtein("name", "n"))
