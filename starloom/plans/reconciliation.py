@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.plans.listening import song_plays, start_time
 from starloom.plans.stars import run_upsert_star, stage_refresh
 from starloom.schemas import LOG_FIELDS_WITH_FILE, SONG_FIELDS_WITH_FILE
-from starloom.sources.files import scan_json_tree
+from starloom.sources.files import many_files_per_task, scan_json_tree
 
 
 def load_star_from_json(spark: SparkSession, catalogue_root: str, log_root: str, out_root: str) -> DataFrame:
@@ -25,8 +25,9 @@ def load_star_from_json(spark: SparkSession, catalogue_root: str, log_root: str,
     every later step reads.
     """
     root = out_root.rstrip("/")
-    catalogue = stage_refresh(scan_json_tree(spark, catalogue_root, SONG_FIELDS_WITH_FILE), f"{root}/staging_catalogue")
-    log = stage_refresh(scan_json_tree(spark, log_root, LOG_FIELDS_WITH_FILE), f"{root}/staging_log")
+    with many_files_per_task(spark):
+        catalogue = stage_refresh(scan_json_tree(spark, catalogue_root, SONG_FIELDS_WITH_FILE), f"{root}/staging_catalogue")
+        log = stage_refresh(scan_json_tree(spark, log_root, LOG_FIELDS_WITH_FILE), f"{root}/staging_log")
     paths = run_upsert_star(spark, catalogue, log, root)
     return account_for_files(catalogue, log, spark.read.parquet(paths["songs"]), spark.read.parquet(paths["songplays"]))
 

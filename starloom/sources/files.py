@@ -8,7 +8,8 @@ in the wrong case.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,22 @@ from pyspark.sql import types as T
 from starloom.schemas import WEATHER_DAILY
 
 
+@contextmanager
+def many_files_per_task(spark: SparkSession, open_cost: str = "64k") -> Iterator[None]:
+    """While this lasts, tasks that read files take some hundred small ones each.
+
+    Spark counts every file as 4 MB at least, so a tree with a file for each
+    record would be read by a task for every few records.
+    """
+    name = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, open_cost)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def scan_json_tree(spark: SparkSession, root: str, schema: T.StructType | None = None, file_column: str | None = None) -> DataFrame:
     """Read every ``*.json`` file below ``root`` as JSON lines.
 

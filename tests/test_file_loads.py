@@ -62,3 +62,15 @@ def test_a_repeated_scheduled_run_adds_nothing(spark, tmp_path):
     assert {t: spark.table(f"{database}.{t}").count() for t in tables} == before
     assert (3, "2", 2, 2, 3, 1, 3, True) in {tuple(r) for r in spark.read.parquet(f"{root}/history").collect()}
     assert {r["song_id"] for r in spark.table(f"{database}.songplays").collect()} == {"S1"}
+
+
+def test_a_task_reads_many_small_files(spark, tmp_path):
+    for i in range(1000):
+        _write(tmp_path / f"songs/{i % 10}/{i}.json", [{**SONG, "song_id": f"S{i}", "file_name": str(i), "line_no": 1}])
+    _write(tmp_path / "log/d1.json", [_play("d1", 0, 1000)])
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    account = load_star_from_json(spark, str(tmp_path / "songs"), str(tmp_path / "log"), str(tmp_path / "star"))
+    assert account.where("kind = 'catalogue' AND records = 1 AND loaded = 1").count() == 1000
+    staged = VersionedTable(spark, str(tmp_path / "star/staging_catalogue")).read()
+    assert len(staged.inputFiles()) <= spark.sparkContext.defaultParallelism + 1
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
