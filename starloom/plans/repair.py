@@ -1,10 +1,11 @@
 """Naming the catalogue song that a misspelled play most likely means.
 
 Every unmatched title and artist is compared with the whole catalogue by edit
-distance, without pairing everything.  A catalogue row is cut into more pieces
-than edits are allowed, so at least one piece stands unchanged in any text close
-enough to it, near its old place.  Pieces are therefore looked up by equality,
-and only texts that share one are compared.
+distance, without pairing everything.  Title and artist make one text, which is
+cut into so few parts that one of them must be almost unchanged in any song
+close enough: it has at most one edit, or none.  Parts are therefore looked up
+by equality, once whole and, where an edit is allowed, once without each of
+their characters.  Only texts that share such a key are compared.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 
 from starloom.plans.listening import match_first, song_plays
 
-SHORTEST, LONGEST = 3, 12  # characters of a piece
+PIECE, OUTER = 10, 14  # characters of the inner pieces of a long text, and of its first and last piece
 
 
 @F.pandas_udf(T.StringType())
@@ -28,19 +29,45 @@ def plain_text(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: re.sub(r"\s+", " ", unicodedata.normalize("NFC", t).lower()).strip(), na_action="ignore")
 
 
-def _pieces(rows: DataFrame) -> DataFrame:
-    """``field, piece, at`` of each catalogue row: its title and artist name cut into equal pieces.
-
-    A text with at most a tenth of its own characters edited may need a ninth of
-    this row's characters edited.  Pieces are as long as they can be while there
-    is one more of them than such edits.
-    """
-    enough = f"""array_max(filter(sequence({SHORTEST}, {LONGEST}),
-        p -> int(length(title) / p) + int(length(name) / p) > int((length(title) + length(name)) / 9)))"""
-    rows = rows.withColumn("p", F.expr(enough))
-    cut = "transform(sequence(0, int(length({0}) / p) - 1), i -> struct('{0}' AS field, substr({0}, i * p + 1, p) AS piece, i * p AS at))"
-    cut = f"if(length({{0}}) >= p, {cut}, array())"
-    return rows.select("title", "name", F.inline(F.expr(f"concat({cut.format('title')}, {cut.format('name')})")))
+# Parts are structs of a kind, a text, its place and whether it may have an edit.
+# The whole text serves equal texts, and those of at most one edit.  With two or
+# three edits, one half has at most one; with two, the first half has none or the
+# second at most one.  With k >= 4 edits there are at least 10 k characters: the
+# first or last piece has at most one edit, or one of k - 3 pieces after the first
+# is unchanged and at most k places away.
+_PART = "struct({} AS kind, {} AS part, {} AS place, {} AS edit)"
+_WANTED_PARTS = f"""concat(array({_PART.format("'whole'", "text", "0", "most = 1")}), CASE
+    WHEN most < 2 THEN array()
+    WHEN most < 4 THEN array(
+        {_PART.format("concat('start', most)", "left(text, int(size / 2))", "0", "most = 3")},
+        {_PART.format("concat('end', most)", "right(text, size - int(size / 2))", "0", "true")})
+    ELSE concat(
+        array({_PART.format("'first'", f"left(text, {OUTER})", "0", "true")}, {_PART.format("'last'", f"right(text, {OUTER})", "0", "true")}),
+        transform(sequence(0, most - 4), i -> {_PART.format("'piece'", f"substr(text, {OUTER} + i * {PIECE} + 1, {PIECE})", f"{OUTER} + i * {PIECE}", "false")})) END)"""
+
+# A song does not know the size of the text looked up, so it has the halves of all sizes in reach.
+_SIZES = "filter(sequence(size - 3, size + 3), s -> s BETWEEN 21 AND 40 AND abs(s - size) <= int((s - 1) / 10))"
+_HALVES = f"""array_distinct(flatten(transform({_SIZES}, s -> transform(sequence(-1, 1), d -> struct(
+    int((s - 1) / 10) AS most, if(s > 30, d, 0) + int(s / 2) AS start, d + s - int(s / 2) AS end)))))"""
+_SONG_PARTS = f"""concat(array({_PART.format("'whole'", "text", "0", "size BETWEEN 10 AND 21")}),
+    array_distinct(transform({_HALVES}, h -> {_PART.format("concat('start', h.most)", "left(text, h.start)", "0", "h.most = 3")})),
+    array_distinct(transform({_HALVES}, h -> {_PART.format("concat('end', h.most)", "right(text, h.end)", "0", "true")})),
+    if(size < 37, array(), concat(
+        transform(sequence({OUTER - 1}, {OUTER + 1}), n -> {_PART.format("'first'", "left(text, n)", "0", "true")}),
+        transform(sequence({OUTER - 1}, {OUTER + 1}), n -> {_PART.format("'last'", "right(text, n)", "0", "true")}),
+        transform(sequence(0, size - {PIECE}), i -> {_PART.format("'piece'", f"substr(text, i + 1, {PIECE})", "i", "false")}))))"""
+
+
+def _keys(rows: DataFrame, parts: str) -> DataFrame:
+    """``rows`` with a ``key`` and ``place`` for each part, and for each character that a part with an edit may lack."""
+    # A line break stands in no plain text, so it keeps title and artist apart.
+    texts = rows.withColumn("text", F.concat_ws("\n", "title", "name")).withColumn("size", F.length("text"))
+    cut = texts.select(*rows.columns, F.inline(F.expr(parts)))
+    cut = cut.withColumn("gap", F.explode(F.expr("sequence(0, if(edit, length(part), 0))")))
+    # Equal neighbours give the same text, whichever of them is left out.
+    cut = cut.where("gap = 0 OR substr(part, gap, 1) != substr(part, gap + 1, 1)")
+    key = F.xxhash64("kind", F.expr("concat(left(part, gap - 1), substr(part, gap + 1))"))
+    return cut.select(*rows.columns, "place", key.alias("key"))
 
 
 def nearest_songs(wanted: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -52,21 +79,18 @@ def nearest_songs(wanted: DataFrame, catalogue: DataFrame) -> DataFrame:
     characters; ties go to the smaller song id.
     """
     songs = catalogue.groupBy("title", "name").agg(F.min("song_id").alias("song_id"))
-    same = wanted.join(songs, ["title", "name"]).select("title", "name", "song_id", F.lit(0).alias("edits"))
-    # Texts under ten characters allow no edit.
-    rest = wanted.join(songs, ["title", "name"], "left_anti").where("length(title) + length(name) >= 10")
-    rest = rest.withColumn("most", F.expr("int((length(title) + length(name)) / 10)"))
-
-    grams = f"""transform(sequence(0, length({{0}}) - 1), i -> transform(sequence({SHORTEST}, {LONGEST}),
-        p -> struct('{{0}}' AS field, substr({{0}}, i + 1, p) AS piece, i AS place)))"""
-    grams = f"if(length({{0}}) > 0, flatten({grams}), array())"
-    grams = f"filter(concat({grams.format('title')}, {grams.format('name')}), g -> length(g.piece) >= {SHORTEST})"
-    looked_up = rest.select(F.col("title").alias("song"), F.col("name").alias("artist"), "most", F.inline(F.array_distinct(F.expr(grams))))
-    close = looked_up.join(_pieces(songs), ["field", "piece"]).where("abs(place - at) <= most")
-    pairs = close.select("song", "artist", "most", "title", "name").distinct()
-    found = pairs.withColumn("edits", F.levenshtein("song", "title") + F.levenshtein("artist", "name")).where("edits <= most")
-    found = found.join(songs, ["title", "name"]).groupBy("song", "artist").agg(F.min(F.struct("edits", "song_id")).alias("best"))
-    return same.unionByName(found.select(F.col("song").alias("title"), F.col("artist").alias("name"), "best.song_id", "best.edits"))
+    looked_up = _keys(wanted.select("title", "name", F.expr("int((length(title) + length(name)) / 10)").alias("most")), _WANTED_PARTS)
+    looked_up = looked_up.withColumnsRenamed({"title": "song", "name": "artist", "place": "at"})
+    # Size estimates leave out that a song has many keys, so a broadcast would be far larger than planned.
+    pairs = looked_up.join(_keys(songs.select("title", "name"), _SONG_PARTS).hint("merge"), "key").where("abs(place - at) <= most")
+    pairs = pairs.where("abs(length(song) - length(title)) + abs(length(artist) - length(name)) <= most")
+    # With a limit, the distance is -1 beyond it and costs far less on long texts.
+    pairs = pairs.withColumn("in_name", F.expr("levenshtein(artist, name, most)")).where("in_name >= 0")
+    pairs = pairs.withColumn("in_title", F.expr("levenshtein(song, title, most)")).where("in_title >= 0")
+    found = pairs.withColumn("edits", F.expr("in_name + in_title")).where("edits <= most")
+    found = found.select("song", "artist", "title", "name", "edits").distinct().join(songs, ["title", "name"])
+    found = found.groupBy("song", "artist").agg(F.min(F.struct("edits", "song_id")).alias("best"))
+    return found.select(F.col("song").alias("title"), F.col("artist").alias("name"), "best.song_id", "best.edits")
 
 
 def repair_unmatched_plays(log: DataFrame, catalogue: DataFrame) -> DataFrame:

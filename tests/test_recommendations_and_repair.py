@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans.listening import match_first, read_catalogue, read_log, song_plays
 from starloom.plans.recommendations import best_by_block, songs_in_common
-from starloom.plans.repair import nearest_songs, plain_text, repair_unmatched_plays
+from starloom.plans.repair import _SONG_PARTS, _WANTED_PARTS, _keys, nearest_songs, plain_text, repair_unmatched_plays
 
 
 @pytest.mark.parametrize("block", [1, 4, 1000])
@@ -69,6 +69,27 @@ def test_no_close_song_is_lost(spark):
     assert got == compared_with_everything(wanted, table)
 
 
+def test_few_pairs_are_compared_and_long_texts_found(spark):
+    draw = random.Random(9)
+    words = [f"{a}{b}" for a in ("ember", "river", "stone", "light") for b in ("", "s", "fall", "song", "way")]
+    songs = [(" ".join(draw.choices(words, k=draw.choice([1, 2, 3, 4, 6, 12]))), draw.choice(["zan", "yelsa", "kaxawen", "torhux feat. mar"]), f"S{i:04d}") for i in range(600)]
+    wanted = set()
+    for title, name, _ in songs:
+        text = list(f"{title}|{name}")
+        for _ in range(draw.randint(1, len(text) // 10 + 1)):
+            at = draw.randrange(text.index("|"))
+            text[at : at + draw.randint(0, 1)] = draw.choices("aeé", k=draw.randint(0, 1))
+        wanted.add(tuple("".join(text).split("|")))
+    wanted = spark.createDataFrame(sorted(wanted), "title string, name string")
+    table = spark.createDataFrame(songs, "title string, name string, song_id string")
+    got = {(r.title, r.name): (r.song_id, r.edits) for r in nearest_songs(wanted, table).collect()}
+    assert got == compared_with_everything(wanted, table)
+    # Common words alone must not bring texts together.
+    looked_up = _keys(wanted.withColumn("most", F.expr("int((length(title) + length(name)) / 10)")), _WANTED_PARTS)
+    met = looked_up.select("key", F.struct("title", "name").alias("text")).join(_keys(table.select("title", "name"), _SONG_PARTS), "key")
+    assert met.select("text", "title", "name").distinct().count() < wanted.count() * table.count() / 10
+
+
 @pytest.mark.parametrize("folder", ["tables", "odd_tables"])
 def test_repair_equals_comparing_with_the_whole_catalogue(spark, folder, request):
     path = request.getfixturevalue(folder)
