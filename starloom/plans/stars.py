@@ -58,7 +58,7 @@ from starloom.plans.listening import (
 )
 from starloom.schemas import LOG_FIELDS
 from starloom.session import path_exists
-from starloom.sources.sinks import run_concurrently
+from starloom.sources.sinks import run_concurrently, sink_parquet_small_folders
 
 STAR_TABLES = ["songplays", "users", "songs", "artists", "time"]
 
@@ -258,10 +258,8 @@ def run_lake_star(
         (writer.partitionBy(*by) if by else writer).parquet(f"{root}/{name}")
 
     run_concurrently({
-        "songs": lambda: write(
-            songs.repartition(writers, *song_partitions).sortWithinPartitions(*song_partitions, "artist_id", "song_id"),
-            "songs",
-            tuple(song_partitions),
+        "songs": lambda: sink_parquet_small_folders(
+            songs, f"{root}/songs", song_partitions, ["artist_id", "song_id"], writers
         ),
         "artists": lambda: write(artists_one_per_key(catalogue), "artists"),
         "users": lambda: write(users_one_per_key(play_rows), "users"),

@@ -54,6 +54,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def local_path(spark: SparkSession, path: str) -> str | None:
+    """The plain path if ``path`` is on a local or mounted disk; None on any other file system."""
+    fs, p = hadoop_path(spark, path)
+    return fs.makeQualified(p).toUri().getPath() if fs.getUri().getScheme() == "file" else None
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path``; empty if it does not exist."""
     fs, p = hadoop_path(spark, path)

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import os
+import re
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.session import local_path, path_exists
+
 # Options that make a CSV round trip lossless for text with commas, quotes,
 # leading or trailing blanks and non-ASCII letters: quotes are escaped by
 # doubling, blanks are kept, null is an empty field and the empty string is "".
@@ -29,6 +38,10 @@ CSV_WRITE = {**CSV_COMMON, "emptyValue": '""'}
 # Text may hold line breaks, so lines alone do not delimit records.
 CSV_READ = {**CSV_COMMON, "nullValue": "\u0000", "emptyValue": "", "multiLine": True}
 
+# Characters that Spark writes as %XX in the name of a partition folder.
+ESCAPED_IN_FOLDERS = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+ROW_GROUP_ROWS = 100_000
+
 
 def sink_csv(df: DataFrame, path: str, quote_all: bool = False, mode: str = "errorifexists") -> None:
     """Write CSV files with a header; fields that need it (or all) are quoted."""
@@ -64,6 +77,74 @@ def sink_parquet_partitioned(
     writer.parquet(path)
 
 
+def _folder_writer(root: str, by: Sequence[str], keys: Sequence[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Task that writes rows, sorted by ``keys``, to one Parquet file in each partition folder below ``root``.
+
+    ``keys`` hold the values of the partition columns ``by`` as text and are not stored.
+    """
+
+    def name_of(values: Sequence[str | None]) -> str:
+        # As Spark names partitions; null and empty text share one.
+        escaped = [ESCAPED_IN_FOLDERS.sub(lambda c: f"%{ord(c[0]):02X}", v) if v else "__HIVE_DEFAULT_PARTITION__" for v in values]
+        return "/".join(f"{column}={value}" for column, value in zip(by, escaped))
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+        for batch in batches:
+            stored, start = batch.drop_columns(keys), 0
+            for values, run in groupby(zip(*[batch.column(k).to_pylist() for k in keys])):
+                n = sum(1 for _ in run)
+                yield name_of(values), stored.slice(start, n)
+                start += n
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task that runs again replaces its own files, each only once it is whole.
+        file = f"part-{TaskContext.get().partitionId():05d}.snappy.parquet"
+        for name, parts in groupby(pieces(batches), key=lambda piece: piece[0]):
+            folder, held = f"{root}/{name}", [next(parts)[1]]
+            draft = f"{folder}/.{uuid.uuid4().hex}"
+            os.makedirs(folder, exist_ok=True)
+            with pq.ParquetWriter(draft, held[0].schema, compression="snappy", store_schema=False) as writer:
+                for _, part in parts:
+                    if sum(p.num_rows for p in held) >= ROW_GROUP_ROWS:
+                        writer.write_table(pa.Table.from_batches(held))
+                        held = []
+                    held.append(part)
+                writer.write_table(pa.Table.from_batches(held))
+            os.replace(draft, f"{folder}/{file}")
+        yield from ()
+
+    return write
+
+
+def sink_parquet_small_folders(df: DataFrame, path: str, by: Sequence[str], within: Sequence[str], tasks: int) -> None:
+    """Write Parquet partitioned by ``by`` into very many small folders; fails if ``path`` exists.
+
+    Each folder gets one file, its rows ordered by ``within``.  On a local or
+    mounted disk, Hadoop's client may start a process for every file and
+    folder to set its permissions, which takes far longer than writing a few
+    rows.  There the tasks write their files with Arrow, below a hidden folder
+    that gets its final name when all are done.  Other file systems are
+    written by Spark.
+    """
+    spark = df.sparkSession
+    rows = df.repartition(tasks, *by).sortWithinPartitions(*by, *within)
+    target = local_path(spark, path)
+    if target is None:
+        rows.write.mode("errorifexists").partitionBy(*by).parquet(path)
+        return
+    if path_exists(spark, path):
+        raise FileExistsError(f"{path} already exists")
+    parent, name = os.path.split(target)
+    unfinished = f"{parent}/.{name}-{uuid.uuid4().hex}"
+    os.makedirs(unfinished)
+    keys = [f"_folder_{c}" for c in by]
+    stored = [c for c in df.columns if c not in by]
+    named = rows.select(*stored, *[F.col(c).cast("string").alias(k) for c, k in zip(by, keys)])
+    named.mapInArrow(_folder_writer(unfinished, by, keys), "written long").write.format("noop").mode("overwrite").save()
+    open(f"{unfinished}/_SUCCESS", "w").close()
+    os.rename(unfinished, target)
+
+
 def sink_parquet_overwrite(tables: Mapping[str, DataFrame], root: str) -> dict[str, str]:
     """Replace a named set of versioned Parquet tables below ``root``; returns their new paths.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from starloom.plans import lookups as K
 from starloom.plans import queries as Qy
 from starloom.plans import stars as S
 from starloom.plans import trips as T
-from starloom.session import work_folder
+from starloom.session import local_path, work_folder
 from starloom.streaming.incremental import PLAY_TABLE_COLUMNS, load_log_incremental, read_play_table
 from tests.conftest import rows_of
 
@@ -72,6 +73,19 @@ def test_lake_refuses_an_existing_output(spark, tables):
     assert {(r[0], r[1]) for r in parts} <= {(2024, 6), (2024, 7), (2024, 8)}
 
 
+def test_lake_songs_have_one_plain_file_per_year_and_artist(spark, tables):
+    cat, log = L.read_catalogue(spark, tables), L.read_log(spark, tables)
+    root = work_folder(spark, "lake_songs")
+    S.run_lake_star(spark, cat, log, root)
+    songs = spark.read.parquet(f"{root}/songs").select(*L.SONG_COLUMNS)
+    assert songs.exceptAll(cat.select(*L.SONG_COLUMNS)).isEmpty() and songs.count() == cat.count()
+    folder = Path(local_path(spark, f"{root}/songs"))
+    files = [f for f in folder.rglob("*") if f.is_file() and f.name != "_SUCCESS"]
+    # Hadoop's client would add a checksum file to each, and start processes for both.
+    assert len(files) == cat.select("year", "artist_id").distinct().count()
+    assert {f.relative_to(folder).parts[0].split("=")[0] for f in files} == {"year"}
+
+
 def test_checked_star_modes_and_gate(spark, tables):
     cat, log = L.read_catalogue(spark, tables), L.read_log(spark, tables)
     with pytest.raises(ValueError):

@@ -6,6 +6,7 @@ import io
 import json
 import zipfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -120,6 +121,31 @@ def test_partitioned_sink_refuses_existing_path_and_reads_back(spark, tmp_path):
     assert sorted(tuple(r) for r in back.where("month = 7").select("v").collect()) == [("b",)]
 
 
+def test_small_folders_are_named_and_filled_as_spark_does(spark, tmp_path):
+    # Made-up keys with every kind of character that folder names escape.
+    keys = ["AR1", "AR 2", "é/ü", "a=b%c", "x:y?*", "[q]{r}^\\", "\"'#\t", "", None]
+    rows = [(f"S{i}", 2000 + i % 3 if i % 5 else None, keys[i % len(keys)], i / 7) for i in range(300)]
+    df = spark.createDataFrame(rows, "song_id string, year int, artist_id string, duration double")
+    ours, sparks = tmp_path / "ours", tmp_path / "sparks"
+    K.sink_parquet_small_folders(df, str(ours), ["year", "artist_id"], ["song_id"], 4)
+    df.write.partitionBy("year", "artist_id").parquet(str(sparks))
+    folders = [{str(f.parent.relative_to(root)) for f in root.rglob("*.parquet")} for root in (ours, sparks)]
+    assert folders[0] == folders[1] and (ours / "_SUCCESS").exists()
+    back, expected = spark.read.parquet(str(ours)), spark.read.parquet(str(sparks))
+    assert back.schema == expected.schema
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, expected.collect()))
+    assert [f.name for f in tmp_path.iterdir() if f.name.startswith(".")] == []
+    with pytest.raises(FileExistsError):
+        K.sink_parquet_small_folders(df, str(ours), ["year", "artist_id"], ["song_id"], 4)
+
+
+def test_a_large_folder_is_one_ordered_file(spark, tmp_path):
+    df = spark.range(250_000).selectExpr("id", "'one' AS part")
+    K.sink_parquet_small_folders(df, str(tmp_path / "t"), ["part"], ["id"], 4)
+    (file,) = (tmp_path / "t" / "part=one").glob("*.parquet")
+    assert pq.read_table(file, partitioning=None)["id"].to_pylist() == list(range(250_000))
+
+
 def test_overwrite_sink_and_views(spark, tmp_path):
     df = spark.createDataFrame([(1,)], "x int")
     paths = K.sink_parquet_overwrite({"a": df, "b": df}, str(tmp_path))
