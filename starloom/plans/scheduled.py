@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,11 +73,15 @@ def load_folder(
     spark: SparkSession, catalogue: DataFrame, number: int, name: str, path: str, fact_sql: str, database: str,
     folders: Mapping[str, str], root: str,
 ) -> None:
-    """One run.  Repeating it adds nothing: stored plays name their log folder, and only new dimension rows are added."""
+    """One run.  Repeating it adds nothing: stored plays name their log folder, and only new dimension rows are added.
+
+    Rows are counted while they are written, and stored rows by the checks, so no table is read only to count it.
+    """
     history = f"{root}/history"
     if path_exists(spark, history) and not spark.read.schema(HISTORY).parquet(history).where(F.col("run_no") == number).isEmpty():
         return
-    events = stage_refresh(stage_json_by_paths(spark, path, LOG_PATHS, LOG_FIELDS), f"{root}/staging_events")
+    rows, staged, added = F.count(F.lit(1)).alias("rows"), Observation(), Observation()
+    events = stage_refresh(stage_json_by_paths(spark, path, LOG_PATHS, LOG_FIELDS).observe(staged, rows), f"{root}/staging_events")
     songs = stage_refresh(stage_songs(catalogue), f"{root}/staging_songs")
 
     def stored(table: str) -> DataFrame:
@@ -87,9 +91,11 @@ def load_folder(
         rows.select(*stored(table).columns).write.insertInto(f"`{database}`.`{table}`")
 
     own_plays = F.col("log_folder") == name
-    if stored("songplays").where(own_plays).isEmpty():
+    new = stored("songplays").where(own_plays).count()
+    if not new:
         plays = sql_over_views(spark, {"staging_events": events, "staging_songs": songs}, fact_sql)
-        insert(plays.withColumn("log_folder", F.lit(name)), "songplays")
+        insert(plays.withColumn("log_folder", F.lit(name)).observe(added, rows), "songplays")
+        new = added.get["rows"]
     starts = stored("songplays").where(own_plays).select("start_time").distinct()
     dimensions = {
         "users": users_distinct_levels(song_plays(events, dedupe=False)),
@@ -97,11 +103,11 @@ def load_folder(
         "artists": artists_distinct(songs),
         "time": time_rows(starts, "sunday0"),
     }
-    for table, rows in dimensions.items():
-        insert(rows.select(*stored(table).columns).subtract(stored(table)), table)
+    for table, found in dimensions.items():
+        insert(found.select(*stored(table).columns).subtract(stored(table)), table)
 
-    report = check_suite(spark, {table: TableChecks(folder) for table, folder in folders.items()})
-    new, total = stored("songplays").agg(F.count_if(own_plays), F.count(F.lit(1))).first()
-    passed = report.agg(F.bool_and("passed")).first()[0]
-    run = (number, name, events.count(), new, total, stored("users").count(), stored("time").count(), passed)
+    report = check_suite(spark, {table: TableChecks(folder) for table, folder in folders.items()}).collect()
+    total = {r["table_name"]: r["observed"] for r in report if r["check_name"] == "min_rows"}
+    passed = all(r["passed"] for r in report)
+    run = (number, name, staged.get["rows"], new, total["songplays"], total["users"], total["time"], passed)
     load_append(spark.createDataFrame([run], HISTORY), history)

@@ -8,6 +8,8 @@ from __future__ import annotations
 import json
 import uuid
 
+from pyspark.sql.classic.dataframe import DataFrame
+
 from starloom.operators.loads import VersionedTable
 from starloom.plans.reconciliation import load_star_from_json
 from starloom.plans.scheduled import HASHED_PLAYS_SQL, load_folder, run_scheduled_loads
@@ -64,6 +66,20 @@ def test_a_repeated_scheduled_run_adds_nothing(spark, tmp_path):
     assert {r["song_id"] for r in spark.table(f"{database}.songplays").collect()} == {"S1"}
 
 
+def test_a_scheduled_run_reads_no_table_to_count_it(spark, tmp_path, monkeypatch):
+    catalogue = spark.createDataFrame([{**SONG, "file_name": "a", "line_no": 1}], SONG_FIELDS_WITH_FILE)
+    _write(tmp_path / "log/1/a.json", [_play("1/a", 0, 1000, page="Home"), _play("1/a", 1, 2000, page=None)])
+    _write(tmp_path / "log/2/b.json", [_play("2/b", 1, 5000), _play("2/b", 1, 5000), _play("2/b", None, None, userId=None)])
+    logs = {name: str(tmp_path / "log" / name) for name in ("1", "2")}
+    counted, count = [], DataFrame.count
+    monkeypatch.setattr(DataFrame, "count", lambda self: counted.append(self) or count(self))
+    history = run_scheduled_loads(spark, catalogue, logs, HASHED_PLAYS_SQL, f"test_{uuid.uuid4().hex}", str(tmp_path / "warehouse"))
+    # A folder without plays fails its checks, and the next one is loaded all the same.
+    assert sorted(tuple(r) for r in history.collect()) == [(1, "1", 2, 0, 0, 0, 0, False), (2, "2", 3, 2, 2, 1, 2, True)]
+    # Only a folder's own plays are looked up, in case that an earlier try has stored them.
+    assert len(counted) == 2 and all("log_folder" in frame.columns for frame in counted)
+
+
 def test_a_task_reads_many_small_files(spark, tmp_path):
     for i in range(1000):
         _write(tmp_path / f"songs/{i % 10}/{i}.json", [{**SONG, "song_id": f"S{i}", "file_name": str(i), "line_no": 1}])
