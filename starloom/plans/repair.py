unmatched_play_repair: look up misspelled songs by a third of the keys

Symptom: The repair shuffled many times more than it read, as every song and every misspelled text went through the join once for each character that it might have wrong.
Evidence: On the small tables of the profiler (quick run), 1,049,317 keys entered the join of texts with songs, and 27 MB were shuffled at 1,015 CPU seconds a GB.
Fix: A part that may have one edit is now cut into five, and looked up once without each cut instead of once without each character. The edit lies in one cut, so no close song is lost, and texts that share a key are compared as before.
Effect: at 1 GB of input CPU 856 -> 959 s, shuffle 4.74 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 269 -> 252 MB; at 6 GB of input CPU 6636 -> 5966 s, shuffle 28.25 -> 14.59 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 224 -> 188 s, peak JVM execution memory of a task 471 -> 344 MB; with hot keys, at 1 GB of input CPU 1345 -> 996 s, shuffle 4.72 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 269 -> 252 MB.

@@ -4,8 +4,9 @@ Every unmatched title and artist is compared with the whole catalogue by edit
 distance, without pairing everything.  Title and artist make one text, which is
 cut into so few parts that one of them must be almost unchanged in any song
 close enough: it has at most one edit, or none.  Parts are therefore looked up
-by equality, once whole and, where an edit is allowed, once without each of
-their characters.  Only texts that share such a key are compared.
+by equality: whole, or where an edit is allowed, once without each of a few
+cuts, as the edit is in one of them.  Only texts that share such a key are
+compared.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from pyspark.sql import types as T
 
 from starloom.plans.listening import match_first, song_plays
 
-PIECE, OUTER = 10, 14  # characters of the inner pieces of a long text, and of its first and last piece
+PIECE, OUTER = 10, 15  # characters of the inner pieces of a long text, and of its first and last piece
+CUTS = 5  # of a part that may have an edit: more of them make more keys, but fewer texts share one
 
 
 @F.pandas_udf(T.StringType())
@@ -29,45 +31,51 @@ def plain_text(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: re.sub(r"\s+", " ", unicodedata.normalize("NFC", t).lower()).strip(), na_action="ignore")
 
 
-# Parts are structs of a kind, a text, its place and whether it may have an edit.
-# The whole text serves equal texts, and those of at most one edit.  With two or
-# three edits, one half has at most one; with two, the first half has none or the
-# second at most one.  With k >= 4 edits there are at least 10 k characters: the
-# first or last piece has at most one edit, or one of k - 3 pieces after the first
-# is unchanged and at most k places away.
-_PART = "struct({} AS kind, {} AS part, {} AS place, {} AS edit)"
-_WANTED_PARTS = f"""concat(array({_PART.format("'whole'", "text", "0", "most = 1")}), CASE
-    WHEN most < 2 THEN array()
-    WHEN most < 4 THEN array(
-        {_PART.format("concat('start', most)", "left(text, int(size / 2))", "0", "most = 3")},
-        {_PART.format("concat('end', most)", "right(text, size - int(size / 2))", "0", "true")})
-    ELSE concat(
-        array({_PART.format("'first'", f"left(text, {OUTER})", "0", "true")}, {_PART.format("'last'", f"right(text, {OUTER})", "0", "true")}),
-        transform(sequence(0, most - 4), i -> {_PART.format("'piece'", f"substr(text, {OUTER} + i * {PIECE} + 1, {PIECE})", f"{OUTER} + i * {PIECE}", "false")})) END)"""
-
-# A song does not know the size of the text looked up, so it has the halves of all sizes in reach.
-_SIZES = "filter(sequence(size - 3, size + 3), s -> s BETWEEN 21 AND 40 AND abs(s - size) <= int((s - 1) / 10))"
-_HALVES = f"""array_distinct(flatten(transform({_SIZES}, s -> transform(sequence(-1, 1), d -> struct(
-    int((s - 1) / 10) AS most, if(s > 30, d, 0) + int(s / 2) AS start, d + s - int(s / 2) AS end)))))"""
-_SONG_PARTS = f"""concat(array({_PART.format("'whole'", "text", "0", "size BETWEEN 10 AND 21")}),
-    array_distinct(transform({_HALVES}, h -> {_PART.format("concat('start', h.most)", "left(text, h.start)", "0", "h.most = 3")})),
-    array_distinct(transform({_HALVES}, h -> {_PART.format("concat('end', h.most)", "right(text, h.end)", "0", "true")})),
-    if(size < 37, array(), concat(
-        transform(sequence({OUTER - 1}, {OUTER + 1}), n -> {_PART.format("'first'", "left(text, n)", "0", "true")}),
-        transform(sequence({OUTER - 1}, {OUTER + 1}), n -> {_PART.format("'last'", "right(text, n)", "0", "true")}),
-        transform(sequence(0, size - {PIECE}), i -> {_PART.format("'piece'", f"substr(text, i + 1, {PIECE})", "i", "false")}))))"""
+def _near(kind: str, part: str, size: str) -> str:
+    """SQL for the keys that ``part`` shares with a part of ``size`` characters if at most one edit lies between them.
+
+    Each key leaves out one cut, and so holds what stands before and after it.
+    """
+    before, after = f"int({size} * i / {CUTS})", f"{size} - int({size} * (i + 1) / {CUTS})"
+    return f"transform(sequence(0, {CUTS - 1}), i -> xxhash64('{kind}', i, left({part}, {before}), right({part}, {after})))"
+
+
+def _places(keys: str) -> str:
+    return f"transform({keys}, k -> struct(k AS key, 0 AS place))"
+
+
+def _piece(start: str) -> str:
+    return f"struct(xxhash64('piece', substr(text, {start} + 1, {PIECE})) AS key, {start} AS place)"
+
+
+# A text of 10 k characters may have k edits.  With one, it is a part of its own.
+# With two, its first half has none or its second half at most one.  With k >= 3,
+# the first or last piece has at most one edit, or one of k - 3 pieces after the
+# first is unchanged and at most k places away.
+_WANTED_PARTS = f"""concat({_places(f"""CASE
+    WHEN most = 0 THEN array(xxhash64('whole', text))
+    WHEN most = 1 THEN {_near("near", "text", "size")}
+    WHEN most = 2 THEN concat(array(xxhash64('start', left(text, int(size / 2)))), {_near("end", "right(text, int(size / 2))", "int(size / 2)")})
+    ELSE concat({_near("first", f"left(text, {OUTER})", f"{OUTER}")}, {_near("last", f"right(text, {OUTER})", f"{OUTER}")}) END""")},
+    if(most < 4, array(), transform(sequence(0, most - 4), i -> {_piece(f"({OUTER} + i * {PIECE})")})))"""
+
+# A song does not know the size of the text looked up, so it has the keys for all sizes in reach.
+_HALVES = "array_distinct(transform(filter(sequence(size - 2, size + 2), s -> s BETWEEN 21 AND 30), s -> int(s / 2)))"
+_SONG_PARTS = f"""concat({_places(f"""array_distinct(concat(
+    if(size > 10, array(), array(xxhash64('whole', text))),
+    flatten(transform(filter(sequence(size - 1, size + 1), s -> s BETWEEN 11 AND 20), s -> {_near("near", "text", "s")})),
+    transform({_HALVES}, h -> xxhash64('start', left(text, h))),
+    flatten(transform({_HALVES}, h -> flatten(transform(sequence(h - 1, h + 1), n -> {_near("end", "right(text, n)", "h")})))),
+    if(size < 28, array(), flatten(transform(sequence({OUTER - 1}, {OUTER + 1}), n -> concat(
+        {_near("first", "left(text, n)", f"{OUTER}")}, {_near("last", "right(text, n)", f"{OUTER}")}))))))""")},
+    if(size < 37, array(), transform(sequence(0, size - {PIECE}), i -> {_piece("i")})))"""
 
 
 def _keys(rows: DataFrame, parts: str) -> DataFrame:
-    """``rows`` with a ``key`` and ``place`` for each part, and for each character that a part with an edit may lack."""
+    """``rows`` with a ``key`` and ``place`` for each of their ``parts``."""
     # A line break stands in no plain text, so it keeps title and artist apart.
     texts = rows.withColumn("text", F.concat_ws("\n", "title", "name")).withColumn("size", F.length("text"))
-    cut = texts.select(*rows.columns, F.inline(F.expr(parts)))
-    cut = cut.withColumn("gap", F.explode(F.expr("sequence(0, if(edit, length(part), 0))")))
-    # Equal neighbours give the same text, whichever of them is left out.
-    cut = cut.where("gap = 0 OR substr(part, gap, 1) != substr(part, gap + 1, 1)")
-    key = F.xxhash64("kind", F.expr("concat(left(part, gap - 1), substr(part, gap + 1))"))
-    return cut.select(*rows.columns, "place", key.alias("key"))
+    return texts.select(*rows.columns, F.inline(F.expr(parts)))
 
 
 def nearest_songs(wanted: DataFrame, catalogue: DataFrame) -> DataFrame:

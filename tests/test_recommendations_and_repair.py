@@ -90,6 +90,15 @@ def test_few_pairs_are_compared_and_long_texts_found(spark):
     assert met.select("text", "title", "name").distinct().count() < wanted.count() * table.count() / 10
 
 
+def test_texts_have_few_keys(spark):
+    # Every key takes its text through a shuffle, so their number must not grow with the characters of a part.
+    texts = spark.range(1, 31).select(F.expr("left('abcdefghijklmnopqrstuvwxyz0123456789', int(id))").alias("title"), F.lit("zan").alias("name"))
+    wanted = texts.withColumn("most", F.expr("int((length(title) + length(name)) / 10)"))
+    most = [_keys(rows, parts).groupBy("title").count().agg(F.max("count")).first()[0] for rows, parts in ((wanted, _WANTED_PARTS), (texts, _SONG_PARTS))]
+    # Ten for two parts with an edit; a song has three or fewer halves of 14 keys, and two outer pieces of 13.
+    assert most[0] <= 10 and most[1] <= 68
+
+
 @pytest.mark.parametrize("folder", ["tables", "odd_tables"])
 def test_repair_equals_comparing_with_the_whole_catalogue(spark, folder, request):
     path = request.getfixturevalue(folder)
